@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain cast would also accept "NaN", "1d" and a date without a time.
-_DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z"
 
 
 def _finite(number: Column) -> Column:
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+
+
+def _matching(text: Column, pattern: str) -> Column:
+    return F.when(text.rlike(pattern), text)
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: Column) -> Column:
     """A finite decimal number with optional sign and exponent."""
-    return _finite(F.regexp_substr(text, F.lit(_DECIMAL)).try_cast("double"))
+    return _finite(_matching(text, _DECIMAL).try_cast("double"))
 
 
-def parse_timestamp(text: Column | str) -> Column:
+def parse_timestamp(text: Column) -> Column:
     """A valid ``yyyy-MM-dd HH:mm:ss`` with optional fraction, without time zone."""
-    return F.regexp_substr(text, F.lit(_TIMESTAMP)).try_cast("timestamp_ntz")
+    return _matching(text, _TIMESTAMP).try_cast("timestamp_ntz")
 
 
 def first_number(text: Column | str) -> Column:

@@ -61,7 +61,8 @@ def coerce_numeric(df: DataFrame, names: Iterable[str]) -> DataFrame:
     types = dict(df.dtypes)
 
     def number(name: str) -> Column:
-        return parse_number(name) if types[name] == "string" else F.nanvl(F.col(name).cast("double"), F.lit(None))
+        value = F.col(name)
+        return parse_number(value) if types[name] == "string" else F.nanvl(value.cast("double"), F.lit(None))
 
     return df.withColumns({name: number(name) for name in names if name in types})
 
@@ -71,15 +72,15 @@ def coerce_timestamp(df: DataFrame, name: str = TIME) -> DataFrame:
     data_type = dict(df.dtypes).get(name)
     if data_type is None:
         return df
-    return df.withColumn(name, parse_timestamp(name) if data_type == "string" else F.col(name).cast("timestamp_ntz"))
+    value = F.col(name)
+    return df.withColumn(name, parse_timestamp(value) if data_type == "string" else value.cast("timestamp_ntz"))
 
 
 def type_fields(fields: DataFrame, measures: Iterable[str], null_values: Sequence[str] = ("", "NULL")) -> DataFrame:
     """Turn the text fields of a file into snake_case columns with nulls, numbers and a purchase time."""
-    named = standardize_columns(fields)
-    texts = [name for name, kind in named.dtypes if kind == "string"]
-    nulled = named.withColumns({name: F.when(~F.col(name).isin(*null_values), F.col(name)) for name in texts})
-    return coerce_timestamp(coerce_numeric(nulled, measures))
+    typed = coerce_timestamp(coerce_numeric(standardize_columns(fields), measures))
+    texts = [name for name, kind in typed.dtypes if kind == "string"]
+    return typed.replace(list(null_values), None, texts)
 
 
 def normalize_strings(df: DataFrame, trim: Iterable[str], upper: Iterable[str] = ()) -> DataFrame:

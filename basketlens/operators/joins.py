@@ -6,15 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from basketlens import limits
-from basketlens.functions.numbers import bucket, every_bucket, sum_or_zero
-from basketlens.sources.storage import counted, materialize
+from basketlens.functions.numbers import bucket, every_bucket
+from basketlens.sources.storage import counted, materialize, measured_bytes
 
 # Only this many keys are salted. Any other holds less than a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
-_FIELD_BYTES = 16
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:
@@ -25,8 +23,8 @@ def overall(df: DataFrame, aggregate: Column) -> Column:
 def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join that spreads the facts of each hot key over many tasks.
 
-    A hot key's rows in ``table`` are copied to each of these tasks. The salt is a hash of the whole
-    fact row, so identical facts should be aggregated first.
+    A hot key's rows in ``table`` are copied to each of these tasks. Facts are salted by their place
+    in a checkpoint, which also parts identical rows and is the same for a retried task.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted table")
@@ -53,23 +51,16 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
         return side.join(F.broadcast(hot), key == F.col("_key"), "left").select(*side.columns, salt.alias("_salt"))
 
     n_pieces = F.coalesce("_pieces", F.lit(1))
-    spread, copied = salted(facts, bucket(n_pieces, *facts.columns)), salted(table, every_bucket(n_pieces))
+    spread = salted(facts, bucket(n_pieces, F.monotonically_increasing_id()))
+    copied = salted(table, every_bucket(n_pieces))
     return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table, counting text and nested values by their length as text."""
-    variable = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
-    row_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in variable)))
-    size = table.agg(sum_or_zero(row_bytes + _FIELD_BYTES * len(table.columns))).first()[0]
-    return size <= limits.BROADCAST_BYTES.of(table)
-
-
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to ``table``: by broadcast if its measured size allows, else by a salted shuffle."""
     keys = [on] if isinstance(on, str) else list(on)
     table = materialize(table)
-    if _fits_broadcast(table):
+    if measured_bytes(table) <= limits.BROADCAST_BYTES.of(table):
         return facts.join(F.broadcast(table), keys, how)
     return salted_join(facts, table, keys, how)
 

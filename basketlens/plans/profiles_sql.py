@@ -6,10 +6,11 @@ from basketlens.schema import DUMP_MEASURES
 
 
 def _series(table: str, *columns: str, **derived: str) -> str:
-    """Columns and named expressions as ``(series, x)`` rows."""
+    """Columns and named expressions as ``(series, x)`` rows, with a null for each in case the table is empty."""
     measures = {**{name: name for name in columns}, **derived}
     values = ", ".join(f"({value})::DOUBLE" for value in measures.values())
-    return f"SELECT unnest({list(measures)}) AS series, unnest([{values}]) AS x FROM ({table})"
+    names = f"unnest({list(measures)})"
+    return f"SELECT {names} AS series, unnest([{values}]) AS x FROM ({table}) UNION ALL SELECT {names}, NULL"
 
 
 def _log(amount: str) -> str:

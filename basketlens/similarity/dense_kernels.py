@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 _TIE_SCALE = 1e9
 _ANGLE_MARGIN = 1e-6
 
-_BATCH_SCORES = 1 << 20
-_GROUP_WIDTH = 128
+_BATCH_QUERIES = 200
+_GROUP_WIDTH = 32
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -41,15 +41,22 @@ def _first_best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.sort(chosen, axis=1)
 
 
-def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
-    """``_first_best`` in one sweep: the ``k`` best scores lie in the ``k`` best groups of columns."""
-    groups = _first_best(scores.reshape(len(scores), -1, _GROUP_WIDTH).max(axis=2), k)
-    columns = (groups[:, :, None] * _GROUP_WIDTH + np.arange(_GROUP_WIDTH)).reshape(len(scores), -1)
-    return np.take_along_axis(columns, _first_best(np.take_along_axis(scores, columns, 1), k), 1)
+def _best_targets(scores: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Query and target of each query's ``k`` best scores above its floor, in a targets-by-queries block.
+
+    One sweep finds the maximum of each group of targets; the ``k`` best lie in the ``k`` best groups.
+    """
+    maxima = scores.reshape(-1, _GROUP_WIDTH, scores.shape[1]).max(axis=1)
+    query = np.flatnonzero(maxima.max(axis=0) > floors)
+    groups = _first_best(maxima.T[query], k)
+    target = np.repeat(groups * _GROUP_WIDTH, _GROUP_WIDTH, axis=1) + np.tile(np.arange(_GROUP_WIDTH), groups.shape[1])
+    target = np.take_along_axis(target, _first_best(scores[target, query[:, None]], k), 1)
+    row, place = np.nonzero(scores[target, query[:, None]] > floors[query, None])
+    return query[row], target[row, place]
 
 
 def best_products(requests: pa.Table, targets: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` largest dot products with the targets, as ``(id, other, score)``.
+    """Each query's ``k`` largest dot products with the targets that reach its ``floor``, as ``(id, other, score)``.
 
     A request holds a query's ``vector``, the id of a target that is ``barred`` for it, or both.
     """
@@ -57,26 +64,29 @@ def best_products(requests: pa.Table, targets: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(targets):
         return pa.table({"id": queries["id"][:0], "other": targets["id"][:0], "score": np.empty(0)})
     left, right = to_matrix(queries["vector"]), to_matrix(targets["vector"])
-    right = np.pad(right, ((0, -len(right) % _GROUP_WIDTH), (0, 0))).T.copy()
+    right, floors = np.pad(right, ((0, -len(right) % _GROUP_WIDTH), (0, 0))), queries["floor"].to_numpy() - 2 / _TIE_SCALE
     barred = pa.table(
-        {"row": pc.index_in(requests["id"], queries["id"]), "column": pc.index_in(requests["barred"], targets["id"])}
-    ).drop_null()
-    barred_row, barred_column = (part.to_numpy() for part in barred.sort_by("row").columns)
-
-    step, columns, scores = max(1, _BATCH_SCORES // right.shape[1]), [], []
-    for first in range(0, len(left), step):
-        block = left[first : first + step] @ right
-        block[:, len(targets) :] = -np.inf
-        within = slice(*np.searchsorted(barred_row, [first, first + step]))
-        block[barred_row[within] - first, barred_column[within]] = -np.inf
-        columns.append(_best_columns(block, k))
-        scores.append(np.take_along_axis(block, columns[-1], 1))
-
-    columns, scores = np.concatenate(columns), np.concatenate(scores)
-    row, place = np.nonzero(scores > queries["floor"].to_numpy()[:, None] - 2 / _TIE_SCALE)
-    return pa.table(
-        {"id": queries["id"].take(row), "other": targets["id"].take(columns[row, place]), "score": scores[row, place]}
+        {"query": pc.index_in(requests["id"], queries["id"]), "target": pc.index_in(requests["barred"], targets["id"])}
     )
+    barred_query, barred_target = (part.to_numpy() for part in barred.drop_null().sort_by("query").columns)
+
+    found = []
+    for first in range(0, len(left), _BATCH_QUERIES):
+        batch = slice(first, first + _BATCH_QUERIES)
+        scores = right @ left[batch].T
+        scores[len(targets) :] = -np.inf
+        within = slice(*np.searchsorted(barred_query, [batch.start, batch.stop]))
+        scores[barred_target[within], barred_query[within] - first] = -np.inf
+        query, target = _best_targets(scores, floors[batch], k)
+        found.append((query + first, target, scores[target, query]))
+    query, target, score = map(np.concatenate, zip(*found))
+    return pa.table({"id": queries["id"].take(query), "other": targets["id"].take(target), "score": score})
+
+
+def unit_vectors(vectors: pa.Array, min_length: float) -> pa.ListArray:
+    """The vectors scaled to length 1, or to 0 if they are shorter than ``min_length``."""
+    matrix = to_matrix(vectors)
+    return to_lists(directions(matrix) * (np.linalg.norm(matrix, axis=1, keepdims=True) >= min_length))
 
 
 def nearest_cells(vectors: pa.Array, centres: np.ndarray, n: int) -> pa.ListArray:

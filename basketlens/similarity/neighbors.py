@@ -89,33 +89,39 @@ class _Search:
             F.slice("weights", place + 1, size).alias("weights"),
         )
 
+    def with_common_part(self, vectors: DataFrame) -> DataFrame:
+        parts = {f"common_{name}": F.slice(name, F.col("n_rare") + 1, F.size(name)) for name in ("features", "weights")}
+        return vectors.withColumns(parts)
+
+    def without_surplus_twins(self, rows: DataFrame, *likeness: str) -> DataFrame:
+        """Of vectors that look alike, only the first few ids can win a tie."""
+        return top_per_group(rows, [*likeness, "size"] if self.jaccard else likeness, ["id"], self.k + 1).drop("rank")
+
     def members(self, vectors: DataFrame) -> DataFrame:
         """One row per entry, with what a posting must tell of its vector."""
-        common = {
-            f"common_{name}": F.slice(name, F.col("n_rare") + 1, F.size(name)) for name in ("features", "weights")
-        }
-        exploded = vectors.withColumns(common).select("*", F.posexplode("features").alias("place", "feature"))
-        return exploded.select(
+        return vectors.select("*", F.posexplode("features").alias("place", "feature")).select(
             "id",
             "feature",
             "size",
-            *common,
+            "common_features",
+            "common_weights",
             F.get("weights", "place").alias("weight"),
             (F.col("place") >= F.col("n_rare")).alias("is_common"),
         )
 
     def leaders(self, vectors: DataFrame) -> DataFrame:
-        common = self.members(vectors).where("is_common")
+        having = self.with_common_part(vectors.where(F.col("n_rare") < F.col("size")))
+        common = self.members(self.without_surplus_twins(having, "common_features", "common_weights")).where("is_common")
         return top_per_group(common, ["feature"], [F.desc("weight"), "id"], self.n_leaders).drop("rank")
 
     def through_postings(self, vectors: DataFrame, leaders: DataFrame | None, products: float) -> DataFrame:
         """Step 1: the best among the sharers of rare features and the leaders of common ones."""
-        members, keys, arrays = self.members(vectors), ["feature"], {"ids": "id", "weights": "weight"}
+        members = self.members(self.with_common_part(vectors))
+        keys, arrays = ["feature"], {"ids": "id", "weights": "weight"}
         if self.jaccard:
             arrays["sizes"] = "size"
         if leaders is not None:
-            # Common features are scored from the copies that members carry, so their postings weigh nothing.
-            members = members.where(~F.col("is_common")).unionByName(leaders.withColumn("weight", F.lit(0.0)))
+            members = members.where(~F.col("is_common")).unionByName(leaders)
             keys.append("is_common")
             arrays.update(common_features="common_features", common_weights="common_weights")
         return probe_postings(
@@ -126,32 +132,27 @@ class _Search:
             scored_pairs_schema(vectors, vectors),
         )
 
-    def through_grid(self, vectors: DataFrame, leaders: DataFrame, found: DataFrame) -> DataFrame:
-        """Step 2: the pairs that share only common features and may still beat those ``found``."""
+    def through_grid(self, vectors: DataFrame, leaders: DataFrame, floors: DataFrame) -> DataFrame:
+        """Step 2: the pairs that share only common features and reach the ``floor`` of their query."""
         entries = self.common_entries(vectors)
         followers = lookup(entries, leaders.select("feature", "id"), ["feature", "id"], "left_anti")
-        # Of vectors that look alike from here on, only the first few ids can win a tie.
-        likeness = ["features", "weights", "size"] if self.jaccard else ["features", "weights"]
         steps = F.least(F.ceil(F.sqrt(F.col("degree") / _VECTORS_PER_CELL)), F.lit(_MAX_GRID_STEPS))
         cell = F.struct("feature", *(F.ceil(F.col(name) * steps).alias(name) for name in ("weight", "rest")))
-        targets = materialize(top_per_group(followers, likeness, ["id"], self.k + 1).withColumn("cell", cell))
+        targets = materialize(self.without_surplus_twins(followers, "features", "weights").withColumn("cell", cell))
         length = F.hypot("weight", "rest")
         cells = targets.groupBy("feature", "cell").agg(
             F.max("weight").alias("max_weight"), F.max("rest").alias("max_rest"), F.max(length).alias("max_length")
         )
 
-        floors = found.groupBy("id").agg(F.when(F.count("*") >= self.k, F.min("score")).alias("floor"))
         floor = F.col("floor")
         # Two sets with Jaccard index j have a cosine of at least 2j / (1 + j).
         needed = (2 * floor / (1 + floor) if self.jaccard else floor) - 2 * MARGIN
-        probes = self.asked(entries).join(floors, "id", "left").fillna(0.0, ["floor"]).where(length >= needed)
+        probes = entries.join(floors, "id").where(length >= needed)
         bound = F.least(
             F.col("weight") * F.col("max_weight") + F.col("rest") * F.col("max_rest"), length * F.col("max_length")
         )
         columns = ["cell", "id", "size", "features", "weights"]
-        visits, n_visits = counted(lookup(probes, cells, "feature").where(bound >= needed).select(*columns, "floor"))
-        if not n_visits:
-            return found.limit(0)
+        visits = materialize(lookup(probes, cells, "feature").where(bound >= needed).select(*columns, "floor"))
         kernel = partial(neighbors_cell, k=self.k, jaccard=self.jaccard)
         return compare_in_cells(visits, targets.select(*columns), kernel, scored_pairs_schema(vectors, vectors))
 
@@ -202,7 +203,10 @@ def _top_neighbors(entries: DataFrame, search: _Search, max_degree: int, exact:
     found = search.through_postings(vectors, leaders, products)
     if has_common and exact:
         found = materialize(found)
-        parts.append(search.through_grid(vectors, leaders, found))
+        floors, n_undecided = counted(found.where(F.col("other").isNull()).select("id", F.col("score").alias("floor")))
+        if n_undecided:
+            parts.append(search.through_grid(vectors, leaders, floors))
+    found = found.where(F.col("other").isNotNull())
     if parts:
         # A pair may also turn up with only a part of its similarity; the greatest score is the whole.
         found = reduce(DataFrame.unionByName, parts, found).groupBy("id", "other").agg(F.max("score").alias("score"))

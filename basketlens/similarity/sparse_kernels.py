@@ -126,15 +126,25 @@ def _shortlist(pairs: _Pairs, k: int, low: np.ndarray, high: np.ndarray) -> _Pai
     return pairs.pick(high >= floor[row] - MARGIN)
 
 
-def _ranked(pairs: _Pairs) -> tuple[_Pairs, np.ndarray]:
-    """Each query's pairs, best first and ties by target, with their places from 0."""
-    pairs = pairs.pick(np.lexsort((pairs.target, -np.rint(pairs.score * _TIE_SCALE), pairs.query)))
-    return pairs, np.arange(len(pairs.query)) - np.searchsorted(pairs.query, pairs.query)
+def _ranked(pairs: _Pairs) -> _Pairs:
+    """Each query's pairs, best first and ties by target."""
+    return pairs.pick(np.lexsort((pairs.target, -np.rint(pairs.score * _TIE_SCALE), pairs.query)))
+
+
+def _places(ranked: _Pairs) -> np.ndarray:
+    return np.arange(len(ranked.query)) - np.searchsorted(ranked.query, ranked.query)
 
 
 def _best(pairs: _Pairs, k: int) -> _Pairs:
-    pairs, place = _ranked(_shortlist(pairs, k, pairs.score, pairs.score))
-    return pairs.pick(place < k)
+    ranked = _ranked(_shortlist(pairs, k, pairs.score, pairs.score))
+    return ranked.pick(_places(ranked) < k)
+
+
+def _kth_scores(ranked: _Pairs, k: int, n_queries: int) -> np.ndarray:
+    """Each query's k-th best score; 0 if it has fewer."""
+    last, scores = ranked.pick(_places(ranked) == k - 1), np.zeros(n_queries)
+    scores[last.query] = last.score
+    return scores
 
 
 def _table(queries: pa.Table, targets: pa.Array, pairs: _Pairs) -> pa.Table:
@@ -162,17 +172,16 @@ def contenders_tile(queries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     """
     left, right, targets = _read_tile(queries, postings)
     unseen = left.weights * np.append(postings["cut"].to_numpy(), 0.0)[left.columns]
-    floor, found = np.zeros(len(queries)), []
+    found = []
     for pairs in _multiply(left, right, len(targets), unseen):
         pairs = _shortlist(pairs, k, pairs.score, pairs.score + pairs.slack)
-        pairs, place = _ranked(pairs.pick(pairs.score > 0))
-        floor[pairs.query[place == k - 1]] = pairs.score[place == k - 1]
-        may_rise = (pairs.slack > _NO_SLACK) & (pairs.score + pairs.slack >= floor[pairs.query] - MARGIN)
-        found.append(pairs.pick((place < k) | may_rise))
-
-    outsider = left.totals(unseen)[:-1]
-    undecided = (outsider > 0) & (outsider >= floor - MARGIN)
-    pairs = _concat(found)
+        pairs = _ranked(pairs.pick(pairs.score > 0))
+        floor = _kth_scores(pairs, k, len(queries))[pairs.query]
+        may_rise = (pairs.slack > _NO_SLACK) & (pairs.score + pairs.slack >= floor - MARGIN)
+        found.append(pairs.pick((_places(pairs) < k) | may_rise))
+
+    pairs, outsider = _concat(found), left.totals(unseen)[:-1]
+    undecided = (outsider > 0) & (outsider >= _kth_scores(pairs, k, len(queries)) - MARGIN)
     pairs = pairs.pick(~undecided[pairs.query])
     decided = _table(queries, targets, pairs).append_column("partial", pa.array(pairs.slack > _NO_SLACK))
     return pa.concat_tables([decided, queries.select(["id"]).filter(undecided)], promote_options="default")
@@ -183,11 +192,11 @@ class _CommonParts:
 
     def __init__(self, postings: pa.Table, left: _Rows, member_of_target: np.ndarray) -> None:
         carried = (_flat(postings[name]).take(member_of_target) for name in ("common_features", "common_weights"))
-        self.queries, self.targets = left, _rows(*carried, postings["feature"].combine_chunks())
         is_common = np.append(postings["is_common"].to_numpy(), False)
-        # Column 0 takes the features that do not count here.
-        self.column = np.cumsum(is_common) * is_common
-        self.width = is_common.sum() + 1
+        self.queries = left._replace(weights=left.weights * is_common[left.columns])
+        self.targets = _rows(*carried, postings["feature"].combine_chunks())
+        # Column 0 takes the features that are not common to any query here.
+        self.column, self.width = np.cumsum(is_common) * is_common, is_common.sum() + 1
         self.query_length, self.target_length = (
             np.sqrt(rows.totals(rows.weights**2 * is_common[rows.columns])) for rows in (self.queries, self.targets)
         )
@@ -195,23 +204,31 @@ class _CommonParts:
     def bound(self, pairs: _Pairs) -> np.ndarray:
         return self.query_length[pairs.query] * self.target_length[pairs.target]
 
+    def outsider_bound(self, postings: _Rows) -> np.ndarray:
+        """Per query, the most that a vector can score which is in none of its postings."""
+        least_leader = np.append(np.minimum.reduceat(postings.weights, postings.starts[:-2]), 0.0)
+        return np.minimum(self.queries.totals(self.queries.weights * least_leader[self.queries.columns]), self.query_length)
+
     def dot(self, pairs: _Pairs) -> np.ndarray:
-        queries, row = np.unique(pairs.query, return_inverse=True)
-        dense = np.zeros((len(queries), self.width))
-        which, entry = self.queries.entries_of(queries)
+        is_first = np.diff(pairs.query, prepend=-1) > 0
+        row, dense = np.cumsum(is_first) - 1, np.zeros((is_first.sum(), self.width))
+        which, entry = self.queries.entries_of(pairs.query[is_first])
         dense[which, self.column[self.queries.columns[entry]]] = self.queries.weights[entry]
-        dense[:, 0] = 0.0
         pair, entry = self.targets.entries_of(pairs.target)
         products = dense[row[pair], self.column[self.targets.columns[entry]]] * self.targets.weights[entry]
         return np.bincount(pair, products, len(row))
 
 
 def neighbors_tile(queries: pa.Table, postings: pa.Table, k: int, jaccard: bool) -> pa.Table:
-    """Each query's ``k`` best other members of its postings, by their whole similarity."""
+    """Each query's ``k`` best other members of its postings, by their whole similarity.
+
+    If an outsider could be among a query's best, one more row without ``other`` gives the score to beat.
+    """
     left, right, targets = _read_tile(queries, postings)
     member_of_target = np.empty(len(targets), int)
     member_of_target[right.columns] = np.arange(len(right.columns))
     common = _CommonParts(postings, left, member_of_target) if "is_common" in postings.column_names else None
+    rare = left._replace(weights=left.weights - common.queries.weights) if common else left
     itself, size = _positions(queries["id"], targets), queries["size"].to_numpy()
     target_size = _flat(postings["sizes"]).to_numpy()[member_of_target] if jaccard else None
 
@@ -219,14 +236,21 @@ def neighbors_tile(queries: pa.Table, postings: pa.Table, k: int, jaccard: bool)
         return _jaccard(cosine, size[pairs.query], target_size[pairs.target]) if jaccard else cosine
 
     found = []
-    for pairs in _multiply(left, right, max(len(targets), common.width if common else 0)):
+    for pairs in _multiply(rare, right, max(len(targets), common.width if common else 0)):
         pairs = pairs.pick(pairs.target != itself[pairs.query])
         if common:
             low, high = similarity(pairs, pairs.score), similarity(pairs, pairs.score + common.bound(pairs))
             pairs = _shortlist(pairs, k, low, high)
             pairs = pairs._replace(score=pairs.score + common.dot(pairs))
         found.append(_best(pairs._replace(score=similarity(pairs, pairs.score)), k))
-    return _table(queries, targets, _concat(found))
+    best = _concat(found)
+    if not common:
+        return _table(queries, targets, best)
+
+    floor, outsider = _kth_scores(best, k, len(queries)), common.outsider_bound(right)[:-1]
+    undecided = (outsider > 0) & ((outsider / (2 - outsider) if jaccard else outsider) >= floor - MARGIN)
+    floors = pa.table({"id": queries["id"], "score": floor}).filter(undecided)
+    return pa.concat_tables([_table(queries, targets, best), floors], promote_options="default")
 
 
 def neighbors_cell(queries: pa.Table, targets: pa.Table, k: int, jaccard: bool) -> pa.Table:

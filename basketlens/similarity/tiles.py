@@ -43,6 +43,16 @@ def best_pairs(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, ["id"], [best_first("score"), "other"], k)
 
 
+def shared_keys(queries: DataFrame, targets: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key`` that both sides have: ``n_queries`` and ``n_targets``."""
+    members = queries.select(key, F.lit(True).alias("asks")).union(targets.select(key, F.lit(False)))
+    return (
+        members.groupBy(key)
+        .agg(F.count_if("asks").cast("double").alias("n_queries"), F.count_if(~F.col("asks")).alias("n_targets"))
+        .where((F.col("n_queries") > 0) & (F.col("n_targets") > 0))
+    )
+
+
 def pack(entries: DataFrame, keys: Sequence[str], **arrays: str) -> DataFrame:
     """One row per key, with columns gathered into parallel arrays. The caller bounds the group size."""
     gathered = entries.groupBy(*keys).agg(F.collect_list(F.struct(*arrays.values())).alias("_rows"))
@@ -84,38 +94,44 @@ def probe_postings(
     return _cogroup(sides, ["tile"], min(lanes * pieces, 4 * limits.partition_count(queries)), kernel, schema)
 
 
+def _compare_in_grid(queries: DataFrame, targets: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Rows tell into how many ``lanes`` of queries and ``pieces`` of targets their ``cell`` is cut."""
+    partitions, lanes, pieces = limits.partition_count(queries), F.col("lanes"), F.col("pieces")
+
+    def tiled(side: DataFrame, lane: Column, piece: Column) -> DataFrame:
+        part = F.col("lane") * pieces + F.col("piece")
+        partition = F.pmod(F.hash("cell").cast("long") + part, F.lit(partitions)).cast("int")
+        # Fresh aliases keep the two sides apart when both derive from one table.
+        own = [F.col(name).alias(name) for name in side.columns if name not in ("lanes", "pieces")]
+        cut = side.select("*", lane.alias("lane"), piece.alias("piece"))
+        return cut.select(partition.alias("partition"), part.alias("part"), *own)
+
+    sides = tiled(queries, bucket(lanes, "id"), every_bucket(pieces)), tiled(targets, every_bucket(lanes), bucket(pieces, "id"))
+    return _cogroup(sides, ["partition", "cell", "part"], partitions, kernel, schema)
+
+
+def _cuts(df: DataFrame, n_queries: Column, n_targets: Column, all_queries: Column) -> dict[str, Column]:
+    """``lanes`` and ``pieces`` for a cell, such that no tile outgrows a task and no core stays idle."""
+    capacity = limits.TILE_VECTORS.of(df)
+    lane_rows = F.least(F.greatest(F.ceil(all_queries / limits.partition_count(df)), F.lit(capacity / 32)), F.lit(capacity))
+    sizes = {"lanes": n_queries / lane_rows, "pieces": n_targets / capacity}
+    return {name: F.greatest(F.ceil(size), F.lit(1)) for name, size in sizes.items()}
+
+
 def compare_in_cells(queries: DataFrame, targets: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Bring each query together with the targets of its ``cell``. Both inputs are read twice.
 
-    A crowded cell is cut on both sides, queries into lanes and targets into pieces, so no tile
-    outgrows a task however many vectors coincide.
+    A crowded cell is cut on both sides, so no tile outgrows a task however many vectors coincide.
     """
-    capacity, partitions = limits.TILE_VECTORS.of(queries), limits.partition_count(queries)
-    members = queries.select("cell", F.lit(True).alias("asks")).union(targets.select("cell", F.lit(False)))
-    sizes = materialize(
-        members.groupBy("cell")
-        .agg(F.count_if("asks").alias("queries"), F.count_if(~F.col("asks")).alias("targets"))
-        .where((F.col("queries") > 0) & (F.col("targets") > 0))
-    )
-    fair_share = overall(sizes, F.ceil(F.sum("queries") / partitions))
-    lane_rows = F.least(F.greatest(fair_share, F.lit(capacity / 32)), F.lit(capacity))
-    grid = materialize(
-        sizes.select(
-            "cell",
-            F.ceil(F.col("queries") / lane_rows).alias("lanes"),
-            F.ceil(F.col("targets") / capacity).alias("pieces"),
-        )
-    )
+    sizes = materialize(shared_keys(queries, targets, "cell"))
+    cuts = _cuts(sizes, F.col("n_queries"), F.col("n_targets"), overall(sizes, F.sum("n_queries")))
+    grid = materialize(sizes.withColumns(cuts).select("cell", *cuts))
+    return _compare_in_grid(lookup(queries, grid, "cell"), lookup(targets, grid, "cell"), kernel, schema)
 
-    def tiled(side: DataFrame, lane: Column, piece: Column) -> DataFrame:
-        cut = lookup(side, grid, "cell").select("*", lane.alias("lane"), piece.alias("piece"))
-        part = F.col("lane") * F.col("pieces") + F.col("piece")
-        partition = F.pmod(F.hash("cell") + part, F.lit(partitions)).cast("int")
-        own = [F.col(name).alias(name) for name in side.columns]
-        return cut.select(partition.alias("partition"), part.alias("part"), *own)
 
-    sides = (
-        tiled(queries, bucket(F.col("lanes"), "id"), every_bucket(F.col("pieces"))),
-        tiled(targets, every_bucket(F.col("lanes")), bucket(F.col("pieces"), "id")),
-    )
-    return _cogroup(sides, ["partition", "cell", "part"], partitions, kernel, schema)
+def compare_in_one_cell(
+    queries: DataFrame, targets: DataFrame, kernel: Kernel, schema: str, n_queries: int, n_targets: int
+) -> DataFrame:
+    """``compare_in_cells`` for when one side is so small that there is nothing to gain from cells."""
+    grid = {"cell": F.lit(0), **_cuts(queries, F.lit(n_queries), F.lit(n_targets), F.lit(n_queries))}
+    return _compare_in_grid(queries.withColumns(grid), targets.withColumns(grid), kernel, schema)

@@ -9,9 +9,13 @@ import uuid
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-# Checkpointed frames, with their row counts once these are known.
-_stored: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
+_FIELD_BYTES = 16
+
+# Checkpointed frames, with whatever has been measured of them.
+_stored: WeakKeyDictionary[DataFrame, dict[str, int]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,16 +44,27 @@ def materialize(df: DataFrame) -> DataFrame:
         return df
     shared_folder(df.sparkSession)
     stored = df.checkpoint()
-    _stored[stored] = None
+    _stored[stored] = {}
     return stored
 
 
 def counted(df: DataFrame) -> tuple[DataFrame, int]:
     """``materialize`` together with the number of rows."""
     stored = materialize(df)
-    if _stored[stored] is None:
-        _stored[stored] = stored.count()
-    return stored, _stored[stored]
+    known = _stored[stored]
+    if "rows" not in known:
+        known["rows"] = stored.count()
+    return stored, known["rows"]
+
+
+def measured_bytes(stored: DataFrame) -> int:
+    """The size of a materialized frame, with text and nested values at their length as text."""
+    known = _stored[stored]
+    if "bytes" not in known:
+        variable = (field.name for field in stored.schema if not isinstance(field.dataType, NumericType))
+        row_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in variable)))
+        known["bytes"] = stored.agg(F.sum(row_bytes + _FIELD_BYTES * len(stored.columns))).first()[0] or 0
+    return known["bytes"]
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketlens import limits
 from basketlens.functions.dates import or_epoch
 from basketlens.functions.numbers import rounded_sum, sum_or_zero
 from basketlens.operators.cleaning import purchases, valid_lines
@@ -118,8 +119,10 @@ class TrendingItems(LiveTable):
         windows = F.explode(F.sequence("day", F.date_add("day", reach))).alias("as_of_date")
         trading_days = daily.select(F.col("day").alias("as_of_date")).distinct()
         revised = batch.select("day").distinct().select(windows).intersect(trading_days)
+        # An item has one row per day at most. Spread by item, the days fan out and add up without a shuffle.
+        by_item = daily.repartition(limits.partition_count(daily), ITEM)
         totals = (
-            lookup(daily.select(windows, "day", ITEM, "units"), revised, "as_of_date", "left_semi")
+            lookup(by_item.select(windows, ITEM, "units"), revised, "as_of_date", "left_semi")
             .groupBy("as_of_date", ITEM)
             .agg(rounded_sum("units").alias("units"))
         )

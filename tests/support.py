@@ -56,3 +56,36 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             f"{name} differs in {len(wrong)} rows: {actual.take(wrong[:2]).to_pylist()} "
             f"instead of {expected.take(wrong[:2]).to_pylist()}"
         )
+
+
+def rows(df: DataFrame, *columns: str) -> list[tuple]:
+    """All or some columns of a small result, as sorted tuples with nulls first."""
+    found = map(tuple, (df.select(*columns) if columns else df).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def best_by_brute_force(scores: np.ndarray, k: int, allowed: np.ndarray) -> list[tuple[int, int, int, float]]:
+    """``(row, rank, column, score)`` of each row's ``k`` best allowed cells, ties to the first column."""
+    best = []
+    for row, line in enumerate(scores):
+        ranked = sorted(np.flatnonzero(allowed[row]), key=lambda column: (-round(line[column], 9), column))
+        best += [(row, rank, int(column), float(line[column])) for rank, column in enumerate(ranked[:k], 1)]
+    return best
+
+
+def assert_same_ranking(actual: list[tuple], expected: list[tuple]) -> None:
+    """Require equal tuples, of which the last field is a score that may differ by rounding."""
+    assert [row[:-1] for row in actual] == [row[:-1] for row in expected]
+    np.testing.assert_allclose([row[-1] for row in actual], [row[-1] for row in expected], atol=1e-9)
+
+
+def cosine_matrix(vectors: np.ndarray) -> np.ndarray:
+    """The cosines of all pairs of rows; 0 for a zero row."""
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    unit = vectors / np.where(lengths > 0, lengths, 1)
+    return unit @ unit.T
