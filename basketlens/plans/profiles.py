@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.retail import price_category
 from basketlens.operators import customers, products, profiling, sales
+from basketlens.operators.features import implicit_rating
 from basketlens.operators.profiling import as_series
 from basketlens.plans import inputs
 from basketlens.sources.storage import materialize
@@ -48,6 +49,13 @@ def line_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.histograms(as_series(lines, *bins), bins)
 
 
+def cleaned_line_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of price, quantity, amount and implicit rating once cleaning has removed the outliers."""
+    lines = materialize(inputs.cleaned_lines(spark, data_dir).select("placed_price", "quantity", "extended_price"))
+    rated = implicit_rating(lines)
+    return profiling.histograms(as_series(rated, *rated.columns), 50)
+
+
 def basket_customer_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of basket sizes and totals, and of customers' recency, frequency and spend."""
     lines = inputs.valid_lines(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from basketlens.plans.business_sql import BASKET_METRICS, CUSTOMER_METRICS, PRODUCT_METRICS, RFM_BY_ORDERS
 from basketlens.plans.inputs_sql import PRICE_CATEGORY, SOLD_LINES, VALID_LINES, histograms, rank
+from basketlens.plans.preparation_sql import RATED_LINES
 from basketlens.schema import DUMP_MEASURES
 
 
@@ -81,6 +82,10 @@ SELECT *, 30 FROM ({_series(VALID_LINES, "placed_price", log_extended_price=_log
 UNION ALL SELECT *, 50 FROM ({_series(VALID_LINES, "quantity", "extended_price")})
 """)
 
+CLEANED_LINE_HISTOGRAMS = histograms(f"""
+SELECT *, 50 FROM ({_series(RATED_LINES, "placed_price", "quantity", "extended_price", "implicit_rating")})
+""")
+
 BASKET_CUSTOMER_HISTOGRAMS = histograms(f"""
 SELECT *, 30 FROM ({_series(BASKET_METRICS, "n_lines", "n_rows", log_order_total=_log("order_total"))})
 UNION ALL SELECT *, 30 FROM ({_series(RFM_BY_ORDERS, "recency_days", "frequency", log_monetary=_log("monetary"))})

@@ -51,12 +51,13 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = posixpath.join(folder, name)
     writer = df.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV_FORMAT)
     writer.csv(path, mode="overwrite")
-    return read_csv(df.sparkSession, path, df.schema)
+    return read_csv(df.sparkSession, path, df.schema, line_breaks=True)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table that ``write_csv`` wrote."""
-    return spark.read.options(multiLine=True, lineSep="\n", nullValue=_UNUSED_NULL_MARKER, **_CSV_FORMAT).csv(path, schema)
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False) -> DataFrame:
+    """Read CSV with a header, as text unless there is a schema. Allowing ``line_breaks`` makes each file one task."""
+    reader = spark.read.options(nullValue=_UNUSED_NULL_MARKER, **_CSV_FORMAT)
+    return (reader.options(multiLine=True, lineSep="\n") if line_breaks else reader).csv(path, schema)
 
 
 def write_tables(

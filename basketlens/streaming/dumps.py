@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.jobs.dumps import parse_dump
+from basketlens.schema import DUMP_MEASURES, DUMP_TEXTS, TIME
 from basketlens.sources.storage import require_path
-from basketlens.sources.text_files import LINE_NO, number_lines, with_origin
+from basketlens.sources.text_files import FILE, LINE_NO, number_lines, with_origin
 from basketlens.streaming.sinks import NO_AGE_LIMIT, AppendTable, start
 
+_SCHEMA = ", ".join(
+    [f"{name} string" for name in (FILE, *DUMP_TEXTS)] + [f"{name} double" for name in DUMP_MEASURES] + [f"{TIME} timestamp_ntz"]
+)
+
 
 class DumpIngest:
     """Watches a folder and appends each new dump file, once, to the typed table ``dump_lines``.
@@ -23,7 +28,7 @@ class DumpIngest:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._spark, self._output = spark, output
-        self.table = AppendTable(spark, posixpath.join(output, self.name))
+        self.table = AppendTable(spark, posixpath.join(output, self.name), _SCHEMA)
 
     def start(self, folder: str, files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
         """Start, or resume, watching ``folder``."""
@@ -35,6 +40,6 @@ class DumpIngest:
         """Parse the files of a batch, each by its own layout."""
         self.table.append(parse_dump(number_lines(batch)).drop(LINE_NO), batch_id)
 
-    def read(self) -> DataFrame | None:
-        """The lines ingested so far, with their file names; None before the first file."""
+    def read(self) -> DataFrame:
+        """The lines ingested so far, with their file names."""
         return self.table.read()

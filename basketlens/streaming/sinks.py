@@ -37,15 +37,15 @@ class AppendTable:
 
     spark: SparkSession
     path: str
+    schema: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
         write_parquet(rows, self.path, f"{_CHANGES}-{batch_id}")
 
-    def read(self) -> DataFrame | None:
-        """All rows; None before the first batch."""
-        folders = _complete_batches(self.spark, self.path, _CHANGES).values()
-        return self.spark.read.parquet(*folders) if folders else None
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self.spark.read.schema(self.schema).parquet(*_complete_batches(self.spark, self.path, _CHANGES).values())
 
 
 @dataclass(frozen=True)

@@ -93,7 +93,7 @@ def test_each_dump_file_is_ingested_once(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
     job = DumpIngest(spark, output)
-    assert job.read() is None
+    assert job.read().isEmpty()
     (inbox / "a.csv").write_text(dump_text(as_dump_lines([{"id": 1}, {"id": 1}])))
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         fail_after_storing(DumpIngest(spark, output)).start(str(inbox)).awaitTermination()
