@@ -115,4 +115,5 @@ def clean_extracts(text: DataFrame, output: str) -> dict[str, DataFrame]:
 def analyze_orders(orders: DataFrame, output: str) -> dict[str, DataFrame]:
     """Clean the order table once and store its customer, product, market and time reports and key figures."""
     lines = materialize(cleaned_orders(orders))
-    return write_tables(orders.sparkSession, {name: partial(report, lines) for name, report in _ANALYSES.items()}, output)
+    reports = {name: partial(report, lines) for name, report in _ANALYSES.items()}
+    return write_tables(orders.sparkSession, reports, output)

@@ -179,7 +179,9 @@ def cleaning_audit(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     reaching = [sum_or_zero(F.when(passed >= no, F.col("n"))) for no in range(len(steps))]
     funnel = groups.agg(F.array(*reaching, F.count_if(F.col("_broken").isNull())).alias("reaching"))
 
-    labels = [F.struct(F.lit(name).alias("rule"), F.lit(cutoff).cast("double").alias("cutoff")) for name, cutoff in steps]
+    labels = [
+        F.struct(F.lit(name).alias("rule"), F.lit(cutoff).cast("double").alias("cutoff")) for name, cutoff in steps
+    ]
     rows_in, rows_out = F.get("reaching", "no"), F.get("reaching", F.col("no") + 1)
     return funnel.select("reaching", F.posexplode(F.array(*labels)).alias("no", "label")).select(
         (F.col("no") + 1).alias("step"),

@@ -76,8 +76,8 @@ def repeat_customer_mix(lines: DataFrame) -> DataFrame:
 
 def lines_per_segment(lines: DataFrame) -> DataFrame:
     """``value_counts`` of the lines by their customer's segment, without joining it back to them."""
-    customers = _known(lines).groupBy(CUSTOMER).agg(F.count_distinct(ORDER).alias("orders"), F.count("*").alias("lines"))
-    return value_counts(customers, weight=F.col("lines"), customer_segment=customer_segment(F.col("orders")))
+    customers = _known(lines).groupBy(CUSTOMER).agg(F.count_distinct(ORDER).alias("orders"), F.count("*").alias("n"))
+    return value_counts(customers, weight=F.col("n"), customer_segment=customer_segment(F.col("orders")))
 
 
 def rfm_by_orders(lines: DataFrame) -> DataFrame:

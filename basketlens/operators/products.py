@@ -45,7 +45,7 @@ def correlation_matrices(lines: DataFrame) -> DataFrame:
     by_product = correlation_matrix(
         product_metrics(lines), ["unique_customers", "total_orders", "total_quantity", "avg_price", "total_revenue"]
     )
-    return by_line.select(F.lit("line").alias("scope"), "*").unionByName(by_product.withColumn("scope", F.lit("product")))
+    return by_line.select(F.lit("line").alias("scope"), "*").union(by_product.select(F.lit("product"), "*"))
 
 
 def item_catalog(lines: DataFrame) -> DataFrame:

@@ -191,7 +191,8 @@ def degree_histograms(df: DataFrame, keys: Mapping[str, str], bins: int) -> Data
 def value_counts(df: DataFrame, *columns: str, weight: Column | int = 1, **derived: Column) -> DataFrame:
     """``(attribute, value, n)`` for the non-null values of columns and named expressions."""
     attributes = {**{name: F.col(name) for name in columns}, **derived}
-    wide = df.select(F.lit(weight).alias("n"), *(value.cast("string").alias(name) for name, value in attributes.items()))
+    texts = (value.cast("string").alias(name) for name, value in attributes.items())
+    wide = df.select(F.lit(weight).alias("n"), *texts)
     values = wide.unpivot(["n"], list(attributes), "attribute", "value").where(F.col("value").isNotNull())
     return values.groupBy("attribute", "value").agg(F.sum("n").alias("n"))
 

@@ -80,7 +80,7 @@ def _split(values: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, list[Row
 def exact_quantiles(values: DataFrame, fractions: Sequence[float]) -> dict[str, list[float]]:
     """Linearly interpolated quantiles of the finite values in ``(series, value)`` rows, per series."""
     value = F.col("value")
-    values = values.select("series", value.cast("double")).where(F.col("series").isNotNull() & (F.abs(value) < math.inf))
+    values = values.select("series", value.cast("double")).dropna().where(F.abs(value) < math.inf)
     magnitude = F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * _BUCKETS_PER_DOUBLING)
     coarse = _histograms(values, "series", magnitude)
     places = {

@@ -66,7 +66,8 @@ def stratified_sample(
     keys are shuffled; the drawn rows are then picked out of ``df``.
     """
     counts = materialize(df.groupBy(F.struct(*strata).alias("group"), F.col(key).alias("key")).count())
-    tickets = numbered_copies(counts, F.col("count"), "copy").select("group", "key", seeded_digest(seed, "key", "copy").alias("draw"))
+    copies = numbered_copies(counts, F.col("count"), "copy")
+    tickets = copies.select("group", "key", seeded_digest(seed, "key", "copy").alias("draw"))
     share = F.call_function("div", F.col("group_rows").cast("decimal(19)") * size, overall(counts, F.sum("count")))
     drawn = materialize(
         _draw(tickets, F.least("group_rows", share)).withColumnsRenamed({"key": key, "group_rows": "stratum_rows"})
@@ -77,7 +78,7 @@ def stratified_sample(
 
 def split_by_customer(lines: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``: a share of each customer's distinct lines, rounded up, is test, unless there is only one."""
-    tickets = lines.select(F.col(CUSTOMER).alias("group"), F.col(LINE).alias("key"), seeded_digest(seed, LINE).alias("draw"))
+    tickets = lines.select(CUSTOMER, LINE, seeded_digest(seed, LINE)).toDF("group", "key", "draw")
     # In decimal arithmetic a fifth of 15 is 3, and not a hair more.
     held_out = F.ceil(F.col("group_rows") * F.lit(test_share).cast("decimal(10,9)"))
     test = _draw(tickets, F.when(F.col("group_rows") > 1, held_out)).select(F.col("key").alias(LINE), "quota")

@@ -120,7 +120,7 @@ def item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best sellers by quantity and the twenty by revenue."""
     totals = materialize(products.product_totals(inputs.valid_lines(spark, data_dir)))
-    return _by_measure(quantity=products.top_products(totals, "quantity"), revenue=products.top_products(totals, "revenue"))
+    return _by_measure(**{by: products.top_products(totals, by) for by in ("quantity", "revenue")})
 
 
 def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:

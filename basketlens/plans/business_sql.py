@@ -1,6 +1,15 @@
 """The results of ``business`` in DuckDB SQL."""
 
-from basketlens.plans.inputs_sql import CLEANED_LINES, LINE_TIME, SOLD_LINES, VALID_LINES, elapsed_days, rank, strip, total
+from basketlens.plans.inputs_sql import (
+    CLEANED_LINES,
+    LINE_TIME,
+    SOLD_LINES,
+    VALID_LINES,
+    elapsed_days,
+    rank,
+    strip,
+    total,
+)
 
 _DATED_SALES = f"SELECT * FROM ({SOLD_LINES}) WHERE line_item_ordering IS NOT NULL"
 
@@ -64,7 +73,8 @@ FROM (SELECT upper({strip("market_id")}) AS market_id, count(DISTINCT customer_i
 
 TOP_MARKETS = f"""
 WITH markets AS ({MARKET_METRICS})
-SELECT 'revenue' AS measure, revenue_rank AS rank, market_id, total_revenue AS value FROM markets WHERE revenue_rank <= 10
+SELECT 'revenue' AS measure, revenue_rank AS rank, market_id, total_revenue AS value
+FROM markets WHERE revenue_rank <= 10
 UNION ALL SELECT 'order_value', order_value_rank, market_id, avg_order_value FROM markets WHERE order_value_rank <= 5
 """
 
@@ -130,14 +140,16 @@ WITH recencies AS (
 bands AS (
     SELECT if(lo = hi, 3, greatest(1, ceil(5 * (r - lo) / nullif(hi - lo, 0)))) AS band
     FROM (SELECT r, min(r) OVER () AS lo, max(r) OVER () AS hi FROM recencies))
-SELECT 'R' || (6 - no) AS bucket, count(band) AS n_customers, count(band) / nullif((SELECT count(*) FROM bands), 0) AS share
+SELECT 'R' || (6 - no) AS bucket, count(band) AS n_customers,
+       count(band) / nullif((SELECT count(*) FROM bands), 0) AS share
 FROM range(1, 6) t(no) LEFT JOIN bands ON band = no GROUP BY no
 """
 
 PRODUCT_METRICS = f"""
 SELECT catalog_entry_id, {strip("product_name")} AS product_name, count(DISTINCT customer_id) AS unique_customers,
        count(DISTINCT order_group_id) AS total_orders, {total("quantity")} AS total_quantity,
-       avg(placed_price) AS avg_price, stddev_samp(placed_price) AS price_std, {total("extended_price")} AS total_revenue,
+       avg(placed_price) AS avg_price, stddev_samp(placed_price) AS price_std,
+       {total("extended_price")} AS total_revenue,
        {total("quantity")} / nullif(total_orders, 0) AS avg_quantity_per_order
 FROM ({SOLD_LINES}) WHERE product_name IS NOT NULL GROUP BY 1, 2
 """

@@ -8,7 +8,8 @@ WITH usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
     WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
       AND len([x FOR x IN embedding IF x <> 0]) > 0)
-SELECT a.vec_id AS id, b.vec_id AS other, list_cosine_similarity(a.vector, b.vector) AS similarity FROM usable a, usable b
+SELECT a.vec_id AS id, b.vec_id AS other, list_cosine_similarity(a.vector, b.vector) AS similarity
+FROM usable a, usable b
 """
 
 EMBEDDING_NEIGHBORS = nearest(EMBEDDING_COSINES, "vec_id", 5)
@@ -18,7 +19,8 @@ WITH cells AS ({SPLIT_INTERACTIONS}),
 train AS (SELECT * FROM cells WHERE split = 'train'),
 test AS (SELECT * FROM cells WHERE split = 'test'),
 offers AS (
-    SELECT * FROM (SELECT DISTINCT customer_id FROM test), (SELECT catalog_entry_id, count(*) AS n FROM train GROUP BY 1)),
+    SELECT * FROM (SELECT DISTINCT customer_id FROM test),
+                  (SELECT catalog_entry_id, count(*) AS n FROM train GROUP BY 1)),
 lists AS (
     SELECT *, {rank("n DESC, catalog_entry_id", "customer_id")} AS rank
     FROM offers ANTI JOIN train USING (customer_id, catalog_entry_id) QUALIFY rank <= 10)

@@ -97,5 +97,6 @@ def content_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's five nearest items by name and price, as loaded back from storage."""
-    nearest = similar_items(item_catalog(inputs.valid_lines(spark, data_dir)), inputs.stop_words(spark, data_dir), NEIGHBORS)
+    catalog = item_catalog(inputs.valid_lines(spark, data_dir))
+    nearest = similar_items(catalog, inputs.stop_words(spark, data_dir), NEIGHBORS)
     return write_parquet(nearest, scratch_folder(spark, "content"), "content_neighbors")

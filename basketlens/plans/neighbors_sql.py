@@ -7,7 +7,10 @@ from basketlens.plans.preparation_sql import RATING_CELLS
 
 def score_cells(lines: str) -> str:
     """The positive sums of line scores."""
-    return f"SELECT customer_id, catalog_entry_id, sum({LINE_SCORE}) AS weight FROM ({lines}) GROUP BY 1, 2 HAVING weight > 1e-9"
+    return f"""
+    SELECT customer_id, catalog_entry_id, sum({LINE_SCORE}) AS weight
+    FROM ({lines}) GROUP BY 1, 2 HAVING weight > 1e-9
+    """
 
 
 def bm25(cells: str, corpus: str) -> str:
@@ -15,7 +18,8 @@ def bm25(cells: str, corpus: str) -> str:
     return f"""
     WITH cells AS (SELECT * RENAME (weight AS v) FROM ({cells})),
     counted AS (
-        SELECT *, (SELECT count(DISTINCT {corpus}) FROM cells) AS n, count(*) OVER (PARTITION BY catalog_entry_id) AS df,
+        SELECT *, (SELECT count(DISTINCT {corpus}) FROM cells) AS n,
+               count(*) OVER (PARTITION BY catalog_entry_id) AS df,
                sum(v) OVER (PARTITION BY customer_id) AS dl,
                (SELECT sum(v) / nullif(count(DISTINCT customer_id), 0) FROM cells) AS avgdl
         FROM cells)

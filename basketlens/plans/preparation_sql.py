@@ -31,7 +31,8 @@ def delimited_fields(table: str, separator: str, width: int) -> str:
     return f"""
     SELECT file_name, line_no,
            [nullif(if(x LIKE '"%"', replace(x[2:-2], '""', '"'), x), '')
-            FOR x IN regexp_extract_all(line_text || '{separator}', '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1)] AS f
+            FOR x IN regexp_extract_all(line_text || '{separator}',
+                                        '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1)] AS f
     FROM {table} WHERE line_no > 1 AND {strip("line_text")} <> '' AND len(f) <= {width}
     """
 
@@ -55,7 +56,8 @@ fields AS (
     WHERE head.line_no = 1 AND body.line_text <> head.line_text AND {strip("body.line_text")} <> ''),
 unfused AS (
     SELECT file_name, line_no, unnest(string_split(lower(replace(name, '_', '')), ' ')) AS name,
-           unnest(if(name LIKE '% %', [regexp_replace(value, '{SPACE}.*', ''), regexp_extract(value, '{SPACE}+(.*)', 1)],
+           unnest(if(name LIKE '% %',
+                     [regexp_replace(value, '{SPACE}.*', ''), regexp_extract(value, '{SPACE}+(.*)', 1)],
                      [value])) AS value
     FROM fields),
 typed AS (
@@ -142,7 +144,9 @@ SELECT *, coalesce((x - min(x) OVER ()) / nullif(max(x) OVER () - min(x) OVER ()
 FROM (SELECT *, ln(1 + quantity) AS x FROM ({CLEANED_LINES}))
 """
 
-RATING_CELLS = f"SELECT customer_id, catalog_entry_id, sum(implicit_rating) AS weight FROM ({RATED_LINES}) GROUP BY 1, 2"
+RATING_CELLS = f"""
+SELECT customer_id, catalog_entry_id, sum(implicit_rating) AS weight FROM ({RATED_LINES}) GROUP BY 1, 2
+"""
 
 LINE_FEATURES = f"""
 SELECT line_item_id, customer_id, catalog_entry_id, implicit_rating, {PRICE_CATEGORY} AS price_category,
@@ -170,4 +174,6 @@ SPLIT_PURCHASES = f"""
 SELECT *, if({rank(f"{LINE_TIME} DESC, line_item_id", "customer_id")} = 1, 'test', 'train') AS split FROM ({PURCHASES})
 """
 
-LEAVE_LAST_OUT = f"SELECT line_item_id, customer_id, catalog_entry_id, line_item_ordering, split FROM ({SPLIT_PURCHASES})"
+LEAVE_LAST_OUT = f"""
+SELECT line_item_id, customer_id, catalog_entry_id, line_item_ordering, split FROM ({SPLIT_PURCHASES})
+"""

@@ -55,7 +55,8 @@ SELECT column_name,
                         ELSE lower(column_type) END AS data_type,
        null_count, 100 * null_count / nullif((SELECT count(*) FROM order_lines), 0) AS null_pct,
        {rank("null_count DESC, column_name")} AS rank
-FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM order_lines) ON COLUMNS(*) INTO NAME column_name VALUE null_count)
+FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM order_lines)
+      ON COLUMNS(*) INTO NAME column_name VALUE null_count)
 JOIN (DESCRIBE order_lines) USING (column_name)
 """
 
@@ -70,7 +71,8 @@ CUSTOMER_METRIC_PROFILE = _description(
 VALUE_DISTRIBUTIONS = f"""
 WITH lines AS (SELECT *, count(DISTINCT order_group_id) OVER (PARTITION BY customer_id) AS orders FROM order_lines)
 SELECT attribute, value, count(*) AS n_lines, 100 * count(*) / sum(count(*)) OVER (PARTITION BY attribute) AS pct
-FROM (SELECT unnest(['order_status', 'billing_currency', 'market_id', 'price_category', 'customer_segment']) AS attribute,
+FROM (SELECT unnest(['order_status', 'billing_currency', 'market_id', 'price_category',
+                     'customer_segment']) AS attribute,
              unnest([order_status, billing_currency, market_id, {PRICE_CATEGORY},
                      if(customer_id IS NULL, NULL, if(orders = 1, 'one_time', 'active'))]) AS value
       FROM lines)
@@ -104,7 +106,9 @@ CORRELATION_MATRICES = " UNION ALL ".join(
             ["quantity", "placed_price", "extended_price", "implicit_rating"],
         ),
         _correlations(
-            "product", PRODUCT_METRICS, ["unique_customers", "total_orders", "total_quantity", "avg_price", "total_revenue"]
+            "product",
+            PRODUCT_METRICS,
+            ["unique_customers", "total_orders", "total_quantity", "avg_price", "total_revenue"],
         ),
     ]
 )

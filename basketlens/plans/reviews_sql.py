@@ -16,7 +16,8 @@ FROM reviews
 
 RATING_PROFILE = f"""
 SELECT rating, count(*) AS n_reviews, 100 * count(*) / sum(count(*)) OVER () AS pct,
-       avg(review_count) AS mean_review_count, avg(try_cast(regexp_extract(uniq_id, '[0-9]+') AS DOUBLE)) AS mean_user_no
+       avg(review_count) AS mean_review_count,
+       avg(try_cast(regexp_extract(uniq_id, '[0-9]+') AS DOUBLE)) AS mean_user_no
 FROM ({REVIEWS}) GROUP BY 1
 """
 

@@ -1,10 +1,9 @@
-"""The retrieval half of the hybrid recommender: histories, candidates and their features."""
+"""The retrieval half of the hybrid recommender: histories, neighbour lists, charts and candidates."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 from basketlens import limits
 from basketlens.concurrency import run_together
 from basketlens.functions.dates import or_epoch
-from basketlens.functions.numbers import sum_or_zero, zero_if_tiny
 from basketlens.operators.cleaning import purchases
 from basketlens.operators.interactions import bm25_weights, score_matrix
 from basketlens.operators.joins import lookup, overall
@@ -22,7 +20,6 @@ from basketlens.operators.sampling import TEST, TRAIN, leave_last_out, side
 from basketlens.operators.text import content_vectors
 from basketlens.schema import CUSTOMER, ITEM, LINE, TIME, require_columns
 from basketlens.similarity.neighbors import cosine_neighbors
-from basketlens.similarity.products import Cosines
 from basketlens.similarity.tiles import as_entries
 from basketlens.sources.stages import StageStore, checkpointed
 from basketlens.sources.storage import materialize
@@ -34,19 +31,6 @@ TRAINING_NEIGHBORS = 20
 SERVING_NEIGHBORS = 30
 
 SOURCES = ("collab", "content", "popular", "trending")
-# The ranker's features.
-FEATURES = (
-    "collab_max",
-    "collab_mean",
-    "content_max",
-    "content_mean",
-    "pop_inv_rank",
-    "trend_inv_rank",
-    "price_cand",
-    "user_avg_price",
-    "price_diff",
-    "price_ratio",
-)
 
 _LINE_COLUMNS = (LINE, CUSTOMER, ITEM, TIME, "product_name", "quantity", "placed_price", "extended_price")
 
@@ -112,13 +96,13 @@ def learn_signals(
     return Signals(history, catalog, popular, trending, *by_buyers, *by_content)
 
 
-def _chart(ranked: DataFrame) -> Column:
+def chart(ranked: DataFrame) -> Column:
     """The items of a best-seller list, best first, as a scalar subquery."""
     entries = F.sort_array(F.collect_list(F.struct("rank", ITEM)))
     return overall(ranked.where(F.col("rank") <= CHART_LENGTH), entries[ITEM])
 
 
-def _candidate_lists(signals: Signals, neighbors: int, customers: DataFrame | None = None) -> DataFrame:
+def candidate_lists(signals: Signals, neighbors: int, customers: DataFrame | None = None) -> DataFrame:
     """Per customer: what each source names, and their union ``items``. All lists are short by construction."""
     history = signals.history
     if customers is not None:
@@ -133,7 +117,7 @@ def _candidate_lists(signals: Signals, neighbors: int, customers: DataFrame | No
             F.collect_list(ITEM).alias("bought"),
             *(F.flatten(F.collect_list(source)).alias(source) for source in ("collab", "content")),
         )
-        .withColumns({"popular": _chart(signals.popular), "trending": _chart(signals.trending)})
+        .withColumns({"popular": chart(signals.popular), "trending": chart(signals.trending)})
     )
     return lists.withColumn("items", F.array_except(F.concat(*SOURCES), "bought"))
 
@@ -144,105 +128,4 @@ def candidates(signals: Signals, neighbors: int = TRAINING_NEIGHBORS) -> DataFra
     History items are removed after the lists are cut; older purchases may return.
     """
     flags = (F.array_contains(source, F.col(ITEM)).alias(f"from_{source}") for source in SOURCES)
-    return _candidate_lists(signals, neighbors).withColumn(ITEM, F.explode("items")).select(CUSTOMER, ITEM, *flags)
-
-
-def _item_profiles(signals: Signals) -> DataFrame:
-    """Per item: its ``price``, and its content ``vector`` at length 1, as pairs of hashed feature and weight."""
-    entry = F.struct(F.xxhash64("feature").alias("feature"), "weight")
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("id")))
-    unit = signals.content_vectors.where(F.col("weight") > 0).withColumn("weight", F.col("weight") / length)
-    vectors = unit.groupBy(F.col("id").alias(ITEM)).agg(F.collect_list(entry).alias("vector"))
-    return materialize(signals.catalog.select(ITEM, "price").join(vectors, ITEM, "left"))
-
-
-def _tastes(history: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per customer: history length, usual price, and a map from each feature to its weight in every history row."""
-    bought = lookup(history, profiles, ITEM).repartition(limits.partition_count(history), CUSTOMER)
-    by_row = F.array(*(F.sum(F.when(F.col("seq_no") == no + 1, F.col("weight"))) for no in range(HISTORY_LENGTH)))
-    features = (
-        bought.select(CUSTOMER, "seq_no", F.inline("vector"))
-        .groupBy(CUSTOMER, "feature")
-        .agg(by_row.alias("weights"))
-        .groupBy(CUSTOMER)
-        .agg(F.map_from_entries(F.collect_list(F.struct("feature", "weights"))).alias("taste"))
-    )
-    habits = (
-        bought.groupBy(CUSTOMER, ITEM, "price")
-        .count()
-        .groupBy(CUSTOMER)
-        .agg(F.sum("count").alias("n_history"), F.avg("price").alias("user_avg_price"))
-    )
-    return habits.join(features.hint("merge"), CUSTOMER, "left")
-
-
-def _content_features(signals: Signals, pairs: DataFrame) -> DataFrame:
-    """The pairs with prices, and with ``cosines``: the item's content similarity to each history row."""
-    profiles = _item_profiles(signals)
-    terms = (
-        lookup(pairs, profiles, ITEM, "left")
-        .join(_tastes(signals.history, profiles).hint("merge"), CUSTOMER)
-        .select("*", F.inline_outer("vector"))
-        .withColumn("bought", F.try_element_at("taste", "feature"))
-    )
-    cosines = F.array(*(sum_or_zero(F.col("weight") * F.get("bought", no)) for no in range(HISTORY_LENGTH)))
-    return terms.groupBy(*pairs.columns, "price", "user_avg_price", "n_history").agg(cosines.alias("cosines"))
-
-
-def _collab_features(signals: Signals, pairs: DataFrame) -> DataFrame:
-    """Maximum and sum of each item's collaborative similarity to the history rows, where there is any."""
-    history = signals.history.groupBy(CUSTOMER, F.col(ITEM).alias("id")).count()
-    comparisons = pairs.select(CUSTOMER, F.col(ITEM).alias("other")).join(history.hint("merge"), CUSTOMER)
-    return (
-        Cosines.of(signals.collab_vectors)
-        .look_up(comparisons)
-        .groupBy(CUSTOMER, F.col("other").alias(ITEM))
-        .agg(F.max("score").alias("collab_max"), F.sum(F.col("score") * F.col("count")).alias("collab_sum"))
-    )
-
-
-def _inverse_rank(ranked: DataFrame) -> Column:
-    return 1 / (F.nullif(F.array_position(_chart(ranked), F.col(ITEM)), F.lit(0)) + 1)
-
-
-def with_features(signals: Signals, lists: DataFrame) -> DataFrame:
-    """One row with the ``FEATURES`` for each customer and entry of their ``items``. Undefined features are 0.
-
-    Similarities to the history are computed for these very pairs, not read from the cut neighbour
-    lists, and their means count repeats and zeros. Other columns of ``lists`` are kept.
-    """
-    spread = materialize(lists).repartition(limits.partition_count(lists), CUSTOMER).sortWithinPartitions(CUSTOMER)
-    pairs = spread.withColumn(ITEM, F.explode("items")).drop("items")
-    by_content, by_buyers = run_together(
-        lists.sparkSession, partial(_content_features, signals, pairs), partial(_collab_features, signals, pairs)
-    )
-    price, usual_price = F.col("price_cand"), F.col("user_avg_price")
-    derived = {
-        "collab_mean": F.col("collab_sum") / F.col("n_history"),
-        "content_max": F.array_max("cosines"),
-        "content_mean": sum(F.get("cosines", no) for no in range(HISTORY_LENGTH)) / F.col("n_history"),
-        "pop_inv_rank": _inverse_rank(signals.popular),
-        "trend_inv_rank": _inverse_rank(signals.trending),
-        "price_diff": zero_if_tiny(F.abs(price - usual_price)),
-        "price_ratio": F.try_divide(price, usual_price + 1e-9),
-    }
-    return (
-        by_content.join(by_buyers.hint("merge"), [CUSTOMER, ITEM], "left")
-        .withColumn("price_cand", F.coalesce("price", overall(signals.catalog, F.avg("price"))))
-        .withColumns(derived)
-        .fillna(0.0, list(FEATURES))
-        .select(*pairs.columns, *FEATURES)
-    )
-
-
-def training_rows(signals: Signals, held_out: DataFrame) -> DataFrame:
-    """Features and ``label`` of every candidate, and of each such customer's held-out item, labelled 1."""
-    lists = _candidate_lists(signals, TRAINING_NEIGHBORS).join(held_out.select(CUSTOMER, F.col(ITEM).alias("truth")), CUSTOMER)
-    completed = F.when(F.size("items") > 0, F.array_union("items", F.array("truth")))
-    rows = with_features(signals, lists.select(CUSTOMER, "truth", completed.alias("items")))
-    return rows.select(CUSTOMER, ITEM, *FEATURES, (F.col(ITEM) == F.col("truth")).cast("int").alias("label"))
-
-
-def serving_rows(signals: Signals, customers: DataFrame | None = None) -> DataFrame:
-    """The candidates of all or the given customers, with their features."""
-    return with_features(signals, _candidate_lists(signals, SERVING_NEIGHBORS, customers).select(CUSTOMER, "items"))
+    return candidate_lists(signals, neighbors).withColumn(ITEM, F.explode("items")).select(CUSTOMER, ITEM, *flags)

@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Scores tie when they agree at 9 decimals. Angles are less precise than that, hence the wider margin.
-_TIE_SCALE = 1e9
+# Scores tie when they agree at 9 decimals. The margins keep such ties on the safe side of a bound.
+TIE_SCALE = 1e9
+MARGIN = 2e-9
 _ANGLE_MARGIN = 1e-6
 
-_BATCH_QUERIES = 200
+BATCH_QUERIES = 200
 _GROUP_WIDTH = 32
 
 
@@ -33,7 +34,7 @@ def directions(matrix: np.ndarray) -> np.ndarray:
 
 def _first_best(scores: np.ndarray, k: int) -> np.ndarray:
     """The columns of each row's ``k`` best scores, in ascending order; ties go to the first column."""
-    keys, rows = np.rint(np.maximum(scores, -1e290) * _TIE_SCALE), np.arange(len(scores))
+    keys, rows = np.rint(np.maximum(scores, -1e290) * TIE_SCALE), np.arange(len(scores))
     chosen = np.empty((len(scores), min(k, scores.shape[1])), np.intp)
     for place in range(chosen.shape[1]):
         chosen[:, place] = keys.argmax(axis=1)
@@ -41,18 +42,23 @@ def _first_best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.sort(chosen, axis=1)
 
 
-def _best_targets(scores: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def best_targets(scores: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Query and target of each query's ``k`` best scores above its floor, in a targets-by-queries block.
 
     One sweep finds the maximum of each group of targets; the ``k`` best lie in the ``k`` best groups.
     """
-    maxima = scores.reshape(-1, _GROUP_WIDTH, scores.shape[1]).max(axis=1)
+    n_targets, n_queries = scores.shape
+    whole = n_targets - n_targets % _GROUP_WIDTH
+    leftover = scores[whole:].max(axis=0, initial=-np.inf)
+    maxima = np.vstack([scores[:whole].reshape(-1, _GROUP_WIDTH, n_queries).max(axis=1), leftover])
     query = np.flatnonzero(maxima.max(axis=0) > floors)
+
     groups = _first_best(maxima.T[query], k)
     target = np.repeat(groups * _GROUP_WIDTH, _GROUP_WIDTH, axis=1) + np.tile(np.arange(_GROUP_WIDTH), groups.shape[1])
-    target = np.take_along_axis(target, _first_best(scores[target, query[:, None]], k), 1)
-    row, place = np.nonzero(scores[target, query[:, None]] > floors[query, None])
-    return query[row], target[row, place]
+    finalists = np.where(target < n_targets, scores[np.minimum(target, n_targets - 1), query[:, None]], -np.inf)
+    best = _first_best(finalists, k)
+    row, place = np.nonzero(np.take_along_axis(finalists, best, 1) > floors[query, None])
+    return query[row], target[row, best[row, place]]
 
 
 def best_products(requests: pa.Table, targets: pa.Table, k: int) -> pa.Table:
@@ -64,20 +70,19 @@ def best_products(requests: pa.Table, targets: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(targets):
         return pa.table({"id": queries["id"][:0], "other": targets["id"][:0], "score": np.empty(0)})
     left, right = to_matrix(queries["vector"]), to_matrix(targets["vector"])
-    right, floors = np.pad(right, ((0, -len(right) % _GROUP_WIDTH), (0, 0))), queries["floor"].to_numpy() - 2 / _TIE_SCALE
+    floors = queries["floor"].to_numpy() - MARGIN
     barred = pa.table(
         {"query": pc.index_in(requests["id"], queries["id"]), "target": pc.index_in(requests["barred"], targets["id"])}
     )
     barred_query, barred_target = (part.to_numpy() for part in barred.drop_null().sort_by("query").columns)
 
     found = []
-    for first in range(0, len(left), _BATCH_QUERIES):
-        batch = slice(first, first + _BATCH_QUERIES)
+    for first in range(0, len(left), BATCH_QUERIES):
+        batch = slice(first, first + BATCH_QUERIES)
         scores = right @ left[batch].T
-        scores[len(targets) :] = -np.inf
         within = slice(*np.searchsorted(barred_query, [batch.start, batch.stop]))
         scores[barred_target[within], barred_query[within] - first] = -np.inf
-        query, target = _best_targets(scores, floors[batch], k)
+        query, target = best_targets(scores, floors[batch], k)
         found.append((query + first, target, scores[target, query]))
     query, target, score = map(np.concatenate, zip(*found))
     return pa.table({"id": queries["id"].take(query), "other": targets["id"].take(target), "score": score})
@@ -117,59 +122,6 @@ def promising_cells(
     to_plane = np.arcsin(((closeness.max(axis=1, keepdims=True) - closeness) / apart).clip(0, 1))
     least_angle = np.maximum(np.maximum(np.arccos(closeness) - radii, to_plane) - _ANGLE_MARGIN, 0)
     bound = np.maximum(np.cos(least_angle), 0) * lengths * np.linalg.norm(matrix, axis=1, keepdims=True)
-    row, cell = np.nonzero(bound >= floors.to_numpy()[:, None] - 2 / _TIE_SCALE)
+    row, cell = np.nonzero(bound >= floors.to_numpy()[:, None] - MARGIN)
     offsets = np.searchsorted(row, np.arange(len(matrix) + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), cell.astype(np.int32))
-
-
-def transformed(vectors: pa.Array, transform: np.ndarray) -> pa.ListArray:
-    """The vectors times a small matrix."""
-    return to_lists(to_matrix(vectors) @ transform)
-
-
-def _sum_runs(keys: pa.Table, matrix: np.ndarray) -> pa.Table:
-    """Add up the rows of ``matrix`` over the runs of equal ``id`` in ``keys``."""
-    codes = keys["id"].combine_chunks().dictionary_encode().indices.to_numpy()
-    starts = np.flatnonzero(np.diff(codes, prepend=-1))
-    return keys.take(starts).append_column("vector", to_lists(np.add.reduceat(matrix, starts)))
-
-
-def propagate(cells: pa.Table, parts: pa.Table, transform: np.ndarray | None) -> pa.Table:
-    """One tile's share of a sparse matrix times a tall one.
-
-    ``parts`` add up to the vectors of the tile's ``source`` ids. Each cell passes its weight times
-    its source's vector on to its ``id``.
-    """
-    sources = add_up(parts)
-    vectors = to_matrix(sources["vector"])
-    vectors = vectors if transform is None else vectors @ transform
-    cells = cells.sort_by([("id", "ascending"), ("source", "ascending")])
-    products = vectors[pc.index_in(cells["source"], sources["id"]).to_numpy()]
-    products *= cells["weight"].to_numpy()[:, None]
-    return _sum_runs(cells.select(["id", "spread"]), products)
-
-
-def add_up(parts: pa.Table) -> pa.Table:
-    """Sum partial vectors per id, in an order that does not depend on the order of arrival."""
-    matrix = to_matrix(parts["vector"])
-    order = pc.sort_indices(pa.table({"id": parts["id"], "lead": matrix[:, 0]}), [("id", "ascending"), ("lead", "ascending")])
-    return _sum_runs(parts.select(["id", "spread"]).take(order), matrix[order.to_numpy()])
-
-
-def add_up_and_factor(parts: pa.Table) -> pa.Table:
-    """``add_up``, and one more row without an id: the sums' triangular QR factor, flattened."""
-    sums = add_up(parts)
-    factor = _factor_row(parts["tile"][0], to_matrix(sums["vector"]))
-    return pa.concat_tables([sums, factor], promote_options="default")
-
-
-def merge_factors(factors: pa.Table) -> pa.Table:
-    """The triangular factor of several tiles together, from theirs."""
-    flattened = to_matrix(factors.sort_by("tile")["vector"])
-    return _factor_row(factors["group"][0], flattened.reshape(-1, round(flattened.shape[1] ** 0.5)))
-
-
-def _factor_row(tile: pa.Scalar, matrix: np.ndarray) -> pa.Table:
-    factor = np.linalg.qr(matrix, mode="r")
-    square = np.pad(factor, ((0, matrix.shape[1] - len(factor)), (0, 0)))
-    return pa.table({"vector": to_lists(square.reshape(1, -1)), "tile": pa.array([tile.as_py()], pa.int32())})

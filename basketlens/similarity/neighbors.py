@@ -5,7 +5,7 @@ items of a reseller. This search is exact without doing so.
 
 1. A vector is compared with those that share a *rare* feature with it, and with the few *leaders*,
    by weight, of each of its *common* features. The work per entry is bounded, and the k-th best
-   similarity found is a floor under the true one.
+   similarity found is a floor under the true one. Mostly no other vector can reach that floor.
 2. All other pairs share only common features. Ordering these from less to more common, a pair's
    similarity is at most the product of the weights on its first shared feature plus the product of
    the lengths of what follows (as in Anastasiu and Karypis, 2014). Vectors are sorted into grid
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ from basketlens.concurrency import run_together
 from basketlens.functions.numbers import sum_or_zero
 from basketlens.operators.joins import lookup
 from basketlens.operators.ranking import top_per_group
+from basketlens.similarity.dense_kernels import MARGIN
 from basketlens.similarity.products import dot_products, unit_length
-from basketlens.similarity.sparse_kernels import MARGIN, neighbors_cell, neighbors_tile
+from basketlens.similarity.sparse_kernels import neighbors_cell, neighbors_tile
 from basketlens.similarity.tiles import best_pairs, compare_in_cells, pack, probe_postings, scored_pairs_schema
 from basketlens.sources.storage import counted, materialize
 
@@ -35,137 +37,170 @@ _MIN_LEADERS = 32
 # The grid of a common feature is refined until a cell holds about this many vectors, up to a limit.
 _VECTORS_PER_CELL = 256
 _MAX_GRID_STEPS = 32
-# A vector's common part is copied once per entry; this many times the longest vector may be copied.
-_MAX_COPIED_VECTORS = 50
-
-
-def _length(weights: Column) -> Column:
-    return F.sqrt(F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight * weight))
+# A vector's common part is copied once per entry. The copies may hold this many times ``VECTOR_LENGTH``.
+_COPY_ALLOWANCE = 50
 
 
 @dataclass(frozen=True)
 class _Search:
+    """What is searched for, and where rare features end and common ones begin."""
+
     k: int
-    jaccard: bool
-    only: DataFrame | None
-    n_leaders: int
+    max_rare_degree: int
+    jaccard: bool = False
+    exact: bool = True
+    only: DataFrame | None = None
+
+    @property
+    def n_leaders(self) -> int:
+        return min(max(2 * self.k, _MIN_LEADERS), self.max_rare_degree)
 
     def asked(self, rows: DataFrame) -> DataFrame:
-        return rows if self.only is None else lookup(rows, self.only, "id", "left_semi")
-
-    def vectors(self, entries: DataFrame) -> DataFrame:
-        """One row per unit vector: ``n_rare`` rare features first, then the common ones by rising degree."""
-        ordered = F.sort_array(F.collect_list(F.struct("degree", "feature", "weight")))
-        gathered = entries.groupBy("id").agg(
-            ordered.alias("entries"),
-            F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
-            F.count_if(F.col("degree").isNull()).cast("int").alias("n_rare"),
-        )
-        return gathered.select(
-            "id",
-            "n_rare",
-            F.size("entries").cast("double").alias("size"),
-            F.col("entries.degree").alias("degrees"),
-            F.col("entries.feature").alias("features"),
-            F.transform("entries.weight", lambda weight: weight / F.col("length")).alias("weights"),
-        )
+        """The rows of the vectors to answer for."""
+        return rows if self.only is None else lookup(rows, self.only.select("id").distinct(), "id", "left_semi")
 
-    def common_entries(self, vectors: DataFrame) -> DataFrame:
-        """One row per vector and common feature, with the vector from that feature on.
+    def without_surplus_twins(self, rows: DataFrame, features: str, weights: str) -> DataFrame:
+        """Of vectors that look alike in two columns, keep the first few ids: only they can win a tie."""
+        likeness = [features, weights, "size"] if self.jaccard else [features, weights]
+        return top_per_group(rows, likeness, ["id"], self.k + 1).drop("rank")
 
-        ``rest`` is the length of the part after the feature.
-        """
-        places = F.explode(F.sequence("n_rare", F.size("features") - 1))
-        exploded = vectors.where(F.col("n_rare") < F.col("size")).withColumn("place", places)
-        place, size = F.col("place"), F.size("features")
-        return exploded.select(
-            "id",
-            "size",
-            F.get("features", place).alias("feature"),
-            F.get("weights", place).alias("weight"),
-            F.get("degrees", place).alias("degree"),
-            _length(F.slice("weights", place + 2, size)).alias("rest"),
-            F.slice("features", place + 1, size).alias("features"),
-            F.slice("weights", place + 1, size).alias("weights"),
-        )
 
-    def with_common_part(self, vectors: DataFrame) -> DataFrame:
-        parts = {f"common_{name}": F.slice(name, F.col("n_rare") + 1, F.size(name)) for name in ("features", "weights")}
-        return vectors.withColumns(parts)
+class _Shape(NamedTuple):
+    """What the plan of a search depends on."""
+
+    products: float
+    has_common_features: bool
+    longest_vector: int
+
 
-    def without_surplus_twins(self, rows: DataFrame, *likeness: str) -> DataFrame:
-        """Of vectors that look alike, only the first few ids can win a tie."""
-        return top_per_group(rows, [*likeness, "size"] if self.jaccard else likeness, ["id"], self.k + 1).drop("rank")
+def _measure(entries: DataFrame, degrees: DataFrame, search: _Search) -> _Shape:
+    degree = F.col("degree")
+    partners = F.when(degree <= search.max_rare_degree, degree).otherwise(search.n_leaders)
+    (products, top_degree), (longest,) = run_together(
+        entries.sparkSession,
+        degrees.agg(sum_or_zero(degree.cast("double") * partners), F.max(degree)).first,
+        entries.groupBy("id").count().agg(F.max("count")).first,
+    )
+    return _Shape(products, (top_degree or 0) > search.max_rare_degree, longest or 0)
+
+
+def _long_ids(marked: DataFrame, shape: _Shape) -> DataFrame | None:
+    """The vectors that are too long for one row, or whose common part is too long to copy; None if there is none."""
+    max_size = limits.VECTOR_LENGTH.of(marked)
+    max_copied = _COPY_ALLOWANCE * max_size
+    if shape.longest_vector <= max_size and shape.longest_vector**2 <= max_copied:
+        return None
+    size = F.count("*").cast("double")
+    is_long = (size > max_size) | (size * F.count("degree") > max_copied)
+    ids, n_long = counted(marked.groupBy("id").agg(is_long.alias("is_long")).where("is_long").select("id"))
+    return ids if n_long else None
+
+
+def _unit_vectors(marked: DataFrame) -> DataFrame:
+    """One row per vector, at length 1: ``n_rare`` rare features first, then the common ones by rising degree."""
+    gathered = marked.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("degree", "feature", "weight"))).alias("entries"),
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
+        F.count_if(F.col("degree").isNull()).cast("int").alias("n_rare"),
+    )
+    vectors = gathered.select(
+        "id",
+        "n_rare",
+        F.size("entries").cast("double").alias("size"),
+        F.col("entries.degree").alias("degrees"),
+        F.col("entries.feature").alias("features"),
+        F.transform("entries.weight", lambda weight: weight / F.col("length")).alias("weights"),
+    )
+    common_parts = {f"common_{name}": _after(name, F.col("n_rare")) for name in ("features", "weights")}
+    return materialize(vectors).withColumns(common_parts)
+
+
+def _after(array: str, n: Column) -> Column:
+    """An array without its first ``n`` elements."""
+    return F.slice(array, n + 1, F.size(array))
+
+
+def _entries_of(vectors: DataFrame) -> DataFrame:
+    """One row per entry of ``_unit_vectors``, with its ``place`` in the vector."""
+    return vectors.select("*", F.posexplode("features").alias("place", "feature")).withColumns(
+        {"weight": F.get("weights", "place"), "is_common": F.col("place") >= F.col("n_rare")}
+    )
 
-    def members(self, vectors: DataFrame) -> DataFrame:
-        """One row per entry, with what a posting must tell of its vector."""
-        return vectors.select("*", F.posexplode("features").alias("place", "feature")).select(
+
+def _members(vectors: DataFrame) -> DataFrame:
+    """The entries, with what a posting must tell of their vectors."""
+    columns = ["feature", "is_common", "id", "weight", "size", "common_features", "common_weights"]
+    return _entries_of(vectors).select(*columns)
+
+
+def _leaders(vectors: DataFrame, search: _Search) -> DataFrame:
+    """The members with the greatest weights on each common feature."""
+    eligible = vectors.where(F.col("n_rare") < F.col("size"))
+    distinct = search.without_surplus_twins(eligible, "common_features", "common_weights")
+    common = _members(distinct).where("is_common")
+    return materialize(top_per_group(common, ["feature"], [F.desc("weight"), "id"], search.n_leaders).drop("rank"))
+
+
+def _search_postings(vectors: DataFrame, leaders: DataFrame | None, shape: _Shape, search: _Search) -> DataFrame:
+    """Step 1. A query that it cannot decide gets one more row, without ``other``, whose score is its floor."""
+    members, keys, arrays = _members(vectors), ["feature"], {"ids": "id", "weights": "weight"}
+    if search.jaccard:
+        arrays["sizes"] = "size"
+    if leaders is not None:
+        members = members.where(~F.col("is_common")).unionByName(leaders)
+        keys.append("is_common")
+        arrays.update(common_features="common_features", common_weights="common_weights")
+    return probe_postings(
+        search.asked(vectors.select("id", "size", "features", "weights")),
+        pack(members, keys, **arrays),
+        shape.products,
+        partial(neighbors_tile, k=search.k, jaccard=search.jaccard),
+        scored_pairs_schema(vectors, vectors),
+    )
+
+
+def _tails(vectors: DataFrame) -> DataFrame:
+    """Per vector and common feature: the vector from that feature on, and the length of the ``rest`` after it."""
+    place = F.col("place")
+    squares = F.aggregate(_after("weights", place + 1), F.lit(0.0), lambda total, weight: total + weight * weight)
+    return (
+        _entries_of(vectors)
+        .where("is_common")
+        .select(
             "id",
-            "feature",
             "size",
-            "common_features",
-            "common_weights",
-            F.get("weights", "place").alias("weight"),
-            (F.col("place") >= F.col("n_rare")).alias("is_common"),
+            "feature",
+            "weight",
+            F.sqrt(squares).alias("rest"),
+            F.get("degrees", place).alias("degree"),
+            _after("features", place).alias("features"),
+            _after("weights", place).alias("weights"),
         )
+    )
 
-    def leaders(self, vectors: DataFrame) -> DataFrame:
-        having = self.with_common_part(vectors.where(F.col("n_rare") < F.col("size")))
-        common = self.members(self.without_surplus_twins(having, "common_features", "common_weights")).where("is_common")
-        return top_per_group(common, ["feature"], [F.desc("weight"), "id"], self.n_leaders).drop("rank")
-
-    def through_postings(self, vectors: DataFrame, leaders: DataFrame | None, products: float) -> DataFrame:
-        """Step 1: the best among the sharers of rare features and the leaders of common ones."""
-        members = self.members(self.with_common_part(vectors))
-        keys, arrays = ["feature"], {"ids": "id", "weights": "weight"}
-        if self.jaccard:
-            arrays["sizes"] = "size"
-        if leaders is not None:
-            members = members.where(~F.col("is_common")).unionByName(leaders)
-            keys.append("is_common")
-            arrays.update(common_features="common_features", common_weights="common_weights")
-        return probe_postings(
-            self.asked(vectors.select("id", "size", "features", "weights")),
-            pack(members, keys, **arrays),
-            products,
-            partial(neighbors_tile, k=self.k, jaccard=self.jaccard),
-            scored_pairs_schema(vectors, vectors),
-        )
 
-    def through_grid(self, vectors: DataFrame, leaders: DataFrame, floors: DataFrame) -> DataFrame:
-        """Step 2: the pairs that share only common features and reach the ``floor`` of their query."""
-        entries = self.common_entries(vectors)
-        followers = lookup(entries, leaders.select("feature", "id"), ["feature", "id"], "left_anti")
-        steps = F.least(F.ceil(F.sqrt(F.col("degree") / _VECTORS_PER_CELL)), F.lit(_MAX_GRID_STEPS))
-        cell = F.struct("feature", *(F.ceil(F.col(name) * steps).alias(name) for name in ("weight", "rest")))
-        targets = materialize(self.without_surplus_twins(followers, "features", "weights").withColumn("cell", cell))
-        length = F.hypot("weight", "rest")
-        cells = targets.groupBy("feature", "cell").agg(
-            F.max("weight").alias("max_weight"), F.max("rest").alias("max_rest"), F.max(length).alias("max_length")
-        )
+def _search_grid(vectors: DataFrame, leaders: DataFrame, floors: DataFrame, search: _Search) -> DataFrame:
+    """Step 2: the pairs that share only common features and reach the ``floor`` of their query."""
+    tails, length = _tails(vectors), F.hypot("weight", "rest")
+    followers = lookup(tails, leaders.select("feature", "id"), ["feature", "id"], "left_anti")
+    steps = F.least(F.ceil(F.sqrt(F.col("degree") / _VECTORS_PER_CELL)), F.lit(_MAX_GRID_STEPS))
+    cell = F.struct("feature", *(F.ceil(F.col(name) * steps).alias(name) for name in ("weight", "rest")))
+    targets = materialize(search.without_surplus_twins(followers, "features", "weights").withColumn("cell", cell))
+    cells = targets.groupBy("feature", "cell").agg(
+        F.max("weight").alias("max_weight"), F.max("rest").alias("max_rest"), F.max(length).alias("max_length")
+    )
 
-        floor = F.col("floor")
-        # Two sets with Jaccard index j have a cosine of at least 2j / (1 + j).
-        needed = (2 * floor / (1 + floor) if self.jaccard else floor) - 2 * MARGIN
-        probes = entries.join(floors, "id").where(length >= needed)
-        bound = F.least(
-            F.col("weight") * F.col("max_weight") + F.col("rest") * F.col("max_rest"), length * F.col("max_length")
-        )
-        columns = ["cell", "id", "size", "features", "weights"]
-        visits = materialize(lookup(probes, cells, "feature").where(bound >= needed).select(*columns, "floor"))
-        kernel = partial(neighbors_cell, k=self.k, jaccard=self.jaccard)
-        return compare_in_cells(visits, targets.select(*columns), kernel, scored_pairs_schema(vectors, vectors))
-
-    def with_long_vectors(self, entries: DataFrame, long_ids: DataFrame) -> DataFrame:
-        """Step 3: all pairs with a long vector on either side."""
-        unit = materialize(unit_length(entries))
-        pairs = dot_products(lookup(unit, long_ids, "id", "left_semi"), unit).where(F.col("id") != F.col("other"))
-        if self.jaccard:
-            size, other_size = F.col("size"), F.col("other_size")
-            shared = F.rint(F.col("score") * F.sqrt(size * other_size))
-            pairs = _with_sizes(pairs, entries).withColumn("score", shared / (size + other_size - shared))
-        both_ways = F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other")
-        return self.asked(pairs.select(both_ways, "score"))
+    floor = F.col("floor")
+    # Two sets with Jaccard index j have a cosine of at least 2j / (1 + j).
+    needed = (2 * floor / (1 + floor) if search.jaccard else floor) - 2 * MARGIN
+    bound = F.least(
+        F.col("weight") * F.col("max_weight") + F.col("rest") * F.col("max_rest"), length * F.col("max_length")
+    )
+    probes = tails.join(floors, "id").where(length >= needed)
+    columns = ["cell", "id", "size", "features", "weights"]
+    visits = materialize(lookup(probes, cells, "feature").where(bound >= needed).select(*columns, "floor"))
+    kernel = partial(neighbors_cell, k=search.k, jaccard=search.jaccard)
+    return compare_in_cells(visits, targets.select(*columns), kernel, scored_pairs_schema(vectors, vectors))
 
 
 def _with_sizes(pairs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -173,50 +208,47 @@ def _with_sizes(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     return lookup(lookup(pairs, sizes, "id"), sizes.toDF("other", "other_size"), "other")
 
 
-def _top_neighbors(entries: DataFrame, search: _Search, max_degree: int, exact: bool = True) -> DataFrame:
-    spark = entries.sparkSession
-    degree = F.col("degree")
+def _search_long_vectors(entries: DataFrame, long_ids: DataFrame, search: _Search) -> DataFrame:
+    """Step 3: the pairs with a long vector on either side."""
+    unit = materialize(unit_length(entries))
+    pairs = dot_products(lookup(unit, long_ids, "id", "left_semi"), unit).where(F.col("id") != F.col("other"))
+    if search.jaccard:
+        size, other_size = F.col("size"), F.col("other_size")
+        shared = F.rint(F.col("score") * F.sqrt(size * other_size))
+        pairs = _with_sizes(pairs, entries).withColumn("score", shared / (size + other_size - shared))
+    both_ways = F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other")
+    return search.asked(pairs.select(both_ways, "score"))
+
+
+def _run(entries: DataFrame, search: _Search) -> DataFrame:
+    """Take those steps that the stored matrix ``entries`` calls for, and merge what they find."""
     degrees = entries.groupBy("feature").agg(F.count("*").alias("degree"))
-    partners = F.when(degree <= max_degree, degree).otherwise(search.n_leaders)
-    (products, top_degree), (longest,) = run_together(
-        spark,
-        degrees.agg(sum_or_zero(degree.cast("double") * partners), F.max(degree)).first,
-        entries.groupBy("id").count().agg(F.max("count")).first,
-    )
-    has_common = (top_degree or 0) > max_degree
-    if has_common:
-        marked = lookup(entries, degrees.where(degree > max_degree), "feature", "left")
+    shape = _measure(entries, degrees, search)
+    # Only common features are marked with their degree.
+    if shape.has_common_features:
+        marked = lookup(entries, degrees.where(F.col("degree") > search.max_rare_degree), "feature", "left")
     else:
         marked = entries.withColumn("degree", F.lit(None).cast("long"))
 
-    parts, max_size = [], limits.VECTOR_LENGTH.of(entries)
-    if (longest or 0) > min(max_size, (_MAX_COPIED_VECTORS * max_size) ** 0.5):
-        size, copied = F.count("*"), F.count("*").cast("double") * F.count(degree)
-        sizes = marked.groupBy("id").agg(((size > max_size) | (copied > _MAX_COPIED_VECTORS * max_size)).alias("long"))
-        long_ids, n_long = counted(sizes.where("long").select("id"))
-        if n_long:
-            parts.append(search.with_long_vectors(entries, long_ids))
-            marked = lookup(marked, long_ids, "id", "left_anti")
-
-    vectors = materialize(search.vectors(marked))
-    leaders = materialize(search.leaders(vectors)) if has_common else None
-    found = search.through_postings(vectors, leaders, products)
-    if has_common and exact:
+    further = []
+    if (long_ids := _long_ids(marked, shape)) is not None:
+        further.append(_search_long_vectors(entries, long_ids, search))
+        marked = lookup(marked, long_ids, "id", "left_anti")
+
+    vectors = _unit_vectors(marked)
+    leaders = _leaders(vectors, search) if shape.has_common_features else None
+    found = _search_postings(vectors, leaders, shape, search)
+    if leaders is not None and search.exact:
         found = materialize(found)
         floors, n_undecided = counted(found.where(F.col("other").isNull()).select("id", F.col("score").alias("floor")))
         if n_undecided:
-            parts.append(search.through_grid(vectors, leaders, floors))
-    found = found.where(F.col("other").isNotNull())
-    if parts:
-        # A pair may also turn up with only a part of its similarity; the greatest score is the whole.
-        found = reduce(DataFrame.unionByName, parts, found).groupBy("id", "other").agg(F.max("score").alias("score"))
-    return best_pairs(found, search.k)
-
+            further.append(_search_grid(vectors, leaders, floors, search))
 
-def _exact_search(entries: DataFrame, k: int, only: DataFrame | None, jaccard: bool) -> DataFrame:
-    max_degree = limits.POSTING_LENGTH.of(entries)
-    only = None if only is None else materialize(only.select("id").distinct())
-    return _top_neighbors(entries, _Search(k, jaccard, only, min(max(2 * k, _MIN_LEADERS), max_degree)), max_degree)
+    pairs = found.where(F.col("other").isNotNull())
+    if further:
+        # A pair may also turn up with only a part of its similarity; the greatest score is the whole.
+        pairs = reduce(DataFrame.unionByName, further, pairs).groupBy("id", "other").agg(F.max("score").alias("score"))
+    return best_pairs(pairs, search.k)
 
 
 def _positive(entries: DataFrame) -> DataFrame:
@@ -229,25 +261,24 @@ def cosine_neighbors(entries: DataFrame, k: int, only: DataFrame | None = None)
     ``entries`` holds one row per ``(id, feature)``; those without a positive ``weight`` are ignored.
     ``only`` lists the ids to answer for, by default all.
     """
-    return _exact_search(_positive(entries), k, only, jaccard=False)
+    return _run(_positive(entries), _Search(k, limits.POSTING_LENGTH.of(entries), only=only))
 
 
 def jaccard_neighbors(entries: DataFrame, k: int, only: DataFrame | None = None) -> DataFrame:
     """Like ``cosine_neighbors``, by the Jaccard index of the vectors' feature sets, and with ``n_shared``."""
     sets = materialize(entries.select("id", "feature").distinct().withColumn("weight", F.lit(1.0)))
-    score = F.col("score")
-    shared = F.rint(score * (F.col("size") + F.col("other_size")) / (1 + score)).cast("long")
-    found = _with_sizes(_exact_search(sets, k, only, jaccard=True), sets)
-    return found.select("id", "other", "score", "rank", shared.alias("n_shared"))
+    found = _run(sets, _Search(k, limits.POSTING_LENGTH.of(sets), jaccard=True, only=only))
+    shared = F.rint(F.col("score") * (F.col("size") + F.col("other_size")) / (1 + F.col("score")))
+    return _with_sizes(found, sets).select(*found.columns, shared.cast("long").alias("n_shared"))
 
 
-def approximate_cosine_neighbors(entries: DataFrame, k: int, partners: int = 128) -> DataFrame:
-    """``cosine_neighbors`` in linear time: step 1 alone, with at most ``partners`` comparisons per entry.
+def approximate_cosine_neighbors(entries: DataFrame, k: int, partners: int = 64) -> DataFrame:
+    """``cosine_neighbors`` in linear time: without step 2, and with at most ``partners`` comparisons per entry.
 
     Every similarity is the true one. A neighbour is missed only if it shares nothing but common
     features with the query and leads none of them.
     """
-    return _top_neighbors(_positive(entries), _Search(k, False, None, partners), partners, exact=False)
+    return _run(_positive(entries), _Search(k, partners, exact=False))
 
 
 def neighbor_table(pairs: DataFrame, key: str) -> DataFrame:

@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Scores tie when they agree at 9 decimals; the margin keeps such ties on the safe side of a bound.
-_TIE_SCALE = 1e9
-MARGIN = 2e-9
+from basketlens.similarity.dense_kernels import BATCH_QUERIES, MARGIN, TIE_SCALE, best_targets
+
+# Less slack than this is rounding noise.
 _NO_SLACK = 1e-13
 
 # A tile is worked off in batches of this many products and accumulator slots, to stay in cache.
@@ -43,6 +43,13 @@ class _Rows(NamedTuple):
         which = np.repeat(np.arange(len(rows)), lengths)
         return which, np.arange(len(which)) + (self.starts[rows + 1] - np.cumsum(lengths))[which]
 
+    def dense(self, rows: np.ndarray, kept: np.ndarray) -> np.ndarray:
+        """The given rows as a matrix over the columns that ``kept`` marks."""
+        which, entry = self.entries_of(rows)
+        matrix = np.zeros((len(rows), kept.sum() + 1))
+        matrix[which, (np.cumsum(kept) * kept)[self.columns[entry]]] = self.weights[entry]
+        return matrix[:, 1:]
+
 
 class _Pairs(NamedTuple):
     """Scored pairs of a query and a target, grouped by query, and how far each score may still rise."""
@@ -128,7 +135,7 @@ def _shortlist(pairs: _Pairs, k: int, low: np.ndarray, high: np.ndarray) -> _Pai
 
 def _ranked(pairs: _Pairs) -> _Pairs:
     """Each query's pairs, best first and ties by target."""
-    return pairs.pick(np.lexsort((pairs.target, -np.rint(pairs.score * _TIE_SCALE), pairs.query)))
+    return pairs.pick(np.lexsort((pairs.target, -np.rint(pairs.score * TIE_SCALE), pairs.query)))
 
 
 def _places(ranked: _Pairs) -> np.ndarray:
@@ -207,7 +214,8 @@ class _CommonParts:
     def outsider_bound(self, postings: _Rows) -> np.ndarray:
         """Per query, the most that a vector can score which is in none of its postings."""
         least_leader = np.append(np.minimum.reduceat(postings.weights, postings.starts[:-2]), 0.0)
-        return np.minimum(self.queries.totals(self.queries.weights * least_leader[self.queries.columns]), self.query_length)
+        by_weights = self.queries.totals(self.queries.weights * least_leader[self.queries.columns])
+        return np.minimum(by_weights, self.query_length)
 
     def dot(self, pairs: _Pairs) -> np.ndarray:
         is_first = np.diff(pairs.query, prepend=-1) > 0
@@ -254,20 +262,32 @@ def neighbors_tile(queries: pa.Table, postings: pa.Table, k: int, jaccard: bool)
 
 
 def neighbors_cell(queries: pa.Table, targets: pa.Table, k: int, jaccard: bool) -> pa.Table:
-    """Each query's ``k`` best other targets that reach its ``floor``. Both sides come as vectors."""
+    """Each query's ``k`` best other targets that reach its ``floor``. Both sides come as vectors.
+
+    All vectors of a cell share a feature, so every pair counts. Queries with the same features are
+    batched together, which makes each batch a dense product over very few columns.
+    """
     targets = targets.sort_by("id")
     ids, features = targets["id"].combine_chunks(), pc.unique(_flat(targets["features"]))
-    left, vectors = (_rows(side["features"], side["weights"], features) for side in (queries, targets))
-    by_feature = np.argsort(vectors.columns, kind="stable")
-    starts = np.searchsorted(vectors.columns[by_feature], np.arange(len(features) + 2))
-    right = _Rows(starts, vectors.owners()[by_feature], vectors.weights[by_feature])
-
-    itself, floor = _positions(queries["id"], ids), queries["floor"].to_numpy()
+    left, right = (_rows(side["features"], side["weights"], features) for side in (queries, targets))
+    itself, floor = _positions(queries["id"], ids), queries["floor"].to_numpy() - MARGIN
     size, target_size = queries["size"].to_numpy(), targets["size"].to_numpy()
+    by_features = np.lexsort((floor, left.totals(np.sqrt(left.columns))[:-1]))
+
     found = []
-    for pairs in _multiply(left, right, len(ids)):
+    for batch in np.array_split(by_features, len(queries) // BATCH_QUERIES + 1):
+        used = np.zeros(len(features) + 1, bool)
+        used[left.columns[left.entries_of(batch)[1]]] = True
+        block = left.dense(batch, used)
+        ceiling = np.zeros(len(used))
+        ceiling[used] = block.max(axis=0, initial=0)
+        reachable = right.totals(right.weights * ceiling[right.columns])[:-1] >= floor[batch].min(initial=np.inf)
+        if not len(rivals := np.flatnonzero(reachable)):
+            continue
+        scores = right.dense(rivals, used) @ block.T
         if jaccard:
-            pairs = pairs._replace(score=_jaccard(pairs.score, size[pairs.query], target_size[pairs.target]))
-        wanted = (pairs.score >= floor[pairs.query] - MARGIN) & (pairs.target != itself[pairs.query])
-        found.append(_best(pairs.pick(wanted), k))
+            scores = _jaccard(scores, size[batch], target_size[rivals, None])
+        scores[rivals[:, None] == itself[batch]] = -np.inf
+        query, rival = best_targets(scores, floor[batch], k)
+        found.append(_Pairs(batch[query], rivals[rival], scores[rival, query], np.zeros(len(query))))
     return _table(queries, ids, _concat(found))

@@ -17,12 +17,13 @@ from basketlens import limits
 from basketlens.functions.numbers import best_first, bucket, every_bucket
 from basketlens.operators.joins import lookup, overall
 from basketlens.operators.ranking import top_per_group
-from basketlens.similarity import dense_kernels, sparse_kernels
+from basketlens.similarity import dense_kernels, sparse_kernels, svd_kernels
 from basketlens.sources.storage import materialize
 
 # The kernels travel with their tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(dense_kernels)
 cloudpickle.register_pickle_by_value(sparse_kernels)
+cloudpickle.register_pickle_by_value(svd_kernels)
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -90,7 +91,10 @@ def probe_postings(
         piece = F.col("piece") if pieces > 1 else F.lit(0)
         return side.withColumn("tile", F.col("lane") * pieces + piece).drop("lane", "lanes", "piece")
 
-    sides = tiled(queries.withColumn("piece", every_bucket(pieces))), tiled(routed.withColumn("lane", F.explode("lanes")))
+    sides = (
+        tiled(queries.withColumn("piece", every_bucket(pieces))),
+        tiled(routed.withColumn("lane", F.explode("lanes"))),
+    )
     return _cogroup(sides, ["tile"], min(lanes * pieces, 4 * limits.partition_count(queries)), kernel, schema)
 
 
@@ -106,14 +110,18 @@ def _compare_in_grid(queries: DataFrame, targets: DataFrame, kernel: Kernel, sch
         cut = side.select("*", lane.alias("lane"), piece.alias("piece"))
         return cut.select(partition.alias("partition"), part.alias("part"), *own)
 
-    sides = tiled(queries, bucket(lanes, "id"), every_bucket(pieces)), tiled(targets, every_bucket(lanes), bucket(pieces, "id"))
+    sides = (
+        tiled(queries, bucket(lanes, "id"), every_bucket(pieces)),
+        tiled(targets, every_bucket(lanes), bucket(pieces, "id")),
+    )
     return _cogroup(sides, ["partition", "cell", "part"], partitions, kernel, schema)
 
 
 def _cuts(df: DataFrame, n_queries: Column, n_targets: Column, all_queries: Column) -> dict[str, Column]:
     """``lanes`` and ``pieces`` for a cell, such that no tile outgrows a task and no core stays idle."""
     capacity = limits.TILE_VECTORS.of(df)
-    lane_rows = F.least(F.greatest(F.ceil(all_queries / limits.partition_count(df)), F.lit(capacity / 32)), F.lit(capacity))
+    fair_share = F.ceil(all_queries / limits.partition_count(df))
+    lane_rows = F.least(F.greatest(fair_share, F.lit(capacity / 32)), F.lit(capacity))
     sizes = {"lanes": n_queries / lane_rows, "pieces": n_targets / capacity}
     return {name: F.greatest(F.ceil(size), F.lit(1)) for name, size in sizes.items()}
 

@@ -33,7 +33,6 @@ def read_database_table(
     if low is None:
         rows = load(dbtable=table)
     else:
-        rows = load(
-            dbtable=table, partitionColumn=split_by, lowerBound=int(low), upperBound=int(high), numPartitions=connections
-        )
+        bounds = {"lowerBound": int(low), "upperBound": int(high)}
+        rows = load(dbtable=table, partitionColumn=split_by, numPartitions=connections, **bounds)
     return rows.toDF(*map(to_snake_case, rows.columns))

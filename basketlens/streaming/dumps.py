@@ -14,7 +14,9 @@ from basketlens.sources.text_files import FILE, LINE_NO, number_lines, with_orig
 from basketlens.streaming.sinks import NO_AGE_LIMIT, AppendTable, start
 
 _SCHEMA = ", ".join(
-    [f"{name} string" for name in (FILE, *DUMP_TEXTS)] + [f"{name} double" for name in DUMP_MEASURES] + [f"{TIME} timestamp_ntz"]
+    [f"{name} string" for name in (FILE, *DUMP_TEXTS)]
+    + [f"{name} double" for name in DUMP_MEASURES]
+    + [f"{TIME} timestamp_ntz"]
 )
 
 

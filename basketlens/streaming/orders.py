@@ -142,7 +142,8 @@ class CustomerProfiles(LiveTable):
     def changes(self, lines: DataFrame) -> DataFrame:
         bought = purchases(lines)
         new_orders = bought.select(CUSTOMER, ORDER).dropna().dropDuplicates()
-        return bought.select(CUSTOMER, LINE, ITEM, TIME, "extended_price").unionByName(new_orders, allowMissingColumns=True)
+        new_lines = bought.select(CUSTOMER, LINE, ITEM, TIME, "extended_price")
+        return new_lines.unionByName(new_orders, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         line = F.struct(or_epoch(TIME).alias("time"), LINE, ITEM)

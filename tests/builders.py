@@ -31,7 +31,7 @@ LINE_SCHEMA = pa.schema(
     }
 )
 # Short names for the columns after the line id, with the values of an ordinary line.
-_ORDINARY_LINE = {
+ORDINARY_LINE = {
     "order": 1,
     "customer": "ann",
     "item": "A",
@@ -55,7 +55,7 @@ def table(spark: SparkSession, schema: str, values: Sequence[Sequence]) -> DataF
 def line_records(lines: Sequence[Mapping], first_id: int = 1) -> pa.Table:
     """Order lines from what sets each apart from an ordinary one. Ids count up unless given as ``id``."""
     values = (
-        [line.get("id", no), *(line.get(name, usual) for name, usual in _ORDINARY_LINE.items())]
+        [line.get("id", no), *(line.get(name, usual) for name, usual in ORDINARY_LINE.items())]
         for no, line in enumerate(lines, first_id)
     )
     return pa.Table.from_pylist([dict(zip(LINE_SCHEMA.names, row)) for row in values], LINE_SCHEMA)

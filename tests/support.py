@@ -33,9 +33,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def _sorted(table: pa.Table) -> pa.Table:
     """Rows in an order that rounding noise cannot change: by exact columns first."""
-    exact = {field.name: table[field.name] for field in table.schema if field.type != pa.float64() and not field.type.num_fields}
-    rounded = {field.name: pc.round(table[field.name], 6) for field in table.schema if field.type == pa.float64()}
-    keys = {**exact, **rounded}
+    doubles = [field.name for field in table.schema if field.type == pa.float64()]
+    exact = [field.name for field in table.schema if field.name not in doubles and not field.type.num_fields]
+    keys = {name: table[name] for name in exact} | {name: pc.round(table[name], 6) for name in doubles}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 

@@ -31,7 +31,8 @@ def test_coercion_skips_absent_columns_and_drops_nan(spark):
 
 def test_defaults_fill_only_nulls(spark):
     lines = order_lines(spark, [{"customer": None, "name": "", "quantity": None, "time": None, "market": None}])
-    filled = rows(cleaning.fill_defaults(lines), "customer_id", "product_name", "quantity", "line_item_ordering", "market_id")
+    columns = ["customer_id", "product_name", "quantity", "line_item_ordering", "market_id"]
+    filled = rows(cleaning.fill_defaults(lines), *columns)
     assert filled == [("0", "", 0.0, datetime(1970, 1, 1), None)]
 
 

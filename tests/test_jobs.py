@@ -15,7 +15,8 @@ from tests.support import rows
 
 
 def csv_records(folder):
-    return [record for part in sorted(folder.glob("part-*")) for record in csv.DictReader(part.read_text().splitlines())]
+    parts = sorted(folder.glob("part-*"))
+    return [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
 
 
 def test_dump_ingest_types_and_repairs_lines(spark, tmp_path):
@@ -49,7 +50,8 @@ def test_sales_report_is_sorted_and_replaced_by_a_rerun(spark, tmp_path, capsys)
     assert "clean_transactions|11|145.0" in capsys.readouterr().out.replace(" ", "")
     spend = [float(record["total_spend"]) for record in csv_records(output / "top_customers_by_spend")]
     assert spend == list(range(9, -1, -1))
-    assert csv_records(output / "monthly_sales") == [{"order_month": "2024-03", "transactions": "10", "revenue": "45.0"}]
+    months = csv_records(output / "monthly_sales")
+    assert months == [{"order_month": "2024-03", "transactions": "10", "revenue": "45.0"}]
 
 
 def test_interaction_store_numbers_items_as_first_seen(spark, tmp_path):

@@ -23,7 +23,8 @@ def test_histogram_closes_its_last_bin_and_widens_a_constant(spark):
 
 
 def test_correlation_uses_complete_pairs_and_is_null_for_a_constant(spark):
-    df = table(spark, "a double, b double, c double", [(1.0, 6.0, 0.1), (2.0, 4.0, 0.1), (3.0, 2.0, 0.1), (9.0, None, 5.0)])
+    values = [(1.0, 6.0, 0.1), (2.0, 4.0, 0.1), (3.0, 2.0, 0.1), (9.0, None, 5.0)]
+    df = table(spark, "a double, b double, c double", values)
     found = {(a, b): (n, r) for a, b, n, r in profiling.correlation_matrix(df, "abc").collect()}
     assert len(found) == 9
     assert found["a", "b"] == found["b", "a"] == (3, pytest.approx(-1))
@@ -56,12 +57,18 @@ def test_customer_metrics_need_their_columns(spark):
 
 def test_trending_window_includes_its_first_instant(spark):
     edge = NOON - timedelta(days=30)
-    lines = order_lines(spark, [{}, {"item": "edge", "time": edge}, {"item": "old", "time": edge - timedelta(seconds=1)}])
+    too_old = edge - timedelta(seconds=1)
+    lines = order_lines(spark, [{}, {"item": "edge", "time": edge}, {"item": "old", "time": too_old}])
     assert rows(products.trending_items(lines)) == [(1, "A", 1.0), (2, "edge", 1.0)]
 
 
 def test_catalog_takes_the_first_name_and_fills_prices_with_the_median(spark):
-    lines = [{"name": None}, {"name": "", "price": 20.0}, {"item": "B", "price": 5.0}, {"item": "C", "name": None, "price": None}]
+    lines = [
+        {"name": None},
+        {"name": "", "price": 20.0},
+        {"item": "B", "price": 5.0},
+        {"item": "C", "name": None, "price": None},
+    ]
     catalog = products.item_catalog(order_lines(spark, lines))
     assert rows(catalog) == [("A", "", 15.0), ("B", "red bolt", 5.0), ("C", "", 10.0)]
 
@@ -81,7 +88,9 @@ def test_interaction_scores_add_up_and_survive_refunds(spark):
 
 
 def test_bm25_weights(spark):
-    matrix = np.array([[2, 1, 0, 0, 1], [1, 0, 3, 0, 1], [0, 2, 1, 0, 1], [0, 0, 0, 1, 1], [0, 0, 0, 2, 0], [0, 0, 0, 0, 1]])
+    matrix = np.array(
+        [[2, 1, 0, 0, 1], [1, 0, 3, 0, 1], [0, 2, 1, 0, 1], [0, 0, 0, 1, 1], [0, 0, 0, 2, 0], [0, 0, 0, 0, 1]]
+    )
     cells = entries(spark, matrix, "customer_id catalog_entry_id weight")
     first_customer = [row[2:] for row in rows(interactions.bm25_weights(cells))[:3]]
     np.testing.assert_allclose(first_customer, [(0.587787, 0.738932), (0.587787, 0.517252), (0, 0)], atol=1e-6)
@@ -92,13 +101,15 @@ def test_tfidf_and_its_vocabulary_limit(spark):
     names = table(spark, "id int, name string", [(1, "red bolt"), (2, "red gear"), (3, "blue ring")])
     weights = rows(text.tfidf(names, "id", F.split("name", " ")))
     assert weights[:2] == [(1, "bolt", 1, pytest.approx(0.795961)), (1, "red", 1, pytest.approx(0.605349))]
-    assert rows(text.tfidf(names, "id", F.split("name", " "), 2)) == [(1, "red", 1, 1), (2, "red", 1, 1), (3, "blue", 1, 1)]
+    limited = text.tfidf(names, "id", F.split("name", " "), vocabulary_size=2)
+    assert rows(limited) == [(1, "red", 1, 1), (2, "red", 1, 1), (3, "blue", 1, 1)]
 
 
 def test_metrics_count_hits_up_to_the_cutoff(spark):
-    ranks = {"first": 1, "last": 3, "beyond": 4}
-    recommended = table(spark, "customer_id string, catalog_entry_id string, rank int", [(c, "A", r) for c, r in ranks.items()])
-    truth = table(spark, "customer_id string, catalog_entry_id string", [(c, "A") for c in [*ranks, "unserved"]])
+    ranks = [("first", "A", 1), ("last", "A", 3), ("beyond", "A", 4)]
+    recommended = table(spark, "customer_id string, catalog_entry_id string, rank int", ranks)
+    wanted = [row[:2] for row in ranks] + [("unserved", "A")]
+    truth = table(spark, "customer_id string, catalog_entry_id string", wanted)
     assert rows(evaluation.hit_rates(recommended, truth, [3])) == [(3, 4, 0.75, 0.5, pytest.approx((1 + 1 / 3) / 4))]
     more = truth.union(table(spark, "c string, i string", [("first", "A"), ("first", "B")]))
     assert rows(evaluation.precision_recall(recommended, more, 3)) == [(4, pytest.approx(2 / 3 / 4), 1.5 / 4)]

@@ -9,9 +9,11 @@ from tests.support import rows
 
 def test_sample_meets_each_quota_whatever_the_input_order(spark, tight_limits):
     markets = ["big"] * 300 + [None] * 98 + ["rare"] * 2
-    population = [{"id": no, "market": market} for no, market in enumerate(markets)] + [{"id": -1, "market": "big"}] * 300
+    population = [{"id": no, "market": market} for no, market in enumerate(markets)]
+    population += [{"id": -1, "market": "big"}] * 300
+    columns = ["market_id", "line_item_id", "quota"]
     drawn, again = (
-        rows(sampling.stratified_sample(order_lines(spark, lines), ["market_id"], 140), "market_id", "line_item_id", "quota")
+        rows(sampling.stratified_sample(order_lines(spark, lines), ["market_id"], 140), *columns)
         for lines in (population, population[::-1])
     )
     assert drawn == again
@@ -31,8 +33,8 @@ def test_split_holds_out_the_first_fifth_in_hash_order(spark):
     lines = order_lines(spark, [{"customer": str(size)} for size in sizes for _ in range(size)])
     split = rows(sampling.split_by_customer(lines), "customer_id", "line_item_id", "split")
     for size, n_test in sizes.items():
-        in_order = sorted((md5(f"42:{line}".encode()).hexdigest(), side) for who, line, side in split if who == str(size))
-        assert [side for _, side in in_order] == ["test"] * n_test + ["train"] * (size - n_test)
+        own = [(md5(f"42:{line}".encode()).hexdigest(), side) for who, line, side in split if who == str(size)]
+        assert [side for _, side in sorted(own)] == ["test"] * n_test + ["train"] * (size - n_test)
 
 
 def test_leave_last_out_takes_one_copy_of_the_first_latest_line(spark):

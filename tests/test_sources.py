@@ -83,9 +83,8 @@ def test_delimited_lines_keep_short_rows_and_set_long_ones_aside(spark):
 
 
 def test_raw_files_are_told_apart_by_content(spark):
-    files = RawFiles(
-        numbered(spark, fixed=["Id Name", "-- ----", "1  NULL", ""], commas=["Id,Name", '1," a,b ",surplus', "22"], bare=["Id"])
-    )
+    fixed, commas = ["Id Name", "-- ----", "1  NULL", ""], ["Id,Name", '1," a,b ",surplus', "22"]
+    files = RawFiles(numbered(spark, fixed=fixed, commas=commas, bare=["Id"]))
     assert rows(files.column_report()) == [
         ("bare", "csv", 1, "Id", 0, 0, None),
         ("commas", "csv", 1, "Id", 2, 2, 2),
@@ -140,10 +139,12 @@ def test_database_table_is_read_in_ranges_of_its_ids(spark):
 
     def load(**options):
         requests.append(options)
-        return table(spark, "low int, high int", [(3, 90)]) if "query" in options else table(spark, "OrderGroupId int", [])
+        if "query" in options:
+            return table(spark, "low int, high int", [(3, 90)])
+        return table(spark, "OrderGroupId int", [])
 
     session = SimpleNamespace(read=SimpleNamespace(load=load))
     orders = read_database_table(session, "jdbc:made-up", "Orders", connections=4, options={"user": "nobody"})
     assert orders.columns == ["order_group_id"]
-    wanted = {"partitionColumn": "OrderGroupId", "lowerBound": 3, "upperBound": 90, "numPartitions": 4, "user": "nobody"}
-    assert requests[-1].items() >= wanted.items()
+    wanted = {"partitionColumn": "OrderGroupId", "lowerBound": 3, "upperBound": 90, "numPartitions": 4}
+    assert requests[-1].items() >= wanted.items() and requests[-1]["user"] == "nobody"

@@ -49,7 +49,8 @@ def test_cosine_neighbors(spark, any_limits):
 
 def test_long_lists_for_some_ids_without_broadcasts(spark, tight_limits, no_broadcasts):
     matrix, asked = skewed_matrix(2), [0, 1, 5, 57, 61, 80, 999]
-    found = neighbors.cosine_neighbors(entries(spark, matrix), 25, only=table(spark, "id bigint", [[no] for no in asked]))
+    only = table(spark, "id bigint", [[no] for no in asked])
+    found = neighbors.cosine_neighbors(entries(spark, matrix), 25, only)
     assert_same_ranking(rows(found, *RANKING), [row for row in nearest(cosine_matrix(matrix), 25) if row[0] in asked])
 
 
@@ -81,7 +82,8 @@ def test_top_dot_products_respect_barred_targets(spark, tight_limits):
     queries, targets = skewed_matrix(6), skewed_matrix(7) * np.random.default_rng(0).random((90, 70)) ** 3
     barred = np.random.default_rng(1).random(targets.shape) < 0.02
     scores = queries @ np.where(barred, 0, targets).T
-    found = products.top_dot_products(entries(spark, queries), entries(spark, np.where(barred, products.BARRED, targets)), 3)
+    targets[barred] = products.BARRED
+    found = products.top_dot_products(entries(spark, queries), entries(spark, targets), 3)
     assert_same_ranking(rows(found, *RANKING), best_by_brute_force(scores, 3, (scores > 0) & (queries @ barred.T == 0)))
 
 
