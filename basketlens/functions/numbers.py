@@ -21,10 +21,15 @@ def rounded_sum(value: Column | str) -> Column:
 
 
 def varies(value: Column | str) -> Column:
-    """Aggregate: whether the values differ. The variance of equal values is not always exactly 0."""
+    """Aggregate: whether the values differ. Moments of equal values would carry rounding noise."""
     return F.min(value) < F.max(value)
 
 
+def mean(value: Column | str) -> Column:
+    """Aggregate: the mean, which for equal values is exactly that value."""
+    return F.when(varies(value), F.avg(value)).otherwise(F.min(value))
+
+
 def sample_deviation(value: Column | str) -> Column:
     """Aggregate: the sample standard deviation; null below two values, exactly 0 for equal ones."""
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.numbers import rounded_sum, sample_deviation
+from basketlens.functions.numbers import mean, rounded_sum, sample_deviation
 from basketlens.functions.text import strip
 from basketlens.operators.joins import overall
 from basketlens.operators.profiling import correlation_matrix
@@ -29,7 +29,7 @@ def product_metrics(lines: DataFrame) -> DataFrame:
             F.count_distinct(CUSTOMER).alias("unique_customers"),
             F.count_distinct(ORDER).alias("total_orders"),
             rounded_sum("quantity").alias("total_quantity"),
-            F.avg("placed_price").alias("avg_price"),
+            mean("placed_price").alias("avg_price"),
             sample_deviation("placed_price").alias("price_std"),
             rounded_sum("extended_price").alias("total_revenue"),
         )
@@ -56,7 +56,7 @@ def item_catalog(lines: DataFrame) -> DataFrame:
         .groupBy(ITEM)
         .agg(
             F.coalesce(F.min_by("product_name", named_line), F.lit("")).alias("product_name"),
-            F.avg("placed_price").alias("price"),
+            mean("placed_price").alias("price"),
         )
     )
     return items.withColumn("price", F.coalesce("price", F.lit(quantile(items, "price", 0.5))))

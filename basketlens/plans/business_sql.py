@@ -13,6 +13,8 @@ from basketlens.plans.inputs_sql import (
 
 _DATED_SALES = f"SELECT * FROM ({SOLD_LINES}) WHERE line_item_ordering IS NOT NULL"
 
+_MEAN_PRICE = "if(min(placed_price) = max(placed_price), min(placed_price), avg(placed_price))"
+
 SALES_ANALYSIS_REPORT = f"""
 SELECT count(*) AS n_lines, count(DISTINCT customer_id) AS n_customers, count(DISTINCT catalog_entry_id) AS n_products,
        count(DISTINCT order_group_id) AS n_orders, coalesce(sum(extended_price), 0) AS total_revenue,
@@ -148,7 +150,7 @@ FROM range(1, 6) t(no) LEFT JOIN bands ON band = no GROUP BY no
 PRODUCT_METRICS = f"""
 SELECT catalog_entry_id, {strip("product_name")} AS product_name, count(DISTINCT customer_id) AS unique_customers,
        count(DISTINCT order_group_id) AS total_orders, {total("quantity")} AS total_quantity,
-       avg(placed_price) AS avg_price, stddev_samp(placed_price) AS price_std,
+       {_MEAN_PRICE} AS avg_price, stddev_samp(placed_price) AS price_std,
        {total("extended_price")} AS total_revenue,
        {total("quantity")} / nullif(total_orders, 0) AS avg_quantity_per_order
 FROM ({SOLD_LINES}) WHERE product_name IS NOT NULL GROUP BY 1, 2
@@ -159,7 +161,7 @@ def catalog(lines: str) -> str:
     """One name and one price per item."""
     return f"""
     SELECT catalog_entry_id, coalesce(name, '') AS product_name, coalesce(mean, median(mean) OVER ()) AS price
-    FROM (SELECT catalog_entry_id, avg(placed_price) AS mean,
+    FROM (SELECT catalog_entry_id, {_MEAN_PRICE} AS mean,
                  first(product_name ORDER BY line_item_id) FILTER (WHERE product_name IS NOT NULL) AS name
           FROM ({lines}) WHERE catalog_entry_id IS NOT NULL GROUP BY 1)
     """

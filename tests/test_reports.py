@@ -73,6 +73,13 @@ def test_catalog_takes_the_first_name_and_fills_prices_with_the_median(spark):
     assert rows(catalog) == [("A", "", 15.0), ("B", "red bolt", 5.0), ("C", "", 10.0)]
 
 
+def test_one_price_for_all_counts_as_constant(spark):
+    lines = order_lines(spark, [{"item": str(n), "price": 0.1} for n in (1, 3, 7) for _ in range(n)])
+    assert rows(products.item_catalog(lines), "price") == [(0.1,)] * 3
+    with_price = products.correlation_matrices(lines).where("variable_a = 'avg_price'")
+    assert rows(with_price, "correlation") == [(None,)] * 5
+
+
 def test_implicit_rating_and_reused_bounds(spark):
     lines = order_lines(spark, [{"quantity": quantity} for quantity in (1.0, 3.0, 7.0)])
     assert_same_ranking(rows(features.implicit_rating(lines), "implicit_rating"), [(0,), (0.5,), (1,)])
