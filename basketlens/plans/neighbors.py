@@ -85,7 +85,7 @@ def customer_neighbors_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customer_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of every customer's five most similar customers, in time linear in the purchases."""
+    """At least nine in ten of all customers' five most similar customers, for less work."""
     entries = as_entries(_scores(spark, data_dir), CUSTOMER, ITEM)
     return neighbor_table(approximate_cosine_neighbors(entries, NEIGHBORS), CUSTOMER)
 

@@ -13,11 +13,11 @@ from basketlens.operators.interactions import rating_matrix
 from basketlens.plans import inputs
 from basketlens.schema import CUSTOMER, ITEM, LINE, ORDER, SOLD_STATUSES, TIME
 from basketlens.sources.storage import materialize, scratch_folder
-from basketlens.sources.tables import read_table
+from basketlens.sources.tables import read_text_table
 
 
 def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dumps.parse_dump(read_table(spark, data_dir, "order_dump"))
+    return dumps.parse_dump(read_text_table(spark, data_dir, "order_dump"))
 
 
 def dump_prepare_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the CSV extracts, typed, validated and without outliers and duplicates."""
-    text = read_table(spark, data_dir, "order_csv")
+    text = read_text_table(spark, data_dir, "order_csv")
     return extracts.clean_extracts(text, scratch_folder(spark, "cleaned"))["cleaned_lines"]
 
 

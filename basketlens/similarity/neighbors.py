@@ -15,6 +15,7 @@ items of a reseller. This search is exact without doing so.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -34,6 +35,8 @@ from basketlens.similarity.tiles import best_pairs, compare_in_cells, pack, prob
 from basketlens.sources.storage import counted, materialize
 
 _MIN_LEADERS = 32
+# The approximate search takes features for common at this fraction of the usual degree.
+_APPROXIMATE_DEGREE_SHARE = 0.25
 # The grid of a common feature is refined until a cell holds about this many vectors, up to a limit.
 _VECTORS_PER_CELL = 256
 _MAX_GRID_STEPS = 32
@@ -48,7 +51,7 @@ class _Search:
     k: int
     max_rare_degree: int
     jaccard: bool = False
-    exact: bool = True
+    recall: float = 1.0
     only: DataFrame | None = None
 
     @property
@@ -238,10 +241,11 @@ def _run(entries: DataFrame, search: _Search) -> DataFrame:
     vectors = _unit_vectors(marked)
     leaders = _leaders(vectors, search) if shape.has_common_features else None
     found = _search_postings(vectors, leaders, shape, search)
-    if leaders is not None and search.exact:
+    if leaders is not None:
         found = materialize(found)
-        floors, n_undecided = counted(found.where(F.col("other").isNull()).select("id", F.col("score").alias("floor")))
-        if n_undecided:
+        n_found, n_undecided = found.agg(F.count("other"), F.count_if(F.col("other").isNull())).first()
+        if n_undecided * search.k > (1 - search.recall) * n_found:
+            floors = found.where(F.col("other").isNull()).select("id", F.col("score").alias("floor"))
             further.append(_search_grid(vectors, leaders, floors, search))
 
     pairs = found.where(F.col("other").isNotNull())
@@ -272,13 +276,14 @@ def jaccard_neighbors(entries: DataFrame, k: int, only: DataFrame | None = None)
     return _with_sizes(found, sets).select(*found.columns, shared.cast("long").alias("n_shared"))
 
 
-def approximate_cosine_neighbors(entries: DataFrame, k: int, partners: int = 64) -> DataFrame:
-    """``cosine_neighbors`` in linear time: without step 2, and with at most ``partners`` comparisons per entry.
+def approximate_cosine_neighbors(entries: DataFrame, k: int, recall: float = 0.9) -> DataFrame:
+    """``cosine_neighbors`` that finds at least the share ``recall`` of all neighbours, with true similarities.
 
-    Every similarity is the true one. A neighbour is missed only if it shares nothing but common
-    features with the query and leads none of them.
+    Step 1 compares fewer partners. Step 2, the only one that is not linear, is left out if the goal
+    is met even should every undecided list be wrong.
     """
-    return _run(_positive(entries), _Search(k, partners, exact=False))
+    max_rare_degree = math.ceil(_APPROXIMATE_DEGREE_SHARE * limits.POSTING_LENGTH.of(entries))
+    return _run(_positive(entries), _Search(k, max_rare_degree, recall=recall))
 
 
 def neighbor_table(pairs: DataFrame, key: str) -> DataFrame:

@@ -27,6 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
+def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An archive of text files, as ``(file_name, line_no, line_text)``.
+
+    Text compresses so well that an archive may be too small to split and still be slow to parse.
+    Only then are its lines spread over the cores.
+    """
+    lines, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores, "file_name", "line_no")
+
+
 def stop_word_list(words: DataFrame) -> list[str]:
     """The ``word`` column as a list, which the text operators compile into their plans."""
     rows = words.select("word").dropna().take(MAX_STOP_WORDS + 1)

@@ -43,6 +43,18 @@ ORDINARY_LINE = {
     "status": "Completed",
     "market": "NORTH",
 }
+# Lines with nulls, empty and exotic text, a refund, a time that daylight saving skips, and copies.
+ODD_LINES = [
+    dict.fromkeys(ORDINARY_LINE),
+    {"customer": "no orders", "order": None, "time": None, "amount": None, "market": None},
+    {"customer": "no orders", "order": None, "time": None, "item": "unpriced", "price": None, "name": None},
+    {"customer": "", "item": "", "name": "", "market": ""},
+    {"customer": "\U0001f33f", "item": "\uffee", "name": "\u3000the of\xa0", "market": "\tnorth "},
+    {"customer": "\uffee", "item": "\U0001f33f", "name": 'two\nlines, "quoted" \\', "price": 1000.0},
+    {"customer": "refunder", "quantity": -5.0, "amount": -1.0},
+    {"customer": "night owl", "time": datetime(2024, 3, 10, 2, 30)},
+    *[{"id": -1, "customer": "copier"}] * 7,
+]
 
 
 def table(spark: SparkSession, schema: str, values: Sequence[Sequence]) -> DataFrame:

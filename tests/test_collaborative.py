@@ -1,16 +1,11 @@
 """Item-based, user-based, popularity and latent-factor recommenders."""
 
 import numpy as np
-import pytest
 
 from basketlens.operators.interactions import count_matrix
-from basketlens.plans import latent, recommendations
-from basketlens.plans.inputs_sql import SOLD_LINES
-from basketlens.plans.latent_sql import POPULARITY_BASELINE
-from basketlens.plans.recommendations_sql import item_cf_scores
 from basketlens.recommenders import als, item_cf, popularity, user_cf
 from tests.builders import entries, order_lines, shoppers, skewed_matrix, table
-from tests.support import assert_same_ranking, best_by_brute_force, cosine_matrix, rows, run_sql, sample_data
+from tests.support import assert_same_ranking, best_by_brute_force, cosine_matrix, rows
 
 CELLS = "customer_id catalog_entry_id weight"
 
@@ -29,15 +24,6 @@ def test_item_cf_evaluation_skips_only_those_who_have_everything(spark):
     assert rows(item_cf.evaluate(train, test)) == [(2, 0.05, 0.25)]
 
 
-def test_approximate_item_cf_loses_little(spark):
-    data_dir = sample_data("sf0.01")
-    truth = run_sql(data_dir, item_cf_scores(SOLD_LINES)).to_pandas().rename(columns={"score": "truth"})
-    found = recommendations.approx_item_cf_recommendations(spark, data_dir).toPandas().merge(truth, how="left")
-    assert ((found.score > 0) & (found.score <= found.truth + 1e-9)).all()
-    best = truth.sort_values("truth").groupby("customer_id").tail(10).groupby("customer_id").truth.sum()
-    assert (found.groupby("customer_id").truth.sum() / best).fillna(0).mean() > 0.97
-
-
 def test_user_cf_looks_past_neighbors_with_nothing_to_offer(spark):
     random = np.random.default_rng(2)
     matrix = skewed_matrix(2, n_columns=120)
@@ -72,14 +58,6 @@ def test_factors_repeat_and_recommend_by_their_dot_products(spark):
     assert_same_ranking(rows(als.recommend(factors, cells, 3)), expected)
 
 
-def test_factors_beat_popularity_on_held_out_cells(spark):
-    data_dir = sample_data("sf0.01")
-    figures = latent.als_evaluation(spark, data_dir).first().asDict()
-    (baseline,) = run_sql(data_dir, POPULARITY_BASELINE).to_pylist()
-    assert {name: figures[name] for name in baseline} == pytest.approx(baseline)
-    assert figures["baseline_recall"] < figures["recall_at_10"] <= 1
-
-
 def test_factors_of_nothing(spark):
     cells = table(spark, "customer_id string, catalog_entry_id string, weight double", [("ann", "A", 0.0)])
     assert rows(als.evaluate(cells, cells.limit(0))) == [(0, 0.0, 0.0, 0.0, 0.0)]

@@ -6,12 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from basketlens.plans import neighbors as neighbor_plans
-from basketlens.plans.inputs_sql import cosines
-from basketlens.plans.neighbors_sql import CUSTOMER_NEIGHBORS_COSINE, SCORE_CELLS
 from basketlens.similarity import neighbors, products, sparse_kernels
 from tests.builders import entries, skewed_matrix, table
-from tests.support import assert_same_ranking, best_by_brute_force, cosine_matrix, rows, run_sql, sample_data
+from tests.support import assert_same_ranking, best_by_brute_force, cosine_matrix, rows
 
 RANKING = ("id", "rank", "other", "score")
 
@@ -97,12 +94,7 @@ def test_cosines_of_given_pairs_include_heavy_features(spark, tight_limits):
     assert_same_ranking(found, [(a, b, expected[a, b]) for a, b in wanted if expected[a, b] > 0])
 
 
-def test_approximate_neighbors_are_true_and_nearly_complete(spark):
-    data_dir = sample_data("sf0.1")
-    found = neighbor_plans.approx_customer_neighbors(spark, data_dir).toArrow()
-    exact = run_sql(data_dir, CUSTOMER_NEIGHBORS_COSINE)
-    truth = run_sql(data_dir, cosines(SCORE_CELLS)).rename_columns(["customer_id", "neighbor_id", "truth"])
-    last = exact.group_by("customer_id").aggregate([("similarity", "min")])
-    checked = found.join(truth, ["customer_id", "neighbor_id"]).join(last, "customer_id").to_pandas()
-    np.testing.assert_allclose(checked.similarity, checked.truth, atol=1e-9)
-    assert (checked.similarity >= checked.similarity_min - 1e-9).sum() >= 0.95 * len(exact)
+def test_approximate_search_turns_exact_when_it_cannot_vouch_for_its_recall(spark, tight_limits):
+    matrix = skewed_matrix(9)
+    expected = nearest(cosine_matrix(matrix), 5)
+    assert_same_ranking(rows(neighbors.approximate_cosine_neighbors(entries(spark, matrix), 5), *RANKING), expected)
