@@ -15,7 +15,7 @@ from pyspark.sql.types import FractionalType
 
 from basketlens.functions.numbers import SCORE_TOLERANCE, every_bucket, sample_deviation, sample_skewness, varies
 from basketlens.operators.joins import with_group_stats
-from basketlens.operators.quantiles import SKETCH_ACCURACY, quantile_columns
+from basketlens.operators.quantiles import SKETCH_ERROR, quantile_columns
 from basketlens.operators.ranking import top_rows
 from basketlens.schema import CUSTOMER, ITEM, ORDER, TIME, require_columns
 from basketlens.sources.storage import materialize
@@ -96,19 +96,23 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 def estimate_quantiles(df: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 99)) -> DataFrame:
-    """Percentiles of each measure from one pass of mergeable sketches; every estimate is a value that occurs."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    sketches = [
+    """Percentiles of each measure from sketches; every estimate is a value that occurs.
+
+    ``approxQuantile`` merges the partitions' sketches in a tree, where ``percentile_approx`` would use one task.
+    """
+    columns = measure_columns(df)
+    estimates = df.approxQuantile(columns, [percentile / 100 for percentile in percentiles], SKETCH_ERROR)
+    measures = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n"),
-            F.percentile_approx(F.col(name).cast("double"), fractions, SKETCH_ACCURACY).alias("estimates"),
+            F.lit(values).cast("array<double>").alias("estimates"),
         )
-        for name in measure_columns(df)
+        for name, values in zip(columns, estimates)
     ]
     return (
-        df.agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
+        df.agg(F.array(*measures).alias("measures"))
+        .select(F.inline("measures"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("no", "percentile"))
         .select("column_name", "percentile", "n", F.get("estimates", "no").alias("estimate"))
     )

@@ -21,8 +21,8 @@ _BUCKETS_PER_DOUBLING = 64
 _BUCKETS_PER_RANGE = 4096
 _MAX_HISTOGRAM_ROWS = 2_000_000
 
-# A rank error of at most one in this many rows, where an estimate will do.
-SKETCH_ACCURACY = 10_000
+# The error in rank, as a share of the rows, where an estimate will do.
+SKETCH_ERROR = 0.0004
 
 
 class _Range(NamedTuple):
@@ -108,7 +108,7 @@ def exact_quantiles(values: DataFrame, fractions: Sequence[float]) -> dict[str,
 def quantile(df: DataFrame, column: str, fraction: float, exact: bool = True) -> float | None:
     """One quantile of one column; None without values. ``exact=False`` takes one sketching pass."""
     if not exact:
-        return df.agg(F.percentile_approx(column, fraction, SKETCH_ACCURACY)).first()[0]
+        return next(iter(df.approxQuantile(column, [fraction], SKETCH_ERROR)), None)
     found = exact_quantiles(df.select(F.lit(column).alias("series"), F.col(column).alias("value")), [fraction])
     return found[column][0] if found else None
 

@@ -34,16 +34,19 @@ def side(split: DataFrame, name: str) -> DataFrame:
     return split.where(F.col("split") == name).drop("split")
 
 
-def _draw(tickets: DataFrame, quota: Column) -> DataFrame:
-    """Of each ``group``, the ``quota`` tickets with the least ``draw``, ties by ``key``.
+def _tickets(df: DataFrame, group: str, key: str, draw: Column) -> DataFrame:
+    """A lottery ticket per row. The leading digits of its ``draw`` name a ``slice`` of its ``group``."""
+    tickets = df.select(group, key, draw).toDF("group", "key", "draw")
+    return tickets.withColumn("slice", F.substring("draw", 1, _SLICE_DIGITS))
 
-    ``quota`` is an expression of ``group_rows``. No group is sorted whole: it is cut into slices by
-    the draw's leading digits, and a ticket's place is its place in the slice plus the size of the
-    slices before. Slices beyond the quota are dropped before any sort.
+
+def _winning_slices(tickets: DataFrame, quota: Column) -> DataFrame:
+    """The slices that hold the first ``quota`` tickets of their group, with the number of tickets ``before`` each.
+
+    ``quota`` is an expression of ``group_rows``.
     """
-    tickets = tickets.withColumn("slice", F.substring("draw", 1, _SLICE_DIGITS))
     group = Window.partitionBy("group")
-    slices = (
+    return (
         tickets.groupBy("group", "slice")
         .count()
         .withColumn("group_rows", F.sum("count").over(group))
@@ -51,8 +54,12 @@ def _draw(tickets: DataFrame, quota: Column) -> DataFrame:
         .withColumn("quota", quota)
         .where(F.col("before") < F.col("quota"))
     )
+
+
+def _winners(tickets: DataFrame) -> DataFrame:
+    """Of tickets joined to their ``_winning_slices``, those within the quota. Only slices are sorted, never groups."""
     place = F.col("before") + F.row_number().over(Window.partitionBy("group", "slice").orderBy("draw", "key"))
-    placed = tickets.join(slices, ["group", "slice"]).withColumn("place", place)
+    placed = tickets.withColumn("place", place)
     return placed.where(F.col("place") <= F.col("quota")).select("key", "group_rows", "quota")
 
 
@@ -67,21 +74,21 @@ def stratified_sample(
     """
     counts = materialize(df.groupBy(F.struct(*strata).alias("group"), F.col(key).alias("key")).count())
     copies = numbered_copies(counts, F.col("count"), "copy")
-    tickets = copies.select("group", "key", seeded_digest(seed, "key", "copy").alias("draw"))
+    tickets = _tickets(copies, "group", "key", seeded_digest(seed, "key", "copy"))
     share = F.call_function("div", F.col("group_rows").cast("decimal(19)") * size, overall(counts, F.sum("count")))
-    drawn = materialize(
-        _draw(tickets, F.least("group_rows", share)).withColumnsRenamed({"key": key, "group_rows": "stratum_rows"})
-    )
+    slices = _winning_slices(tickets, F.least("group_rows", share))
+    drawn = materialize(_winners(lookup(tickets, slices, ["group", "slice"])).toDF(key, "stratum_rows", "quota"))
     rows = lookup(df, drawn, key, "left_semi").distinct()
     return lookup(rows, drawn, key).select(*df.columns, "stratum_rows", "quota")
 
 
 def split_by_customer(lines: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``: a share of each customer's distinct lines, rounded up, is test, unless there is only one."""
-    tickets = lines.select(CUSTOMER, LINE, seeded_digest(seed, LINE)).toDF("group", "key", "draw")
+    tickets = _tickets(lines, CUSTOMER, LINE, seeded_digest(seed, LINE))
     # In decimal arithmetic a fifth of 15 is 3, and not a hair more.
     held_out = F.ceil(F.col("group_rows") * F.lit(test_share).cast("decimal(10,9)"))
-    test = _draw(tickets, F.when(F.col("group_rows") > 1, held_out)).select(F.col("key").alias(LINE), "quota")
+    slices = _winning_slices(tickets, F.when(F.col("group_rows") > 1, held_out))
+    test = _winners(tickets.join(slices, ["group", "slice"])).select(F.col("key").alias(LINE), "quota")
     return lines.join(test, LINE, "left").select(*lines.columns, _label(F.col("quota").isNotNull()).alias("split"))
 
 

@@ -29,7 +29,7 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles and the outlier cut-off of each measure, estimated in a single pass."""
+    """Quartiles and the outlier cut-off of each measure, estimated from sketches."""
     return profiling.estimate_quantiles(inputs.order_lines(spark, data_dir))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens import limits
 from basketlens.functions.numbers import best_first, bucket, every_bucket
-from basketlens.operators.joins import lookup, overall
+from basketlens.operators.joins import lookup, overall, salted_join
 from basketlens.operators.ranking import top_per_group
 from basketlens.similarity import dense_kernels, sparse_kernels, svd_kernels
 from basketlens.sources.storage import materialize
@@ -73,6 +73,14 @@ def _cogroup(
     return queries.cogroup(targets).applyInArrow(lambda left, right: kernel(left, right), schema)
 
 
+def _copy_to_lanes(postings: DataFrame, wanted: DataFrame, lanes: int) -> DataFrame:
+    """One copy of a posting for each ``lane`` that wants its feature. Very many copies are made by many tasks."""
+    if lanes > limits.HOT_KEY_ROWS.of(postings):
+        return salted_join(wanted.distinct(), postings, ["feature"])
+    per_feature = wanted.groupBy("feature").agg(F.collect_set("lane").alias("lane"))
+    return postings.join(per_feature.hint("merge"), "feature").withColumn("lane", F.explode("lane"))
+
+
 def probe_postings(
     queries: DataFrame, postings: DataFrame, products: float, kernel: Kernel, schema: str, pieces: int = 1
 ) -> DataFrame:
@@ -84,17 +92,13 @@ def probe_postings(
     """
     lanes = limits.task_count(queries, products / pieces, limits.TILE_PRODUCTS.of(queries))
     queries = queries.withColumn("lane", bucket(lanes, "id"))
-    wanted = queries.select("lane", F.explode("features").alias("feature")).groupBy("feature")
-    routed = postings.join(wanted.agg(F.collect_set("lane").alias("lanes")).hint("merge"), "feature")
+    routed = _copy_to_lanes(postings, queries.select("lane", F.explode("features").alias("feature")), lanes)
 
     def tiled(side: DataFrame) -> DataFrame:
         piece = F.col("piece") if pieces > 1 else F.lit(0)
-        return side.withColumn("tile", F.col("lane") * pieces + piece).drop("lane", "lanes", "piece")
+        return side.withColumn("tile", F.col("lane") * pieces + piece).drop("lane", "piece")
 
-    sides = (
-        tiled(queries.withColumn("piece", every_bucket(pieces))),
-        tiled(routed.withColumn("lane", F.explode("lanes"))),
-    )
+    sides = tiled(queries.withColumn("piece", every_bucket(pieces))), tiled(routed)
     return _cogroup(sides, ["tile"], min(lanes * pieces, 4 * limits.partition_count(queries)), kernel, schema)
 
 

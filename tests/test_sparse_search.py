@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from basketlens import limits
 from basketlens.similarity import neighbors, products, sparse_kernels
 from tests.builders import entries, skewed_matrix, table
 from tests.support import assert_same_ranking, best_by_brute_force, cosine_matrix, rows
@@ -68,7 +69,8 @@ def test_a_feature_that_all_vectors_share_is_not_multiplied_out(spark):
     assert rows(found.groupBy("other").count()) == [(n - 2, 1), (n - 1, n - 1)]
 
 
-def test_all_dot_products(spark, tight_limits):
+def test_all_dot_products_in_many_tiles(spark, tight_limits, configure):
+    configure(limits.TILE_PRODUCTS.key, 100)
     queries, targets = skewed_matrix(4), skewed_matrix(5)
     scores = queries @ targets.T
     found = products.dot_products(entries(spark, queries), entries(spark, targets))
