@@ -101,27 +101,23 @@ def nearest_cells(vectors: pa.Array, centres: np.ndarray, n: int) -> pa.ListArra
 
 
 def home_cell(vectors: pa.Array, centres: np.ndarray) -> pa.StructArray:
-    """For each vector: its nearest ``cell``, its ``angle`` to that cell's centre, and its ``length``."""
-    matrix = to_matrix(vectors)
-    closeness = directions(matrix) @ centres.T
-    cell, angle = closeness.argmax(axis=1).astype(np.int32), np.arccos(closeness.max(axis=1).clip(-1, 1))
-    return pa.StructArray.from_arrays([cell, angle, np.linalg.norm(matrix, axis=1)], ["cell", "angle", "length"])
+    """For each unit vector: its nearest ``cell``, and its ``angle`` to that cell's centre."""
+    closeness = (to_matrix(vectors) @ centres.T).clip(-1, 1)
+    cell, angle = closeness.argmax(axis=1).astype(np.int32), np.arccos(closeness.max(axis=1))
+    return pa.StructArray.from_arrays([cell, angle], ["cell", "angle"])
 
 
-def promising_cells(
-    vectors: pa.Array, floors: pa.Array, centres: np.ndarray, radii: np.ndarray, lengths: np.ndarray
-) -> pa.ListArray:
-    """For each query, the cells that may hold a target whose dot product with it reaches its floor.
+def promising_cells(vectors: pa.Array, floors: pa.Array, centres: np.ndarray, radii: np.ndarray) -> pa.ListArray:
+    """For each unit query, the cells that may hold a target whose cosine with it reaches its floor.
 
     A cell's targets lie within its radius of its centre, and on its side of the plane that parts it
     from the query's own cell. Either fact gives a least angle between the query and those targets.
     """
-    matrix = to_matrix(vectors)
-    closeness = (directions(matrix) @ centres.T).clip(-1, 1)
+    closeness = (to_matrix(vectors) @ centres.T).clip(-1, 1)
     apart = np.sqrt(np.maximum(2 - 2 * centres[closeness.argmax(axis=1)] @ centres.T, 0)) + _ANGLE_MARGIN
     to_plane = np.arcsin(((closeness.max(axis=1, keepdims=True) - closeness) / apart).clip(0, 1))
     least_angle = np.maximum(np.maximum(np.arccos(closeness) - radii, to_plane) - _ANGLE_MARGIN, 0)
-    bound = np.maximum(np.cos(least_angle), 0) * lengths * np.linalg.norm(matrix, axis=1, keepdims=True)
-    row, cell = np.nonzero(bound >= floors.to_numpy()[:, None] - MARGIN)
-    offsets = np.searchsorted(row, np.arange(len(matrix) + 1))
+    # A zero vector has cosine 0 with everything, whichever cell it lies in.
+    row, cell = np.nonzero(np.maximum(np.cos(least_angle), 0) >= floors.to_numpy()[:, None] - MARGIN)
+    offsets = np.searchsorted(row, np.arange(len(vectors) + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), cell.astype(np.int32))

@@ -31,7 +31,14 @@ from basketlens.operators.ranking import top_per_group
 from basketlens.similarity.dense_kernels import MARGIN
 from basketlens.similarity.products import dot_products, unit_length
 from basketlens.similarity.sparse_kernels import neighbors_cell, neighbors_tile
-from basketlens.similarity.tiles import best_pairs, compare_in_cells, pack, probe_postings, scored_pairs_schema
+from basketlens.similarity.tiles import (
+    best_pairs,
+    compare_in_cells,
+    pack,
+    probe_postings,
+    scored_pairs_schema,
+    without_surplus_twins,
+)
 from basketlens.sources.storage import counted, materialize
 
 _MIN_LEADERS = 32
@@ -62,10 +69,9 @@ class _Search:
         """The rows of the vectors to answer for."""
         return rows if self.only is None else lookup(rows, self.only.select("id").distinct(), "id", "left_semi")
 
-    def without_surplus_twins(self, rows: DataFrame, features: str, weights: str) -> DataFrame:
-        """Of vectors that look alike in two columns, keep the first few ids: only they can win a tie."""
-        likeness = [features, weights, "size"] if self.jaccard else [features, weights]
-        return top_per_group(rows, likeness, ["id"], self.k + 1).drop("rank")
+    def rivals(self, rows: DataFrame, features: str, weights: str) -> DataFrame:
+        """The rows that could be anybody's neighbour on the strength of the given part of their vectors."""
+        return without_surplus_twins(rows, [features, weights, "size"] if self.jaccard else [features, weights], self.k)
 
 
 class _Shape(NamedTuple):
@@ -139,8 +145,7 @@ def _members(vectors: DataFrame) -> DataFrame:
 def _leaders(vectors: DataFrame, search: _Search) -> DataFrame:
     """The members with the greatest weights on each common feature."""
     eligible = vectors.where(F.col("n_rare") < F.col("size"))
-    distinct = search.without_surplus_twins(eligible, "common_features", "common_weights")
-    common = _members(distinct).where("is_common")
+    common = _members(search.rivals(eligible, "common_features", "common_weights")).where("is_common")
     return materialize(top_per_group(common, ["feature"], [F.desc("weight"), "id"], search.n_leaders).drop("rank"))
 
 
@@ -188,7 +193,7 @@ def _search_grid(vectors: DataFrame, leaders: DataFrame, floors: DataFrame, sear
     followers = lookup(tails, leaders.select("feature", "id"), ["feature", "id"], "left_anti")
     steps = F.least(F.ceil(F.sqrt(F.col("degree") / _VECTORS_PER_CELL)), F.lit(_MAX_GRID_STEPS))
     cell = F.struct("feature", *(F.ceil(F.col(name) * steps).alias(name) for name in ("weight", "rest")))
-    targets = materialize(search.without_surplus_twins(followers, "features", "weights").withColumn("cell", cell))
+    targets = materialize(search.rivals(followers, "features", "weights").withColumn("cell", cell))
     cells = targets.groupBy("feature", "cell").agg(
         F.max("weight").alias("max_weight"), F.max("rest").alias("max_rest"), F.max(length).alias("max_length")
     )

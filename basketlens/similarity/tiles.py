@@ -27,6 +27,9 @@ cloudpickle.register_pickle_by_value(svd_kernels)
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
+# Keeps a matrix of rows by cells within a few megabytes.
+_BATCH_ROWS = 512
+
 
 def as_entries(df: DataFrame, vector: str, feature: str, weight: Column | str = "weight") -> DataFrame:
     """View a table as a sparse matrix with one vector per value of the column ``vector``."""
@@ -44,6 +47,15 @@ def best_pairs(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, ["id"], [best_first("score"), "other"], k)
 
 
+def without_surplus_twins(rows: DataFrame, likeness: Sequence[str], k: int) -> DataFrame:
+    """Of vectors that are alike, keep the first ``k + 1`` ids: no other can win a tie for one of ``k`` places.
+
+    Vectors are grouped by 128 bits of hash, because sorting by arrays is slow.
+    """
+    halves = {half: F.xxhash64(F.lit(half), *likeness) for half in ("_high", "_low")}
+    return top_per_group(rows.withColumns(halves), list(halves), ["id"], k + 1).drop("rank", *halves)
+
+
 def shared_keys(queries: DataFrame, targets: DataFrame, key: str) -> DataFrame:
     """Per value of ``key`` that both sides have: ``n_queries`` and ``n_targets``."""
     members = queries.select(key, F.lit(True).alias("asks")).union(targets.select(key, F.lit(False)))
@@ -61,8 +73,14 @@ def pack(entries: DataFrame, keys: Sequence[str], **arrays: str) -> DataFrame:
 
 
 def per_batch(kernel: Callable[..., pa.Array], return_type: str, *columns: str, **constants: object) -> Column:
-    """A column that a kernel computes from Arrow batches of other columns and some small constants."""
-    return F.arrow_udf(lambda *arrays: kernel(*arrays, **constants), return_type)(*columns)
+    """A column that a kernel computes from small Arrow batches of other columns, and from some small constants."""
+
+    def in_batches(*arrays: pa.Array) -> pa.Array:
+        starts = range(0, len(arrays[0]), _BATCH_ROWS)
+        batches = ([array.slice(start, _BATCH_ROWS) for array in arrays] for start in starts)
+        return pa.concat_arrays([kernel(*batch, **constants) for batch in batches])
+
+    return F.arrow_udf(in_batches, return_type)(*columns)
 
 
 def _cogroup(
