@@ -45,6 +45,7 @@ def with_position(df: DataFrame, order: Ordering, name: str, start: int = 0) ->
     """
     placed = materialize(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
+    # One row per partition.
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     offset = F.get(F.lit(list(offsets)), partition)
