@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlens import limits
 from basketlens.functions.numbers import bucket, every_bucket
-from basketlens.sources.storage import counted, materialize, measured_bytes
+from basketlens.sources.storage import counted, materialize, measured
 
 # Only this many keys are salted. Any other holds less than a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -59,8 +59,8 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to ``table``: by broadcast if its measured size allows, else by a salted shuffle."""
     keys = [on] if isinstance(on, str) else list(on)
-    table = materialize(table)
-    if measured_bytes(table) <= limits.BROADCAST_BYTES.of(table):
+    table, size = measured(table)
+    if size <= limits.BROADCAST_BYTES.of(table):
         return facts.join(F.broadcast(table), keys, how)
     return salted_join(facts, table, keys, how)
 

@@ -8,11 +8,12 @@ import tempfile
 import uuid
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 _FIELD_BYTES = 16
+_NUMBER_BYTES = 8
 
 # Checkpointed frames, with whatever has been measured of them.
 _stored: WeakKeyDictionary[DataFrame, dict[str, int]] = WeakKeyDictionary()
@@ -38,33 +39,57 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = F.array_size(value).cast("long") * _NUMBER_BYTES
+    elif isinstance(kind, ArrayType):
+        none = F.lit(0).cast("long")
+        content = F.aggregate(value, none, lambda total, element: total + _value_bytes(element, kind.elementType))
+    elif isinstance(kind, MapType):
+        content = F.octet_length(value.cast("string"))
+    else:
+        return F.lit(_FIELD_BYTES)
+    return F.zeroifnull(content).cast("long") + _FIELD_BYTES
+
+
+def _total(df: DataFrame, measure: str) -> Column:
+    if measure == "rows":
+        return F.count("*").alias(measure)
+    return F.sum(sum(_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in df.schema)).alias(measure)
+
+
+def _store(df: DataFrame, *measures: str) -> DataFrame:
+    """Checkpoint ``df`` unless that is done. The measures are taken while the rows are written."""
+    if df not in _stored:
+        shared_folder(df.sparkSession)
+        observation = Observation()
+        df = df.observe(observation, *(_total(df, name) for name in {"rows", *measures})).checkpoint()
+        _stored[df] = dict(observation.get)
+    if missing := [name for name in measures if name not in _stored[df]]:
+        _stored[df] |= df.agg(*(_total(df, name) for name in missing)).first().asDict()
+    return df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
-    if df in _stored:
-        return df
-    shared_folder(df.sparkSession)
-    stored = df.checkpoint()
-    _stored[stored] = {}
-    return stored
+    return _store(df)
 
 
 def counted(df: DataFrame) -> tuple[DataFrame, int]:
     """``materialize`` together with the number of rows."""
-    stored = materialize(df)
-    known = _stored[stored]
-    if "rows" not in known:
-        known["rows"] = stored.count()
-    return stored, known["rows"]
-
-
-def measured_bytes(stored: DataFrame) -> int:
-    """The size of a materialized frame, with text and nested values at their length as text."""
-    known = _stored[stored]
-    if "bytes" not in known:
-        variable = (field.name for field in stored.schema if not isinstance(field.dataType, NumericType))
-        row_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in variable)))
-        known["bytes"] = stored.agg(F.sum(row_bytes + _FIELD_BYTES * len(stored.columns))).first()[0] or 0
-    return known["bytes"]
+    stored = _store(df, "rows")
+    return stored, _stored[stored]["rows"]
+
+
+def measured(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` together with the size of the rows in bytes."""
+    stored = _store(df, "bytes")
+    return stored, _stored[stored]["bytes"] or 0
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
