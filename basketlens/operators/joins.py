@@ -47,7 +47,7 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         # Matching by hash also catches a hot null key.
-        key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
+        key = F.xxhash64(*(F.col(name).cast(dict(facts.dtypes)[name]) for name in on))
         return side.join(F.broadcast(hot), key == F.col("_key"), "left").select(*side.columns, salt.alias("_salt"))
 
     n_pieces = F.coalesce("_pieces", F.lit(1))
