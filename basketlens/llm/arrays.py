@@ -110,7 +110,7 @@ class Folded(NamedTuple):
         after_word = np.concatenate([[False], in_word])
         after_word[offsets] = False
         sources = np.flatnonzero(in_word | after_word[:-1])
-        return cls(points.take(sources), np.searchsorted(sources, offsets), sources, offsets)
+        return cls(points[sources], np.searchsorted(sources, offsets), sources, offsets)
 
     def text_at(self, places: np.ndarray) -> np.ndarray:
         """The number of the text that holds each place."""
@@ -140,11 +140,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of each run of ``length`` symbols, whose high bits are well mixed. The width doubles per pass."""
     factor, hashes, width = _GOLDEN_RATIO, symbols.astype(np.uint64), 1
+    spare = np.empty_like(hashes)
     while width < length:
         step = min(width, length - width)
-        wider = hashes[:-step] * np.uint64(factor)
+        wider = np.multiply(hashes[:-step], np.uint64(factor), spare[: len(hashes[step:])])
         wider += hashes[step:]
-        factor, hashes, width = (factor * _GOLDEN_RATIO + 2) % 2**64, wider, width + step
+        factor, hashes, spare, width = (factor * _GOLDEN_RATIO + 2) % 2**64, wider, hashes, width + step
     hashes *= np.uint64(_GOLDEN_RATIO)
     return hashes
 
@@ -158,13 +159,42 @@ def minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
     return least.astype(np.uint32)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes in unsigned order, and where each stood; equal ones keep their order.
+
+    Sorting values is several times faster than sorting places, so each hash carries its place in its low bits.
+    """
+    hashes, low = hashes.view(np.uint64), np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low, tagged).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return ordered, order
+
+
+def unsorted(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Values that belong to sorted rows, back in the places of these rows."""
+    restored = np.empty_like(values)
+    restored[order] = values
+    return restored
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress integers. Bytes of equal significance go together, so small numbers take a few bits each."""
-    planes = np.ascontiguousarray(values.astype(np.int64, copy=False)).view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    values = np.ascontiguousarray(values.astype(np.uint64, copy=False))
+    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T[:width])
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The 64-bit integers that were packed."""
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view(np.int64).ravel()
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    octets = np.zeros((planes.shape[1], 8), np.uint8)
+    for no, plane in enumerate(planes):
+        octets[:, no] = plane
+    return octets.view(np.int64).ravel()

@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from basketlens import limits
 from basketlens.functions.numbers import bucket
-from basketlens.llm.arrays import Batches, each_row, offsets_of, pack, regroup, run_starts, unpack
+from basketlens.llm.arrays import Batches, each_row, offsets_of, pack, regroup, run_starts, sort_hashes, unpack, unsorted
 from basketlens.llm.corpus import stored
 
 # Keys that one task sums up.
-BUCKET_KEYS = limits.Limit("spark.basketlens.llm.bucketKeys", 1_500_000)
+BUCKET_KEYS = limits.Limit("spark.basketlens.llm.bucketKeys", 1_000_000)
 # Packets that a block is cut into. More buckets than this are reached through relays, so packets stay large.
 FAN_OUT = limits.Limit("spark.basketlens.llm.fanOut", 1024)
 
-_BLOCK_ROWS = 1_000_000
+_BLOCK_ROWS = 500_000
 _TALLIES = "block long, keys binary, counts binary"
 _PACKETS = "bucket int, " + _TALLIES
 _REPLIES = "bucket int, block long, totals binary, n_distinct long"
@@ -50,15 +50,22 @@ def numbered_blocks(blocks: DataFrame) -> DataFrame:
     return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, unsigned and ascending, and the place of every given key among them."""
-    return np.unique(keys.view(np.uint64), return_inverse=True)
+def tally_of(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, unsigned and ascending, with their summed weights."""
+    ordered, order = sort_hashes(keys)
+    starts = np.flatnonzero(run_starts(ordered))
+    return ordered[starts], _run_sums(weights[order], starts)
 
 
-def tally_of(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ``distinct_keys`` with their summed weights."""
-    distinct, places = distinct_keys(keys)
-    return distinct, np.bincount(places, weights).astype(np.int64)
+def _run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    before = offsets_of(values)
+    return np.diff(before[starts], append=before[-1])
+
+
+def totals_of(keys: np.ndarray, reply: Sequence[bytes]) -> np.ndarray:
+    """The corpus total of each of the keys whose ``tally_of`` a block has sent."""
+    ordered, order = sort_hashes(keys)
+    return unsorted(read_totals(reply)[np.cumsum(run_starts(ordered)) - 1], order)
 
 
 def read_totals(reply: Sequence[bytes]) -> np.ndarray:
@@ -99,15 +106,16 @@ def _merge(packets: pa.Table) -> pa.Table:
 def _answer(packets: pa.Table, relayed: pa.Table | None) -> pa.Table:
     """Reply to each packet, with the sums over these packets or else with the totals that their relay received."""
     keys, counts = zip(*map(_unpacked, packets.to_pylist()))
-    _, places = distinct_keys(np.concatenate(keys))
-    n_distinct = np.zeros(len(packets), np.int64)
+    ordered, order = sort_hashes(np.concatenate(keys))
+    is_first, n_distinct = run_starts(ordered), np.zeros(len(packets), np.int64)
     if relayed is None:
-        totals = np.bincount(places, np.concatenate(counts)).astype(np.int64)
+        totals = _run_sums(np.concatenate(counts)[order], np.flatnonzero(is_first))
         n_distinct[0] = np.count_nonzero(totals)
     else:
         totals = read_totals(relayed.sort_by("bucket")["totals"].to_pylist())
         n_distinct[0] = relayed["n_distinct"].to_numpy().sum()
-    replies = [pack(totals[part]) for part in np.split(places, offsets_of(list(map(len, keys)))[1:-1])]
+    as_asked = unsorted(totals[np.cumsum(is_first) - 1], order)
+    replies = [pack(part) for part in np.split(as_asked, offsets_of(list(map(len, keys)))[1:-1])]
     return pa.table({"bucket": packets["bucket"], "block": packets["block"], "totals": replies, "n_distinct": n_distinct})
 
 
@@ -153,7 +161,7 @@ def rows_with_shared_keys(source: DataFrame, derive: Callable[[Batches], Batches
 
     def shared(batches: Batches) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
-            is_shared = read_totals(row["totals"])[distinct_keys(unpack(row["key"]))[1]] > 1
+            is_shared = totals_of(unpack(row["key"]), row["totals"]) > 1
             yield pa.record_batch({name: unpack(row[name])[is_shared] for name in kept})
 
     blocks = numbered_blocks(source.mapInArrow(to_blocks, ", ".join(["n_rows long", *(f"{n} binary" for n in fields)])))

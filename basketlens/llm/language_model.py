@@ -22,15 +22,26 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.arrays import Batches, each_row, offsets_of, pack, regroup, scramble, unpack
+from basketlens.llm.arrays import (
+    Batches,
+    each_row,
+    offsets_of,
+    pack,
+    regroup,
+    run_starts,
+    scramble,
+    sort_hashes,
+    unpack,
+    unsorted,
+)
 from basketlens.llm.corpus import ID, TEXT, identified_texts, stored
-from basketlens.llm.counting import corpus_counts, distinct_keys, numbered_blocks, read_totals, tally_of
+from basketlens.llm.counting import corpus_counts, numbered_blocks, read_totals, tally_of
 
 MAX_ORDER = 4
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
-_BLOCK_BYTES = 8 * 2**20
+_BLOCK_BYTES = 4 * 2**20
 # Keys for the end of a text and for the padding before it.
 _END, _START = np.uint64(1), np.uint64(2)
 # A bucket has one level per context length: 0 for an unseen context, then one per doubling of its count.
@@ -105,11 +116,13 @@ def _counts(block: dict, order: int, totals: _Totals, deleted: bool) -> Iterator
     lengths = np.array(block["lengths"])
     contexts = np.repeat(totals.tokens - deleted * lengths, lengths)
     for no, keys in enumerate(_ngram_keys(block, order), 1):
-        _, places = distinct_keys(keys)
-        counts = read_totals(block[f"totals_{no}"])[places]
+        ordered, places = sort_hashes(keys)
+        is_first = run_starts(ordered)
+        counts = read_totals(block[f"totals_{no}"])[np.cumsum(is_first) - 1]
         if deleted:
-            _, own = distinct_keys(np.repeat(np.arange(len(lengths)) << 32, lengths) | places)
+            own = np.cumsum(is_first | run_starts(np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[places]))
             counts -= np.bincount(own)[own]
+        counts = unsorted(counts, places)
         yield counts, contexts
         contexts = _previous(counts, block, totals.docs - deleted)
 

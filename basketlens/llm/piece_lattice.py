@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from basketlens.llm.arrays import as_string, code_points, flat_bytes, offsets_of, ranges
+from basketlens.llm.arrays import as_string, code_points, flat_bytes, offsets_of
 
 # Stands between lanes, and for text that is left out. No character has this number.
 GAP = 0x110000
@@ -207,7 +207,5 @@ class Lattice:
         runs = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         data, run_offsets = flat_bytes(runs.dictionary)
         ids, starts = self._backtrace(self.best_paths(data.view(np.uint32), run_offsets // points.itemsize, self.neutral))
-        places = runs.indices.to_numpy()
-        counts = np.diff(starts)[places]
-        text_offsets = offsets_of(counts)[np.searchsorted(cuts, offsets)]
-        return pa.ListArray.from_arrays(text_offsets.astype(np.int32), ids[ranges(starts[places], counts)])
+        encoded = pa.ListArray.from_arrays(starts.astype(np.int32), ids).take(runs.indices)
+        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, offsets)), encoded.values)

@@ -33,6 +33,12 @@ def test_minimizers_are_the_first_smallest(values, window):
     assert arrays.minimizers(np.array(values, np.uint64) << np.uint64(32), window).tolist() == expected
 
 
+@given(st.lists(st.integers(0, 3) | st.integers(0, 2**64 - 1)))
+def test_hashes_sort_stably_even_if_only_their_low_bits_differ(values):
+    ordered, order = arrays.sort_hashes(np.array(values, np.uint64))
+    assert list(zip(ordered.tolist(), order.tolist())) == sorted((value, no) for no, value in enumerate(values))
+
+
 def test_regrouping_keeps_rows_in_order_and_bounds_batches():
     strings = ["x" * size for size in (0, 5000, 10, 10, 400, 400, 400, 1)]
     batches = list(arrays.regroup((pa.record_batch({"text": [text] * 2}) for text in strings), 1000, "text"))
@@ -53,11 +59,11 @@ def test_every_block_gets_the_corpus_totals_of_its_keys(spark, configure, fan_ou
     keys = arrays.scramble(np.random.default_rng(0).zipf(1.3, (12, 150)).astype(np.uint64)).view(np.int64).tolist()
     blocks = counting.numbered_blocks(spark.createDataFrame([(own,) for own in keys], "keys array<long>"))
     tally_of = counting.tally_of
-    counts = counting.corpus_counts(blocks, lambda row: tally_of(np.array(row["keys"]), np.ones(150)), 1800)
+    counts = counting.corpus_counts(blocks, lambda row: tally_of(np.array(row["keys"]), np.ones(150, int)), 1800)
     expected, answered = Counter(key for own in keys for key in own), blocks.join(counts.replies, "block").collect()
     assert len(answered) == 12 and counts.n_distinct.first()[0] == len(expected)
     for row in answered:
-        totals = counting.read_totals(row.totals)[counting.distinct_keys(np.array(row["keys"]))[1]]
+        totals = counting.totals_of(np.array(row["keys"]), row.totals)
         assert totals.tolist() == [expected[key] for key in row["keys"]]
 
 
