@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -31,7 +32,7 @@ from basketlens.sources.storage import counted
 CHUNK_CHARS = 2**15
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
-_BATCH_BYTES = 2**22
+_BATCH_BYTES, _TASK_CHARS = 2**21, 2**24
 _DECODED_ROWS = 256
 _SPACE_MARK = "▁"
 _CHUNK = [ID, "chunk_no"]
@@ -123,12 +124,9 @@ def _seams(chunks: pa.Table) -> pa.Table:
     return chunks.select(_CHUNK).append_column("taken", [reaches[:-1]]).append_column("added", [reaches[1:]])
 
 
-def _encode_rows(batches: Batches, lattice: Lattice, model: bytes | None) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by ``token_ids``. Without a model to do so, the text has been normalised."""
-    normalize = SentencePieceProcessor(model_proto=model).normalize if model else str
+def _trace_chunks(batches: Batches, lattice: Lattice) -> Iterator[pa.RecordBatch]:
     for batch in regroup(batches, _BATCH_BYTES, TEXT):
-        ids = lattice.encode([normalize(text) for text in batch[TEXT].to_pylist()])
-        yield batch.drop_columns(TEXT).append_column("token_ids", ids)
+        yield batch.drop_columns(TEXT).append_column("token_ids", lattice.encode(batch[TEXT].to_pylist()))
 
 
 def _encode_chunks(chunks: DataFrame, lattice: Lattice) -> DataFrame:
@@ -143,7 +141,7 @@ def _encode_chunks(chunks: DataFrame, lattice: Lattice) -> DataFrame:
         lookup(chunks, seams, _CHUNK)
         .select(*_CHUNK, "text_hash", own_text.alias(TEXT))
         .mapInArrow(
-            partial(_encode_rows, lattice=lattice, model=None),
+            partial(_trace_chunks, lattice=lattice),
             "doc_id long, chunk_no long, text_hash long, token_ids array<int>",
         )
     )
@@ -151,47 +149,37 @@ def _encode_chunks(chunks: DataFrame, lattice: Lattice) -> DataFrame:
     return encoded.groupBy(ID, "text_hash").agg(F.flatten(in_order).alias("token_ids"))
 
 
-def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``(doc_id, text_hash, token_ids)``: the ids that SentencePiece gives each whole text, whatever the chunk size.
-
-    ``text_hash`` is Spark's ``xxhash64`` of the text, against which a decoding can be checked. Texts of
-    more than ``chunk_chars`` characters are spread over tasks; the others are not shuffled. Among
-    equally good unigram paths, the longer last piece wins.
-
-    A null or empty text has no ids. Rows without an id are left out and a repeated id counts once. An
-    empty table gives no rows. Other columns are ignored.
-    """
-    lattice = Lattice(SentencePieceProcessor(model_proto=model))
-    if chunk_chars < 2 * lattice.max_length:
-        raise ValueError(f"a chunk must hold at least {2 * lattice.max_length} characters")
-    docs, is_giant = identified_texts(docs).withColumn("text_hash", F.xxhash64(TEXT)), F.length(TEXT) > chunk_chars
-    whole = docs.where(~is_giant).mapInArrow(
-        partial(_encode_rows, lattice=lattice, model=model), "doc_id long, text_hash long, token_ids array<int>"
-    )
-    chunks = docs.where(is_giant).mapInArrow(
-        partial(_cut, model=model, chunk_chars=chunk_chars, margin=lattice.max_length),
-        "doc_id long, text string, text_hash long, chunk_no long, start long, stop long",
-    )
-    chunks, n_chunks = counted(stored(chunks))
-    if not n_chunks:
-        return whole
-    tasks = limits.task_count(chunks, n_chunks * chunk_chars, 4 * _BATCH_BYTES)
-    return whole.union(_encode_chunks(chunks.repartition(tasks, *_CHUNK), lattice))
+class _Decoder:
+    """The bytes that each id stands for, and after these the bytes it stands for at the start of a text."""
 
+    def __init__(self, model: bytes) -> None:
+        processor, inner, leading = SentencePieceProcessor(model_proto=model), [], []
+        self.size, self.unknown = processor.vocab_size(), processor.unk_id()
+        adds_space = processor.normalize("a").startswith(_SPACE_MARK)
+        for no, piece in enumerate(processor.id_to_piece(list(range(self.size)))):
+            if processor.is_byte(no):
+                inner.append(bytes.fromhex(piece[3:5]))
+            elif processor.is_control(no) or no == self.unknown:
+                inner.append(processor.decode([no]).encode())
+            else:
+                inner.append(piece.replace(_SPACE_MARK, " ").encode())
+            leading.append(inner[-1][adds_space and piece.startswith(_SPACE_MARK) :])
+        self.surfaces, self.is_visible = pa.array(inner + leading, pa.large_binary()), np.array(list(map(bool, inner)))
+
+    def _spell(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self.unknown).to_numpy()
+        ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown)
+        starts, hidden = offsets_of(lists.value_lengths().fill_null(0).to_numpy()), np.flatnonzero(~self.is_visible[ids])
+        ids, starts = np.delete(ids, hidden), starts - np.searchsorted(hidden, starts)
+        ids[starts[:-1][np.diff(starts) > 0]] += self.size
+        data, offsets = flat_bytes(self.surfaces.take(ids))
+        buffers = [None, pa.py_buffer(offsets[starts].astype(np.int32)), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
 
-def _surfaces(model: SentencePieceProcessor) -> pa.Array:
-    """The bytes that each id stands for, and after these the bytes it stands for at the start of a text."""
-    inner, leading = [], []
-    adds_space = model.normalize("a").startswith(_SPACE_MARK)
-    for no, piece in enumerate(model.id_to_piece(list(range(model.vocab_size())))):
-        if model.is_byte(no):
-            inner.append(bytes.fromhex(piece[3:5]))
-        elif model.is_control(no) or model.is_unknown(no):
-            inner.append(model.decode([no]).encode())
-        else:
-            inner.append(piece.replace(_SPACE_MARK, " ").encode())
-        leading.append(inner[-1][adds_space and piece.startswith(_SPACE_MARK) :])
-    return pa.array(inner + leading, pa.large_binary())
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        starts = range(0, len(lists), _DECODED_ROWS)
+        return pa.concat_arrays([self._spell(lists.slice(start, _DECODED_ROWS)) for start in starts])
 
 
 def decode(token_ids: Column | str, model: bytes) -> Column:
@@ -200,33 +188,52 @@ def decode(token_ids: Column | str, model: bytes) -> Column:
     A null array gives the empty text. Null or foreign ids read as the unknown piece, control ids as
     nothing, and bytes that are no UTF-8 as the replacement character.
     """
-    processor = SentencePieceProcessor(model_proto=model)
-    surfaces, size, unknown = _surfaces(processor), processor.vocab_size(), processor.unk_id()
-    is_visible = np.diff(flat_bytes(surfaces)[1]) > 0
-
-    def spelled(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        ids = np.where((ids >= 0) & (ids < size), ids, unknown)
-        visible = np.flatnonzero(is_visible[ids])
-        ids, starts = ids[visible], np.searchsorted(visible, offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
-        ids[starts[:-1][np.diff(starts) > 0]] += size
-        data, offsets = flat_bytes(surfaces.take(ids))
-        buffers = [None, pa.py_buffer(offsets[starts].astype(np.int32)), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+    decoder = _Decoder(model)
+
+    def decoded(lists: pa.Array) -> pa.Array:
+        return decoder.decode(lists)
+
+    return F.make_valid_utf8(F.arrow_udf(decoded, "binary")(token_ids).cast("string"))
 
-    def in_slices(lists: pa.Array) -> pa.Array:
-        starts = range(0, len(lists), _DECODED_ROWS)
-        return pa.concat_arrays([spelled(lists.slice(start, _DECODED_ROWS)) for start in starts])
 
-    return F.make_valid_utf8(F.arrow_udf(in_slices, "binary")(token_ids).cast("string"))
+def _encode_whole(batches: Batches, lattice: Lattice, decoder: _Decoder, model: bytes) -> Iterator[pa.RecordBatch]:
+    """Texts of one chunk need no scan. They are decoded again on the spot, so their ids leave Python only once."""
+    normalize = SentencePieceProcessor(model_proto=model).normalize
+    for batch in regroup(batches, _BATCH_BYTES, TEXT):
+        ids = lattice.encode([normalize(text) for text in batch[TEXT].to_pylist()])
+        restored = pc.equal(decoder.decode(ids), batch[TEXT].cast(pa.binary()))
+        yield pa.record_batch({ID: batch[ID], "token_ids": ids, "round_trip": restored})
 
 
-def encode_and_check(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``(doc_id, n_tokens, token_ids, round_trip)``: ``encode``, and whether decoding restores the text.
+def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """``(doc_id, n_tokens, token_ids, round_trip)``: the ids that SentencePiece gives each whole text.
+
+    ``round_trip`` tells whether they decode to the text. They do not where the model's normaliser
+    changes it, or it holds the model's mark for a space. Texts of more than ``chunk_chars`` characters
+    are spread over tasks, which changes no id; the others are not shuffled. Of equally good unigram
+    paths, any one is taken.
 
-    It does not where the model's normaliser changes a text, or the text holds the model's mark for a space.
+    A null or empty text has no ids. Rows without an id are left out and a repeated id counts once. An
+    empty table gives no rows. Other columns are ignored.
     """
-    restored = F.xxhash64(decode("token_ids", model)) == F.col("text_hash")
-    return encode(docs, model, chunk_chars).select(
-        ID, F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", restored.alias("round_trip")
+    lattice = Lattice(SentencePieceProcessor(model_proto=model))
+    if chunk_chars < 2 * lattice.max_length:
+        raise ValueError(f"a chunk must hold at least {2 * lattice.max_length} characters")
+    docs = identified_texts(docs)
+    # Counting bytes is free, whereas counting characters reads the text.
+    is_giant = (F.octet_length(TEXT) > chunk_chars) & (F.length(TEXT) > chunk_chars)
+    encoded = docs.where(~is_giant).mapInArrow(
+        partial(_encode_whole, lattice=lattice, decoder=_Decoder(model), model=model),
+        "doc_id long, token_ids array<int>, round_trip boolean",
     )
+    chunks = docs.where(is_giant).withColumn("text_hash", F.xxhash64(TEXT)).mapInArrow(
+        partial(_cut, model=model, chunk_chars=chunk_chars, margin=lattice.max_length),
+        "doc_id long, text string, text_hash long, chunk_no long, start long, stop long",
+    )
+    chunks, n_chunks = counted(stored(chunks))
+    if n_chunks:
+        tasks = limits.task_count(chunks, n_chunks * chunk_chars, _TASK_CHARS)
+        giants = _encode_chunks(chunks.repartition(tasks, *_CHUNK), lattice)
+        restored = F.xxhash64(decode("token_ids", model)) == F.col("text_hash")
+        encoded = encoded.union(giants.select(ID, "token_ids", restored))
+    return encoded.select(ID, F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")

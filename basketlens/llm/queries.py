@@ -39,7 +39,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
-    return piece_encoding.encode_and_check(read_corpus(spark, data_dir), piece_encoding.read_model())
+    return piece_encoding.encode(read_corpus(spark, data_dir), piece_encoding.read_model())
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, token_ids, round_trip)``: the SentencePiece ids, and whether they decode to the text."""
-    return piece_encoding.encode_and_check(docs, piece_encoding.read_model())
+    return piece_encoding.encode(docs, piece_encoding.read_model())
 
 
 STAGES = [

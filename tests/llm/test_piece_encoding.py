@@ -50,13 +50,13 @@ def test_chunks_join_up_to_the_encoding_of_the_whole(spark, chunk_chars):
     texts = [prose(0, 3000), prose(1, 200).replace(" ", ""), " " * 333, "a" * 301, "-" * 250 + "=" * 99, "梦😀\n" * 70]
     given_rows = [*enumerate([*texts, "therethenthe" * 40, "<s> internationalization </s> " * 9]), *odd_rows()]
     expected = [(no, len(ids), ids, True) for no, text in by_id(given_rows).items() for ids in [PROCESSOR.encode(text)]]
-    assert rows(piece_encoding.encode_and_check(documents(spark, given_rows), MODEL, chunk_chars)) == sorted(expected)
+    assert rows(piece_encoding.encode(documents(spark, given_rows), MODEL, chunk_chars)) == sorted(expected)
 
 
 def test_unigram_paths_have_the_best_possible_score(spark, lattice):
     processor = SentencePieceProcessor(model_proto=AS_UNIGRAM)
     texts = ["the" + prose(no, 40).replace(" ", "") for no in range(20)]
-    for no, _, ids, round_trip in rows(piece_encoding.encode_and_check(documents(spark, enumerate(texts)), AS_UNIGRAM, 40)):
+    for no, _, ids, round_trip in rows(piece_encoding.encode(documents(spark, enumerate(texts)), AS_UNIGRAM, 40)):
         assert round_trip and ids != PROCESSOR.encode(texts[no])
         text, best = processor.normalize(texts[no]), [0.0]
         for stop in range(1, len(text) + 1):
@@ -74,7 +74,7 @@ def test_decoding_of_odd_ids(spark):
 
 
 def test_empty_table(spark):
-    assert piece_encoding.encode_and_check(documents(spark, []), MODEL).isEmpty()
+    assert piece_encoding.encode(documents(spark, []), MODEL).isEmpty()
 
 
 def test_sample_corpus(spark):
