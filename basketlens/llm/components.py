@@ -25,7 +25,7 @@ from basketlens.sources.storage import counted
 TASK_LINKS = limits.Limit("spark.basketlens.llm.taskLinks", 1_000_000)
 
 
-def _stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of some links, each with the smallest node that these links lead to."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     ends, parents = ends.reshape(2, -1), np.arange(len(nodes))
@@ -44,10 +44,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def unite(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in regroup(batches, capacity):
-            yield pa.record_batch(list(_stars(*(side.to_numpy() for side in batch.columns))), ["node", "root"])
+            yield pa.record_batch(list(stars(*(side.to_numpy() for side in batch.columns))), ["node", "root"])
 
-    stars = links.mapInArrow(unite, "node long, root long")
-    forest = stored(stars.groupBy("node").agg(F.collect_set("root").alias("roots")))
+    united = links.mapInArrow(unite, "node long, root long")
+    forest = stored(united.groupBy("node").agg(F.collect_set("root").alias("roots")))
     labels = forest.select("node", F.array_min("roots").alias("component"))
     rivals = forest.select(F.array_min("roots").alias("low"), F.explode("roots").alias("high"))
     bridges, n_bridges = counted(rivals.where(F.col("low") != F.col("high")).distinct())

@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 
 from basketlens import limits
 from basketlens.functions.numbers import bucket
-from basketlens.llm.arrays import Batches, each_row, offsets_of, pack, regroup, run_starts, sort_hashes, unpack, unsorted
+from basketlens.llm.arrays import (
+    Batches,
+    each_row,
+    offsets_of,
+    pack,
+    regroup,
+    run_starts,
+    sort_hashes,
+    unpack,
+    unsorted,
+)
 from basketlens.llm.corpus import stored
 
 # Keys that one task sums up.
@@ -116,7 +126,9 @@ def _answer(packets: pa.Table, relayed: pa.Table | None) -> pa.Table:
         n_distinct[0] = relayed["n_distinct"].to_numpy().sum()
     as_asked = unsorted(totals[np.cumsum(is_first) - 1], order)
     replies = [pack(part) for part in np.split(as_asked, offsets_of(list(map(len, keys)))[1:-1])]
-    return pa.table({"bucket": packets["bucket"], "block": packets["block"], "totals": replies, "n_distinct": n_distinct})
+    return pa.table(
+        {"bucket": packets["bucket"], "block": packets["block"], "totals": replies, "n_distinct": n_distinct}
+    )
 
 
 def _grouped(rows: DataFrame, number: str, groups: int) -> GroupedData:
@@ -143,7 +155,9 @@ def corpus_counts(blocks: DataFrame, tally: Tally, n_keys: int) -> Counts:
     buckets = limits.task_count(blocks, n_keys, BUCKET_KEYS.of(blocks))
     replies = stored(_replies(blocks, tally, buckets, FAN_OUT.of(blocks)))
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "totals")))["totals"]
-    return Counts(replies.groupBy("block").agg(in_order.alias("totals")), replies.agg(F.zeroifnull(F.sum("n_distinct"))))
+    return Counts(
+        replies.groupBy("block").agg(in_order.alias("totals")), replies.agg(F.zeroifnull(F.sum("n_distinct")))
+    )
 
 
 def rows_with_shared_keys(source: DataFrame, derive: Callable[[Batches], Batches], columns: Sequence[str]) -> DataFrame:

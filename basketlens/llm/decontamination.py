@@ -77,7 +77,7 @@ class Tolerance:
 
 
 def closest_end(pattern: str, text: str) -> tuple[int, int]:
-    """The least edit distance of ``pattern`` to a substring of ``text``, and where the first such ends (Myers, 1999)."""
+    """The least edit distance of ``pattern`` to a substring of ``text``, and its first end (Myers, 1999)."""
     places: dict[str, int] = {}
     for place, char in enumerate(pattern):
         places[char] = places.get(char, 0) | 1 << place

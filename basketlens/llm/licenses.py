@@ -171,7 +171,8 @@ class _Index:
         if sum(map(set(words).__contains__, template)) < self.needed[no]:
             return None
         word_starts, template_starts = (offsets_of([len(word) + 1 for word in side]) for side in (words, template))
-        diagonals = np.searchsorted(word_starts, places - start, "right") - np.searchsorted(template_starts, shifts, "right")
+        diagonals = np.searchsorted(word_starts, places - start, "right")
+        diagonals -= np.searchsorted(template_starts, shifts, "right")
         band = min(_BAND_WORDS, len(template) // 2)
         pairs = align(template, words, int(diagonals.min()) - band, int(diagonals.max()) + band)
         if len(pairs) < self.needed[no]:

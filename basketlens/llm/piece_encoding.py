@@ -94,7 +94,8 @@ def _transfer_matrices(batches: Batches, lattice: Lattice) -> Iterator[pa.Record
     for batch in regroup(batches, _BATCH_BYTES // 4, TEXT):
         lanes, entry_pieces, endings, overhangs = [], [], [], []
         for text, start, stop in zip(*batch.select([TEXT, "start", "stop"]).to_pydict().values()):
-            (entering, _, resumes), (leaving, departs, ends) = _states(lattice, text, start), _states(lattice, text, stop)
+            entering, _, resumes = _states(lattice, text, start)
+            leaving, departs, ends = _states(lattice, text, stop)
             points = code_points([text])[0]
             # All paths agree between two forced cuts. That stretch adds the same to every entry, so it is left out.
             forced = start + np.flatnonzero(lattice.forced_cuts(points)[start:stop])
@@ -106,7 +107,9 @@ def _transfer_matrices(batches: Batches, lattice: Lattice) -> Iterator[pa.Record
             entry_pieces.append(entering)
             overhangs.append(ends - stop)
 
-        paths = lattice.best_paths(np.concatenate(lanes), offsets_of(list(map(len, lanes))), np.concatenate(entry_pieces))
+        paths = lattice.best_paths(
+            np.concatenate(lanes), offsets_of(list(map(len, lanes))), np.concatenate(entry_pieces)
+        )
         cells = [np.reshape(np.broadcast_arrays(*ending), (3, -1)) for ending in endings]
         lane_nos, distances, leaving = np.hstack(cells)
         slots = paths.origins[lane_nos] + np.maximum(distances, 0)
@@ -134,7 +137,9 @@ def _encode_chunks(chunks: DataFrame, lattice: Lattice) -> DataFrame:
         partial(_transfer_matrices, lattice=lattice),
         "doc_id long, chunk_no long, matrix array<double>, overhangs array<long>",
     )
-    seams = matrices.groupBy(ID).applyInArrow(lambda doc: _seams(doc), "doc_id long, chunk_no long, taken long, added long")
+    seams = matrices.groupBy(ID).applyInArrow(
+        lambda doc: _seams(doc), "doc_id long, chunk_no long, taken long, added long"
+    )
     start, stop = F.col("start") + F.col("taken"), F.col("stop") + F.col("added")
     own_text = F.substr(TEXT, (start + 1).cast("int"), (stop - start).cast("int"))
     encoded = (
@@ -169,7 +174,8 @@ class _Decoder:
     def _spell(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(self.unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown)
-        starts, hidden = offsets_of(lists.value_lengths().fill_null(0).to_numpy()), np.flatnonzero(~self.is_visible[ids])
+        starts = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        hidden = np.flatnonzero(~self.is_visible[ids])
         ids, starts = np.delete(ids, hidden), starts - np.searchsorted(hidden, starts)
         ids[starts[:-1][np.diff(starts) > 0]] += self.size
         data, offsets = flat_bytes(self.surfaces.take(ids))

@@ -59,7 +59,9 @@ class _Merges:
         self.reachable, joints, history = {}, {}, []
         for piece, no in ids.items():
             halves = ((piece[:cut], piece[cut:]) for cut in range(1, len(piece)))
-            joints |= {ids[head] * self.size + ids[tail]: ranks[no] for head, tail in halves if head in ids and tail in ids}
+            joints |= {
+                ids[head] * self.size + ids[tail]: ranks[no] for head, tail in halves if head in ids and tail in ids
+            }
             parts = list(piece)
             while len(parts) > 1:
                 options = [rank_of.get(head + tail, _NEVER) for head, tail in zip(parts, parts[1:])]
@@ -206,6 +208,8 @@ class Lattice:
         buffers = [None, pa.py_buffer(cuts * points.itemsize), pa.py_buffer(points)]
         runs = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         data, run_offsets = flat_bytes(runs.dictionary)
-        ids, starts = self._backtrace(self.best_paths(data.view(np.uint32), run_offsets // points.itemsize, self.neutral))
+        ids, starts = self._backtrace(
+            self.best_paths(data.view(np.uint32), run_offsets // points.itemsize, self.neutral)
+        )
         encoded = pa.ListArray.from_arrays(starts.astype(np.int32), ids).take(runs.indices)
         return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, offsets)), encoded.values)

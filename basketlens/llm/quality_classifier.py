@@ -35,7 +35,9 @@ _TOLERANCE, _MAX_EPOCHS = 0.1, 1000
 
 # A token is a run of bytes of one kind: letters and digits, with all beyond ASCII; or other visible characters.
 _SPACE, _LETTER, _MARK = range(3)
-_KINDS = np.array([_SPACE if b <= 32 else _LETTER if b > 127 or chr(b).isalnum() else _MARK for b in range(256)], np.uint8)
+_KINDS = np.array(
+    [_SPACE if b <= 32 else _LETTER if b > 127 or chr(b).isalnum() else _MARK for b in range(256)], np.uint8
+)
 
 
 def _token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +60,8 @@ def indicators(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owners, tokens = _token_hashes(*flat_bytes(strings))
     adjacent = owners[:-1] == owners[1:]
     hashes = np.append(tokens, scramble(tokens[:-1] * np.uint64(3) + tokens[1:])[adjacent])
-    cells = np.append(owners, owners[1:][adjacent]) << FEATURE_BITS | (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    features = (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    cells = np.append(owners, owners[1:][adjacent]) << FEATURE_BITS | features
     cells.sort()
     cells = cells[run_starts(cells)]
     return cells >> FEATURE_BITS, cells & _FEATURES - 1
@@ -197,7 +200,8 @@ def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
             yield batch.select(["ticket", "label", "fold"]).append_column("features", lists)
 
     drawn = examples.where(F.col("ticket") <= int(last)).distinct()
-    return drawn.mapInArrow(featured, "ticket long, label int, fold int, features array<int>").toArrow().sort_by("ticket")
+    sample = drawn.mapInArrow(featured, "ticket long, label int, fold int, features array<int>")
+    return sample.toArrow().sort_by("ticket")
 
 
 def train(

@@ -127,10 +127,13 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMP
     trials = sample.select(TEXT, F.explode(F.lit(list(range(len(rules))))).alias("no"))
     verdict = F.coalesce(*(F.when(F.col("no") == no, rule.rejects(F.col(TEXT))) for no, rule in enumerate(rules)))
     before, after = (F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long") for _ in range(2))
-    timed = trials.select("no", F.struct(before.alias("before"), verdict.alias("verdict"), after.alias("after")).alias("t"))
+    timed = trials.select(
+        "no", F.struct(before.alias("before"), verdict.alias("verdict"), after.alias("after")).alias("t")
+    )
     # The median ignores pauses for compiling and for collecting garbage.
     cost = F.median(F.col("t.after") - F.col("t.before"))
-    measured = {no: figures for no, *figures in timed.groupBy("no").agg(F.count_if("t.verdict") / F.count("*"), cost).collect()}
+    per_rule = timed.groupBy("no").agg(F.count_if("t.verdict") / F.count("*"), cost)
+    measured = {no: figures for no, *figures in per_rule.collect()}
     estimates = (Estimate(rule, *measured.get(no, (0.0, 0.0))) for no, rule in enumerate(rules))
     return sorted(estimates, key=lambda found: (-found.rejected_share / max(found.nanoseconds, 1), found.nanoseconds))
 

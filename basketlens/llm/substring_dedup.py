@@ -25,10 +25,19 @@ from pyspark.sql import functions as F
 from basketlens import limits
 from basketlens.functions.numbers import bucket
 from basketlens.llm import bwt
-from basketlens.llm.arrays import CACHED_BYTES, Batches, flat_bytes, gram_hashes, minimizers, regroup, run_starts, scramble
+from basketlens.llm.arrays import (
+    CACHED_BYTES,
+    Batches,
+    flat_bytes,
+    gram_hashes,
+    minimizers,
+    regroup,
+    run_starts,
+    scramble,
+)
 from basketlens.llm.corpus import ID, TEXT, attach, identified_texts, stored
 from basketlens.llm.counting import rows_with_shared_keys
-from basketlens.operators.joins import lookup, salted_join
+from basketlens.operators.joins import salted_join
 
 WINDOW_BYTES = 200
 
@@ -121,7 +130,9 @@ def _with_content(segments: DataFrame, strings: DataFrame) -> DataFrame:
     fields = [name for name in segments.columns if name != ID]
     wanted = segments.groupBy(ID).agg(F.collect_list(F.struct(*fields)).alias("wanted"))
     sources = attach(strings.select(ID, "content"), segments.select(ID).distinct(), "left_semi")
-    cut = F.transform("wanted", lambda part: part.withField("content", F.substr("content", part.start + 1, part.length)))
+    cut = F.transform(
+        "wanted", lambda part: part.withField("content", F.substr("content", part.start + 1, part.length))
+    )
     return sources.join(wanted.hint("merge"), ID).select(ID, F.inline_outer(cut))
 
 
@@ -148,7 +159,9 @@ def _repeated_spans(strings: DataFrame, window: int, anchors: Sequence[int]) ->
         segments = _with_content(undecided.where("crowded").select(ID, "start", "length", "copies"), strings)
         numbered = stored(segments.withColumn("segment", F.monotonically_increasing_id()))
         inner = _repeated_spans(numbered.select(F.col("segment").alias(ID), "content", "copies"), window, anchors[1:])
-        placed = inner.toDF("segment", "low", "high").join(numbered.where(F.col("copies") == 1).hint("merge"), "segment")
+        placed = inner.toDF("segment", "low", "high").join(
+            numbered.where(F.col("copies") == 1).hint("merge"), "segment"
+        )
         spans = spans.union(placed.select(ID, F.col("start") + F.col("low"), F.col("start") + F.col("high")))
     return spans
 
@@ -168,8 +181,8 @@ def _without(content: bytes, ranges: list[dict]) -> tuple[bytes, list[dict]]:
 def _cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
     span_lists = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
     for batch in regroup(batches, 8 * CACHED_BYTES, "content"):
-        contents = batch["content"].to_pylist()
-        kept, spans = zip(*(_without(content, found or []) for content, found in zip(contents, batch["ranges"].to_pylist())))
+        contents, ranges = batch["content"].to_pylist(), batch["ranges"].to_pylist()
+        kept, spans = zip(*(_without(content, found or []) for content, found in zip(contents, ranges)))
         sizes = list(map(len, contents))
         yield pa.record_batch({ID: batch[ID], "n_bytes": sizes, "spans": pa.array(spans, span_lists), "kept": kept})
 
@@ -194,4 +207,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     touched = stored(spans.select(ID).distinct())
     changed = attach(strings, touched, "left_semi").join(ranges.hint("merge"), ID)
     marked = changed.unionByName(attach(strings, touched, "left_anti"), allowMissingColumns=True)
-    return marked.mapInArrow(_cut_out, "doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary")
+    return marked.mapInArrow(
+        _cut_out, "doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary"
+    )

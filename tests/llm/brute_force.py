@@ -79,7 +79,9 @@ def duplicate_lines(texts: dict[int, str], shingle_chars: int = 7, threshold: fl
     for doc_id, text in texts.items():
         for no, line in enumerate(text.split("\n")):
             if line := line.strip(" \t\x0b\x0c\r").lower():
-                sets[doc_id, no] = {line[at : at + shingle_chars] for at in range(max(len(line) - shingle_chars + 1, 1))}
+                sets[doc_id, no] = {
+                    line[at : at + shingle_chars] for at in range(max(len(line) - shingle_chars + 1, 1))
+                }
     alike = ((a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold)
     return sorted((*place, *kept) for place, kept in components(sets, alike).items() if place != kept)
 

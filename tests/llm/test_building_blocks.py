@@ -81,7 +81,9 @@ def test_one_row_per_id_keeps_all_columns(spark):
     docs = documents(spark, odd_rows())
     chosen = corpus.one_row_per_id(docs)
     assert chosen.columns == docs.columns
-    assert [(doc_id, text or "") for doc_id, text in rows(chosen, "doc_id", "text")] == sorted(by_id(odd_rows()).items())
+    assert [
+        (doc_id, text or "") for doc_id, text in rows(chosen, "doc_id", "text")
+    ] == sorted(by_id(odd_rows()).items())
 
 
 def test_a_table_is_attached_by_broadcast_only_within_the_size_limit(spark, configure):

@@ -26,7 +26,10 @@ def test_target_recall_is_reached_at_the_full_allowance(spark, edit_rate):
     items = [prose(no, 5 + no * no // 10) for no in range(50)]
     planted = [edited(item, tolerance.edits(len(item)), no) for no, item in enumerate(items * 20)]
     too_far = [edited(item, len(item), 0) for item in items] + [item[: len(item) // 2] for item in items]
-    texts = [f"{prose(100 + no, no % 7)} {passage} {prose(5000 + no, no % 5)}" for no, passage in enumerate(planted + too_far)]
+    texts = [
+        f"{prose(100 + no, no % 7)} {passage} {prose(5000 + no, no % 5)}"
+        for no, passage in enumerate(planted + too_far)
+    ]
     docs, benchmark = documents(spark, enumerate(texts)), _benchmark(spark, enumerate(items))
     found = decontamination.find_contamination(docs, benchmark, tolerance).collect()
 
@@ -34,14 +37,22 @@ def test_target_recall_is_reached_at_the_full_allowance(spark, edit_rate):
     true = {(no, no % 50, edits) for no, edits in enumerate(distances) if edits <= tolerance.edits(len(items[no % 50]))}
     assert {row[:3] for row in found} <= true and len(found) >= tolerance.recall * len(true) > 950
     for row in found[:100]:
-        assert decontamination.closest_end(items[row.item_id], fold(texts[row.doc_id][row.start : row.stop]))[0] == row.edits
+        passage = fold(texts[row.doc_id][row.start : row.stop])
+        assert decontamination.closest_end(items[row.item_id], passage)[0] == row.edits
 
 
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, configure):
     configure(decontamination.BENCHMARK_BYTES.key, 200)
     first, second, filler = "What is the capital of the old kingdom?", prose(1, 20), prose(2, 400_000)
     items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "too short")]
-    texts = [first, f"Q: {first.upper().replace(' ', '!! ')} {first}", f"{filler} {second}", first[:20], first[20:], "too short"]
+    texts = [
+        first,
+        f"Q: {first.upper().replace(' ', '!! ')} {first}",
+        f"{filler} {second}",
+        first[:20],
+        first[20:],
+        "too short",
+    ]
     docs, benchmark = documents(spark, [*enumerate(texts), (None, first), *odd_rows()], 1), _benchmark(spark, items)
     assert rows(decontamination.find_contamination(docs, benchmark)) == [
         (None, 1, 0, 38, 0, 38),

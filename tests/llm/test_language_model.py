@@ -20,7 +20,9 @@ def _assert_baseline(scored, texts, held_out):
     assert sorted(row.doc_id for row in scored) == sorted(texts)
     for row in scored:
         assert row.held_out == (row.doc_id in held_out)
-        assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == pytest.approx(expected[row.doc_id], 1e-10)
+        assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == pytest.approx(
+            expected[row.doc_id], 1e-10
+        )
 
 
 def _interpolated(texts, held_out):

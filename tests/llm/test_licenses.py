@@ -25,7 +25,9 @@ def test_a_wide_band_gives_the_best_local_alignment(template, words):
     table = [[0] * (len(words) + 1) for _ in range(len(template) + 1)]
     for a, wanted in enumerate(template):
         for b, word in enumerate(words):
-            table[a + 1][b + 1] = max(0, table[a][b] + (2 if word == wanted else -1), table[a][b + 1] - 1, table[a + 1][b] - 1)
+            table[a + 1][b + 1] = max(
+                0, table[a][b] + (2 if word == wanted else -1), table[a][b + 1] - 1, table[a + 1][b] - 1
+            )
     pairs = licenses.align(template, words, -15, 20)
     skipped = sum(max(c - a, d - b) - 1 for (a, b), (c, d) in zip(pairs, pairs[1:]))
     assert all(template[a] == words[b] for a, b in pairs) and 2 * len(pairs) - skipped == max(map(max, table))
@@ -34,14 +36,24 @@ def test_a_wide_band_gives_the_best_local_alignment(template, words):
 def test_every_template_is_recognised_as_itself(spark):
     before = prose(0, 30) + "\n"
     texts = [f"{before}{text.upper()}\n{prose(1, 30)}" for _, text in TEMPLATES]
-    found = rows(licenses.scan_licenses(documents(spark, enumerate(texts))), "doc_id", "license", "coverage", "start", "stop")
+    found = rows(
+        licenses.scan_licenses(documents(spark, enumerate(texts))), "doc_id", "license", "coverage", "start", "stop"
+    )
     spans = [(len(before), len(before + text.rstrip("./"))) for _, text in TEMPLATES]
     assert found == [(no, name, 1.0, *spans[no]) for no, (name, _) in enumerate(TEMPLATES)]
 
 
 def test_altered_partial_repeated_and_odd_texts(spark):
-    altered = _MIT.replace("AUTHORS", "EXAMPLE COMPANY AND ITS STAFF").replace("sublicense, ", "").replace("\n", "\n * ")
-    texts = [altered, _MIT[: len(_MIT) // 2], f"{_MIT} {_MIT}", "Not under the Apache License, Version 1.1", "all rights"]
+    altered = _MIT.replace(
+        "AUTHORS", "EXAMPLE COMPANY AND ITS STAFF"
+    ).replace("sublicense, ", "").replace("\n", "\n * ")
+    texts = [
+        altered,
+        _MIT[: len(_MIT) // 2],
+        f"{_MIT} {_MIT}",
+        "Not under the Apache License, Version 1.1",
+        "all rights",
+    ]
     texts += ["All rights reserved. " * 3, f"{prose(0, 200_000)} Licensed under CC BY-SA 3.0"]
     docs = documents(spark, [*enumerate(texts), (None, "ALL RIGHTS RESERVED"), *odd_rows()])
     found = licenses.scan_licenses(docs).orderBy("doc_id", "start").collect()
@@ -68,5 +80,7 @@ def test_sample_corpus(spark):
         "CC-BY-NC-4.0": "under CC BY-NC 4.0",
         TEMPLATES[0].license: "All rights reserved",
     }
-    expected = {(no, name) for no, text in sample_rows() for name, phrase in phrases.items() if phrase.lower() in text.lower()}
+    expected = {
+        (no, name) for no, text in sample_rows() for name, phrase in phrases.items() if phrase.lower() in text.lower()
+    }
     assert set(rows(queries.license_findings(spark, sample_data("sf0.01")), "doc_id", "license")) == expected != set()

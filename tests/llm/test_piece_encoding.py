@@ -27,7 +27,9 @@ def lattice():
 
 @given(st.lists(st.text() | st.text(" =-*.ertha\n", max_size=80), max_size=4))
 def test_best_path_is_the_byte_pair_encoding(lattice, texts):
-    assert lattice.encode([PROCESSOR.normalize(text) for text in texts]).to_pylist() == list(map(PROCESSOR.encode, texts))
+    assert lattice.encode([PROCESSOR.normalize(text) for text in texts]).to_pylist() == list(
+        map(PROCESSOR.encode, texts)
+    )
 
 
 def test_best_path_through_random_runs_of_pieces(lattice):
@@ -69,7 +71,9 @@ def test_unigram_paths_have_the_best_possible_score(spark, lattice):
 def test_decoding_of_odd_ids(spark):
     words, half_a_character = PROCESSOR.encode(" two words"), [PROCESSOR.piece_to_id("<0xE6>")]
     lists = [None, [], [1, *words, 2], half_a_character, [None, -1, 10**6]]
-    decoded = spark.createDataFrame(list(enumerate(lists)), "no int, ids array<int>").select("no", piece_encoding.decode("ids", MODEL))
+    decoded = spark.createDataFrame(list(enumerate(lists)), "no int, ids array<int>").select(
+        "no", piece_encoding.decode("ids", MODEL)
+    )
     assert [text for _, text in rows(decoded)] == ["", "", " two words", "�", PROCESSOR.decode([0, 0, 0])]
 
 

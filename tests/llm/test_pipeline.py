@@ -21,7 +21,12 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     clean = {no: prose(100 + no, 120, 300) for no in range(60)}
     junk = {no: prose(no, 120, 300).replace(" ", "$$$ ") for no in range(60, 80)}
     item, own_line = prose(900, 25, 300), prose(901, 100, 300)
-    special = {80: f"{clean[0]}\n{own_line}", 81: clean[1], 82: clean[2].replace(" ", "  "), 83: f"{prose(902, 90, 300)} {item}"}
+    special = {
+        80: f"{clean[0]}\n{own_line}",
+        81: clean[1],
+        82: clean[2].replace(" ", "  "),
+        83: f"{prose(902, 90, 300)} {item}",
+    }
     labels = [(no, int(no in clean)) for no in range(75)]
     docs = _write_tables(spark, tmp_path, [*(clean | junk | special).items(), *odd_rows()], labels, [(0, item)])
 

@@ -29,7 +29,9 @@ def test_coordinate_descent_minimises_the_hinge_loss():
     random = np.random.default_rng(0)
     points = random.normal(size=(60, 3))
     signs = np.sign(points @ [1, -2, 0.5] + 0.3 + random.normal(size=60))
-    weights, bias = quality_classifier.dual_coordinate_descent([(np.arange(3), row) for row in points], signs, 1.0, 1e-7)
+    weights, bias = quality_classifier.dual_coordinate_descent(
+        [(np.arange(3), row) for row in points], signs, 1.0, 1e-7
+    )
 
     def objective(model):
         return model @ model / 2 + np.maximum(1 - signs * (points @ model[:3] + model[3]), 0).sum()
@@ -68,7 +70,8 @@ def test_empty_table(spark):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):
-    quality, scored = dict(sample_rows("labels", "sf0.1")), queries.quality_scores(spark, sample_data("sf0.1")).collect()
+    quality = dict(sample_rows("labels", "sf0.1"))
+    scored = queries.quality_scores(spark, sample_data("sf0.1")).collect()
     assert len(scored) == len(sample_rows(scale="sf0.1")) and all(row.predicted == (row.score >= 0.3) for row in scored)
     for label in (0, 1):
         predicted = [row.predicted for row in scored if row.held_out and quality.get(row.doc_id) == label]

@@ -41,7 +41,9 @@ def test_each_further_rule_rejects_its_kind_of_junk(spark):
         "placeholder": " ".join([*words, "Lorem ipsum"]),
     }
     cascade = [Estimate(rule, 0, 0) for rule in quality_rules.FURTHER_RULES]
-    verdicts = documents(spark, enumerate(junk.values())).select("doc_id", quality_rules.first_rejection(cascade, F.col("text")))
+    verdicts = documents(spark, enumerate(junk.values())).select(
+        "doc_id", quality_rules.first_rejection(cascade, F.col("text"))
+    )
     assert rows(verdicts) == list(enumerate(junk))
 
 

@@ -43,4 +43,6 @@ def test_empty_table(spark):
 
 
 def test_sample_corpus(spark):
-    assert rows(queries.simhash_groups(spark, sample_data("sf0.01"))) == brute_force.simhash_groups(by_id(sample_rows()))
+    assert rows(
+        queries.simhash_groups(spark, sample_data("sf0.01"))
+    ) == brute_force.simhash_groups(by_id(sample_rows()))

@@ -24,7 +24,9 @@ def _transform(strings):
 @given(_STRINGS)
 def test_transform_equals_sorting_all_suffixes(strings):
     coded = [[byte + 1 for byte in string.encode()] + [0] for string in strings]
-    suffixes = sorted((symbols[at:], no, symbols[at - 1]) for no, symbols in enumerate(coded) for at in range(len(symbols)))
+    suffixes = sorted(
+        (symbols[at:], no, symbols[at - 1]) for no, symbols in enumerate(coded) for at in range(len(symbols))
+    )
     assert _transform(strings).tolist() == [before for *_, before in suffixes]
 
 

@@ -30,7 +30,11 @@ def test_round_trip_with_revisits_loaded_and_streamed(spark, tmp_path, configure
     warc.write_archives(_pages(spark, given), str(folder))
     records = warc.read_archives(spark, str(folder))
     expected = [
-        (f"<urn:page:{no}>", len(text.encode()), *(("revisit", "<urn:page:4>", b"") if no in (0, 2) else ("response", None, text.encode())))
+        (
+            f"<urn:page:{no}>",
+            len(text.encode()),
+            *(("revisit", "<urn:page:4>", b"") if no in (0, 2) else ("response", None, text.encode())),
+        )
         for no, text in by_id(given).items()
     ]
     assert rows(records, "record_id", "payload_bytes", "record_type", "refers_to", "payload") == sorted(expected)
@@ -59,7 +63,12 @@ def test_faults_are_reported_where_they_lie(spark, tmp_path):
         (b"hello", b"jello"): "the payload does not have the stated digest",
     }
     sound = compress(_RECORD)
-    files = [b"".join(compress(_RECORD.replace(*change)) for change in faults) + sound, sound + sound[:-9], sound[:-1] + b"?", b""]
+    files = [
+        b"".join(compress(_RECORD.replace(*change)) for change in faults) + sound,
+        sound + sound[:-9],
+        sound[:-1] + b"?",
+        b"",
+    ]
     for no, content in enumerate(files):
         (tmp_path / f"{no}.warc.zst").write_bytes(content)
 
@@ -74,7 +83,9 @@ def test_an_uncompressed_dictionary_is_loaded(spark, tmp_path):
     dictionary = zstandard.train_dictionary(2000, [_RECORD + prose(no, 20).encode() for no in range(200)])
     head = struct.pack("<II", 0x184D2A5D, len(dictionary.as_bytes())) + dictionary.as_bytes()
     (tmp_path / "a.warc.zst").write_bytes(head + zstandard.ZstdCompressor(dict_data=dictionary).compress(_RECORD))
-    assert rows(warc.read_archives(spark, str(tmp_path)), "offset", "record_id", "payload") == [(len(head), "<urn:test:1>", b"hello")]
+    assert rows(warc.read_archives(spark, str(tmp_path)), "offset", "record_id", "payload") == [
+        (len(head), "<urn:test:1>", b"hello"),
+    ]
 
 
 def test_empty_table(spark, tmp_path):
@@ -83,6 +94,8 @@ def test_empty_table(spark, tmp_path):
 
 
 def test_query_equals_its_sql(spark, tmp_path):
-    _pages(spark, enumerate([None, "", "a" * 1000, "a" * 1000, "b", "b"])).write.parquet(str(tmp_path / "pages.parquet"))
+    _pages(spark, enumerate([None, "", "a" * 1000, "a" * 1000, "b", "b"])).write.parquet(
+        str(tmp_path / "pages.parquet")
+    )
     for data_dir in (sample_data("sf0.01"), str(tmp_path)):
         assert_same_rows(queries.archived_pages(spark, data_dir), run_sql(data_dir, queries_sql.ARCHIVED_PAGES))
