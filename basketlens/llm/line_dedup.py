@@ -9,7 +9,7 @@ those that this leaves outside the bucket's main group are compared with all oth
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,18 @@ from pyspark.sql import functions as F
 
 from basketlens import limits
 from basketlens.functions.numbers import bucket, every_bucket
-from basketlens.llm.arrays import CACHED_BYTES, Batches, code_points, gram_hashes, offsets_of, ranges, regroup, scramble
-from basketlens.llm.components import connected_components
+from basketlens.llm.arrays import (
+    CACHED_BYTES,
+    Batches,
+    code_points,
+    gram_hashes,
+    offsets_of,
+    regroup,
+    run_starts,
+    scramble,
+    sort_hashes,
+)
+from basketlens.llm.components import connected_components, stars
 from basketlens.llm.corpus import ID, TEXT, WHITE_SPACE, WORD, attach, let, one_row_per_id, stored, texts
 from basketlens.llm.counting import rows_with_shared_keys
 from basketlens.operators.joins import lookup, salted_join
@@ -30,7 +40,7 @@ from basketlens.sources.storage import counted
 TILE_LINES = limits.Limit("spark.basketlens.llm.tileLines", 128)
 
 _PLACE = (ID, "line_no")
-_TILES_AT_ONCE = 64
+_TILES_AT_ONCE, _COLUMNS_AT_ONCE = 64, 2**14
 
 
 @dataclass(frozen=True)
@@ -56,23 +66,52 @@ class LineSimilarity:
         """The line as it is compared, filled up to one shingle with a character that no line holds."""
         return line.strip(WHITE_SPACE).lower().ljust(self.shingle_chars, "\n")
 
-    def shingles(self, line: str) -> set[str]:
-        """The line's distinct shingles."""
-        line, length = self.normalize(line), self.shingle_chars
-        return {line[start : start + length] for start in range(len(line) - length + 1)}
-
-    def holds(self, first: set[str], second: set[str]) -> bool:
-        """Whether two sets of shingles reach the threshold."""
-        if min(len(first), len(second)) / max(len(first), len(second)) < self.threshold:
-            return False
-        common = len(first & second)
-        return common / (len(first) + len(second) - common) >= self.threshold
-
-    def band_keys(self, lines: list[str]) -> np.ndarray:
-        """For each line and band, a hash of that band of the line's signature."""
+    def _shingles(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit hashes of all shingles of the lines, and how many each line has."""
         points, offsets = code_points([self.normalize(line) for line in lines])
-        counts = np.diff(offsets) - self.shingle_chars + 1
-        hashes = scramble(gram_hashes(points, self.shingle_chars)[ranges(offsets[:-1], counts)]).astype(np.uint32)
+        straddling = (offsets[1:-1, None] - np.arange(1, self.shingle_chars)).ravel()
+        return np.delete(gram_hashes(points, self.shingle_chars), straddling), np.diff(offsets) - self.shingle_chars + 1
+
+    def holds_in_pairs(self, first: Sequence[str], second: Sequence[str]) -> np.ndarray:
+        """For each two lines at the same place in the lists, whether their sets of shingles reach the threshold."""
+        pair_bits = np.uint64(len(first).bit_length())
+        labels = np.arange(len(first), dtype=np.uint64) << np.uint64(64) - pair_bits
+
+        def as_sets(labelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            labelled.sort()
+            distinct = labelled[run_starts(labelled)]
+            return distinct, np.diff(np.searchsorted(distinct, labels), append=len(distinct))
+
+        (left, n_left), (right, n_right) = (
+            as_sets(hashes >> pair_bits | np.repeat(labels, counts)) for hashes, counts in map(
+                self._shingles, (first, second)
+            )
+        )
+        _, n_either = as_sets(np.append(left, right))
+        return (n_left + n_right - n_either) / n_either >= self.threshold
+
+    def holds_in_tile(self, left: Sequence[str], right: Sequence[str]) -> np.ndarray:
+        """The same for every line on the left with every line on the right."""
+        hashes, counts = self._shingles([*left, *right])
+        ordered, order = sort_hashes(hashes)
+        lines = np.repeat(np.arange(len(counts)), counts)[order]
+        distinct = run_starts(ordered, lines)
+        is_first, lines = run_starts(ordered[distinct]), lines[distinct]
+        # Only shingles that several lines have need a column, and only so many columns are filled at once.
+        sizes, shared = np.bincount(lines), ~(is_first & np.append(is_first[1:], True))
+        lines, columns = lines[shared], np.cumsum(is_first[shared]) - 1
+        common = np.zeros((len(left), len(right)))
+        for part in np.split(np.arange(len(lines)), np.flatnonzero(run_starts(columns // _COLUMNS_AT_ONCE)))[1:]:
+            has = np.zeros((len(counts), columns[part[-1]] % _COLUMNS_AT_ONCE + 1), np.float32)
+            has[lines[part], columns[part] % _COLUMNS_AT_ONCE] = 1
+            common += has[: len(left)] @ has[len(left) :].T
+        return common / (sizes[: len(left), None] + sizes[len(left) :] - common) >= self.threshold
+
+    def band_keys(self, lines: Sequence[str]) -> np.ndarray:
+        """For each line and band, a hash of that band of the line's signature."""
+        hashes, counts = self._shingles(lines)
+        hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+        hashes ^= hashes >> np.uint32(15)
         starts, permuted = offsets_of(counts)[:-1], np.empty_like(hashes)
         factors = np.random.default_rng(self.seed).integers(2**32, size=self.band_rows * self.bands, dtype=np.uint32)
         signatures = [np.minimum.reduceat(np.multiply(hashes, factor, permuted), starts) for factor in factors | 1]
@@ -119,61 +158,49 @@ def _candidates(docs: DataFrame, copies: DataFrame, similarity: LineSimilarity)
         lambda lines: F.transform("line_nos", lambda no: F.struct(no.alias("line_no"), lines[no].alias("line"))),
     )
     fetched = attach(docs, _line_numbers(bucketed)).select(ID, F.inline_outer(wanted))
-    return stored(fetched.join(bucketed.hint("merge"), list(_PLACE)).withColumn("node", F.monotonically_increasing_id()))
-
-
-def _tile_links(left: list[dict], right: list[dict], similarity: LineSimilarity) -> Iterator[tuple[int, int]]:
-    """Enough links between groups to connect all that have similar lines on the two sides of a tile."""
-    outsiders = [(member["group"], similarity.shingles(member["line"])) for member in left]
-    merged = {member["group"]: member["group"] for member in left + right}
-
-    def find(group: int) -> int:
-        while merged[group] != group:
-            merged[group] = group = merged[merged[group]]
-        return group
+    return stored(
+        fetched.join(bucketed.hint("merge"), list(_PLACE)).withColumn("node", F.monotonically_increasing_id())
+    )
 
-    for member in right:
-        shingles = similarity.shingles(member["line"])
-        for group, others in outsiders:
-            # Two outsiders meet twice, once on either side.
-            is_due = member["main"] or group < member["group"]
-            if is_due and find(group) != find(member["group"]) and similarity.holds(others, shingles):
-                merged[find(group)] = find(member["group"])
-                yield group, member["group"]
 
+def _pivot_links(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The links of lines with the first line of any of their buckets. Two lines are compared only once."""
 
-def _verified(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = (tile for few in regroup([batch], _TILES_AT_ONCE) for tile in zip(*few.to_pydict().values()))
-            links = np.array([link for left, right in sides for link in _tile_links(left, right, similarity)], np.int64)
-            yield pa.record_batch(list(links.reshape(-1, 2).T), ["node", "other"])
+        for batch in regroup(batches, CACHED_BYTES // 2, "line"):
+            alike = similarity.holds_in_pairs(batch["line"].to_pylist(), batch["pivot_line"].to_pylist())
+            yield batch.select(["node", "pivot"]).filter(alike)
+
+    members, contents = lines.select("node", F.explode("buckets").alias("bucket")), lines.select("node", "line")
+    pairs = lookup(members, members.groupBy("bucket").agg(F.min("node").alias("pivot")), "bucket")
+    pairs = stored(pairs.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct())
+    with_pivot = salted_join(pairs, contents.toDF("pivot", "pivot_line"), ["pivot"])
+    return with_pivot.join(contents.hint("merge"), "node").mapInArrow(verify, "node long, pivot long")
 
-    return tiles.select("left", "right").mapInArrow(verify, "node long, other long")
 
+def _tile_links(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Just enough links to connect the groups that have similar lines on the two sides of a tile."""
 
-def _member(group: str, line: str, main: Column) -> Column:
-    return F.struct(F.col(group).alias("group"), F.col(line).alias("line"), main.alias("main"))
+    def links(tile: dict) -> np.ndarray:
+        sides = [tile["left"], tile["right"]]
+        alike = np.nonzero(similarity.holds_in_tile(*([member["line"] for member in side] for side in sides)))
+        groups = (np.array([member["component"] for member in side]) for side in sides)
+        return np.stack(stars(*(side[places] for side, places in zip(groups, alike))))
 
+    def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for few in regroup(batches, _TILES_AT_ONCE):
+            yield pa.record_batch(list(np.hstack([links(tile) for tile in few.to_pylist()])), ["node", "root"])
 
-def _pivot_tiles(lines: DataFrame) -> DataFrame:
-    """Each line against the first line of each of its buckets, once however many buckets they share."""
-    members = lines.select("node", F.explode("buckets").alias("bucket"))
-    pairs = lookup(members, members.groupBy("bucket").agg(F.min("node").alias("pivot")), "bucket")
-    pairs = stored(pairs.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct())
-    contents = lines.select("node", "line")
-    with_pivot = salted_join(pairs, contents.toDF("pivot", "pivot_line"), ["pivot"])
-    return with_pivot.join(contents.hint("merge"), "node").select(
-        F.array(_member("node", "line", F.lit(False))).alias("left"),
-        F.array(_member("pivot", "pivot_line", F.lit(True))).alias("right"),
-    )
+    return tiles.select("left", "right").mapInArrow(verify, "node long, root long")
 
 
 def _remaining_tiles(lines: DataFrame, groups: DataFrame) -> DataFrame | None:
     """In buckets that still span several groups, the lines outside the largest group against all members."""
     grouped = lookup(lines, groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = grouped.select("node", "line", "component", F.explode("buckets").alias("bucket"))
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"))
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")
+    )
     split = parts.groupBy("bucket").agg(
         F.max_by("component", "n").alias("main"),
         F.sum("n").alias("n_right"),
@@ -191,7 +218,7 @@ def _remaining_tiles(lines: DataFrame, groups: DataFrame) -> DataFrame | None:
     def side(rows: DataFrame, name: str, other: str) -> DataFrame:
         own, others = (F.ceil(F.col(f"n_{which}") / TILE_LINES.of(rows)) for which in (name, other))
         chunks = rows.groupBy("bucket", bucket(own, "node").alias(f"{name}_no"), others.alias("others"))
-        gathered = chunks.agg(F.collect_list(_member("component", "line", is_main)).alias(name))
+        gathered = chunks.agg(F.collect_list(F.struct("component", "line")).alias(name))
         return gathered.withColumn(f"{other}_no", every_bucket(F.col("others"))).drop("others")
 
     left, right = side(members.where(~is_main), "left", "right"), side(members, "right", "left")
@@ -200,9 +227,9 @@ def _remaining_tiles(lines: DataFrame, groups: DataFrame) -> DataFrame | None:
 
 def _near_copies(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``(doc_id, line_no, kept)`` for candidates that are not the first line of their group."""
-    groups = stored(connected_components(_verified(_pivot_tiles(lines), similarity)))
+    groups = stored(connected_components(stored(_pivot_links(lines, similarity))))
     if (tiles := _remaining_tiles(lines, groups)) is not None:
-        groups = connected_components(groups.union(stored(_verified(tiles, similarity))))
+        groups = connected_components(groups.union(stored(_tile_links(tiles, similarity))))
     placed = stored(lines.select("node", *_PLACE).join(groups.hint("merge"), "node"))
     firsts = placed.groupBy("component").agg(F.min(F.struct(*_PLACE)).alias("kept"))
     return lookup(placed, firsts, "component").where(F.struct(*_PLACE) != F.col("kept")).select(*_PLACE, "kept")
@@ -214,7 +241,7 @@ def _exact_and_near_copies(docs: DataFrame, similarity: LineSimilarity) -> tuple
 
 
 def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """``(doc_id, line_no, kept_doc_id, kept_line_no)``: each line that ``dedup_lines`` removes, and the one that stays."""
+    """``(doc_id, line_no, kept_doc_id, kept_line_no)``: each removed line, and the one that stays for it."""
     copies, near = _exact_and_near_copies(one_row_per_id(texts(docs)), similarity)
     followed = lookup(copies, near.select(F.struct(*_PLACE).alias("first"), "kept"), "first", "left")
     removed = near.unionByName(followed.select(*_PLACE, F.coalesce("kept", "first").alias("kept")))
@@ -248,7 +275,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     """
     removed = F.coalesce("line_nos", F.array().cast("array<int>"))
     return _with_removed_lines(texts(docs), similarity).select(
-        ID, _remaining_text().alias(TEXT), F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines")
+        ID, _remaining_text().alias(TEXT), F.size(removed).cast("long").alias("n_removed"), removed.alias(
+            "removed_lines"
+        )
     )
 
 

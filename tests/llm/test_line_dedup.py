@@ -1,6 +1,10 @@
 """Fuzzy line deduplication."""
 
+from itertools import product
+
 import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
 
 from basketlens.llm import line_dedup
 from tests.llm import brute_force
@@ -13,30 +17,38 @@ def test_first_line_of_each_group_stays(spark):
     drifting = [prose(3, 90)[start : start + 400] for start in range(0, 150, 25)]
     texts = [f"{line}\n\nMenu\n{line}\n", f"menu \r\n{edited(line, 2, 0)}\n\n{prose(7, 9)}", edited(line, 20, 0)]
     texts += [long_line, edited(long_line, 50, 0), "\n".join(drifting)]
-    given = [*enumerate(texts), *odd_rows()]
-    removed = [place[:2] for place in brute_force.duplicate_lines(by_id(given))]
+    docs = [*enumerate(texts), *odd_rows()]
+    removed = [place[:2] for place in brute_force.duplicate_lines(by_id(docs))]
     assert {(0, 3), (1, 0), (1, 1), (4, 0), (5, 5)} <= set(removed) and (2, 0) not in removed
 
     expected = []
-    for doc_id, text in sorted(by_id(given).items()):
+    for doc_id, text in sorted(by_id(docs).items()):
         gone = [no for owner, no in removed if owner == doc_id]
         kept = [line for no, line in enumerate(text.split("\n")) if no not in gone]
         expected.append((doc_id, "\n".join(kept), len(gone), gone))
-    assert rows(line_dedup.dedup_lines(documents(spark, given))) == expected
+    assert rows(line_dedup.dedup_lines(documents(spark, docs))) == expected
 
 
 def test_crowded_buckets_lose_no_link(spark, configure, tight_limits, no_broadcasts):
     configure(line_dedup.TILE_LINES.key, 8)
-    given = [(no, f"{edited(prose(no % 2, 25), no % 5, no)}\nthe same footer") for no in range(150)]
+    docs = [(no, f"{edited(prose(no % 2, 25), no % 5, no)}\nthe same footer") for no in range(150)]
     # Bands of one row gather whole families of lines, most of which do not resemble their bucket's pivot.
     coarse = line_dedup.LineSimilarity(band_rows=1, recall=1 - 1e-6)
-    assert rows(line_dedup.duplicate_lines(documents(spark, given), coarse)) == brute_force.duplicate_lines(by_id(given))
+    assert rows(line_dedup.duplicate_lines(documents(spark, docs), coarse)) == brute_force.duplicate_lines(by_id(docs))
+
+
+@given(st.lists(st.text("abAé", min_size=1, max_size=12), min_size=1, max_size=6))
+def test_pairs_and_tiles_are_verified_by_exact_jaccard_similarity(lines):
+    similarity, pairs = line_dedup.LineSimilarity(3, 0.5), list(product(lines, lines[::2]))
+    expected = [bool(brute_force.duplicate_lines(dict(enumerate(pair)), 3, 0.5)) for pair in pairs]
+    assert similarity.holds_in_pairs(*zip(*pairs)).tolist() == expected
+    assert similarity.holds_in_tile(lines, lines[::2]).ravel().tolist() == expected
 
 
 def test_banding_reaches_its_recall_near_the_threshold_and_parts_strangers():
     similarity = line_dedup.LineSimilarity()
     pairs = [(line, edited(line, 4, no)) for no in range(3000) for line in [prose(no, 38)]]
-    close = [pair for pair in pairs if similarity.holds(*map(similarity.shingles, pair))]
+    close = [pair for pair, alike in zip(pairs, similarity.holds_in_pairs(*zip(*pairs))) if alike]
     first, second = (similarity.band_keys(side) for side in zip(*close))
     assert len(close) > 1000 and (first == second).any(axis=1).mean() >= similarity.recall
     assert len(np.unique(first)) == first.size
