@@ -25,11 +25,17 @@ def top_rows(df: DataFrame, order: Ordering, k: int, rank: str = "rank") -> Data
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Ordering, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1.
 
-    Spark applies the limit before the shuffle as well, so a hot group arrives as at most ``k`` rows
-    per input partition.
+    A hot group reaches its task as at most ``k`` rows per input partition. For a small ``k`` Spark sees
+    to that itself, before the shuffle; for a greater one, each partition's share is cut separately.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn(rank, place).where(F.col(rank) <= k)
+
+    def cut(rows: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn(rank, place).where(F.col(rank) <= k)
+
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = cut(df.withColumn("_origin", F.spark_partition_id()), *keys, "_origin").drop("_origin", rank)
+    return cut(df, *keys)
 
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:

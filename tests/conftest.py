@@ -34,15 +34,18 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    changed = []
+    before = {}
 
     def change(key, value):
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, str(value))
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Skew-safe joins, distributed numbering and exact quantiles."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +43,20 @@ def test_group_limit_applies_before_the_shuffle(spark):
     assert rows(best) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
 
 
+def test_a_long_group_limit_splits_a_hot_group(spark):
+    best = ranking.top_per_group(spark.range(0, 9000, 1, 4).withColumn("key", F.col("id") % 1), ["key"], ["id"], 1280)
+    plan = plan_of(best)
+    assert plan.count("Window [") == 2 and re.search(r"hashpartitioning\(key#\w+, _origin#", plan)
+    assert rows(best) == [(no, 0, no + 1) for no in range(1280)]
+
+
+def test_lookup_measures_its_table_while_storing_it(spark):
+    spark.sparkContext.setJobGroup("one lookup", "")
+    joins.lookup(spark.range(3), spark.range(5), "id")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one lookup")) == 1
+
+
 def test_positions_have_no_gaps_across_partitions(spark, uncoalesced):
     placed = ranking.with_position(spark.range(500).repartition(5), [F.desc("id")], "place", start=1)
     assert placed.select(F.spark_partition_id()).distinct().count() > 1
