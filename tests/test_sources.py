@@ -30,6 +30,24 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert rows(read_lines(spark, str(tmp_path))) == rows(numbered(spark, **files))
 
 
+def test_line_numbers_survive_a_change_of_split_size(spark, tmp_path, configure):
+    lines = [f"line {no}" for no in range(300)]
+    (tmp_path / "a").write_text("\n".join(lines))
+    found = read_lines(spark, str(tmp_path))
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    assert rows(found.where("line_no > 0")) == rows(numbered(spark, a=lines))
+
+
+def test_readers_store_only_a_row_per_file_or_split(spark, tmp_path, monkeypatch):
+    frame, stored = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    (tmp_path / "a").write_text("Id\n" + "1\n" * 500)
+    lines = read_lines(spark, str(tmp_path))
+    assert read_fixed_width(lines, ["Id"]).count() == read_delimited(lines, ["Id"]).rows.count() == 500
+    assert {df.count() for df in stored} == {1}
+
+
 def test_missing_path_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_lines(spark, str(tmp_path / "nothing"))
