@@ -16,13 +16,15 @@ from basketlens.functions.numbers import seeded_digest, seeded_uniform
 from basketlens.operators.joins import lookup, overall
 from basketlens.operators.ranking import first_per_group, numbered_copies
 from basketlens.schema import CUSTOMER, ITEM, LINE, TIME
-from basketlens.sources.storage import materialize
+from basketlens.sources.storage import counted, materialize, measured
 
 SEED = 42
 TRAIN, TEST = "train", "test"
 
 # Leading hexadecimal digits of a draw that name its slice: a group is cut into 4096 slices.
 _SLICE_DIGITS = 3
+# A stratum keeps this many standard deviations more tickets than its quota.
+_SAFETY_DEVIATIONS = 6
 
 
 def _label(is_test: Column) -> Column:
@@ -40,24 +42,20 @@ def _tickets(df: DataFrame, group: str, key: str, draw: Column) -> DataFrame:
     return tickets.withColumn("slice", F.substring("draw", 1, _SLICE_DIGITS))
 
 
-def _winning_slices(tickets: DataFrame, quota: Column) -> DataFrame:
-    """The slices that hold the first ``quota`` tickets of their group, with the number of tickets ``before`` each.
+def _slice_offsets(tickets: DataFrame) -> DataFrame:
+    """Per slice its ``count`` of tickets, and the number ``before`` it in its group."""
+    before = F.sum("count").over(Window.partitionBy("group").orderBy("slice")) - F.col("count")
+    return tickets.groupBy("group", "slice").count().withColumn("before", before)
 
-    ``quota`` is an expression of ``group_rows``.
-    """
-    group = Window.partitionBy("group")
-    return (
-        tickets.groupBy("group", "slice")
-        .count()
-        .withColumn("group_rows", F.sum("count").over(group))
-        .withColumn("before", F.sum("count").over(group.orderBy("slice")) - F.col("count"))
-        .withColumn("quota", quota)
-        .where(F.col("before") < F.col("quota"))
-    )
+
+def _winning_slices(tickets: DataFrame, quota: Column) -> DataFrame:
+    """The slices that hold the first ``quota`` tickets of their group, which is an expression of ``group_rows``."""
+    sized = _slice_offsets(tickets).withColumn("group_rows", F.sum("count").over(Window.partitionBy("group")))
+    return sized.withColumn("quota", quota).where(F.col("before") < F.col("quota"))
 
 
 def _winners(tickets: DataFrame) -> DataFrame:
-    """Of tickets joined to their ``_winning_slices``, those within the quota. Only slices are sorted, never groups."""
+    """Of tickets joined to their slices and quotas, those within the quota. Only slices are sorted, never groups."""
     place = F.col("before") + F.row_number().over(Window.partitionBy("group", "slice").orderBy("draw", "key"))
     placed = tickets.withColumn("place", place)
     return placed.where(F.col("place") <= F.col("quota")).select("key", "group_rows", "quota")
@@ -69,15 +67,26 @@ def stratified_sample(
     """About ``size`` rows, drawn without replacement, that keep the mix of the strata.
 
     Each stratum gives exactly its proportional ``quota``, rounded down; null is a value like any
-    other. Rows with the same ``key`` must be copies, and each copy has a chance of its own. Only
-    keys are shuffled; the drawn rows are then picked out of ``df``.
+    other. Rows with the same ``key`` must be copies, and each copy has a chance of its own, so keys
+    are counted. Only tickets under a threshold are stored and ranked, a few more than ``size``; the
+    threshold is widened in the unlikely case that a stratum has too few.
     """
-    counts = materialize(df.groupBy(F.struct(*strata).alias("group"), F.col(key).alias("key")).count())
-    copies = numbered_copies(counts, F.col("count"), "copy")
-    tickets = _tickets(copies, "group", "key", seeded_digest(seed, "key", "copy"))
-    share = F.call_function("div", F.col("group_rows").cast("decimal(19)") * size, overall(counts, F.sum("count")))
-    slices = _winning_slices(tickets, F.least("group_rows", share))
-    drawn = materialize(_winners(lookup(tickets, slices, ["group", "slice"])).toDF(key, "stratum_rows", "quota"))
+    group = F.struct(*strata).alias("group")
+    sizes = materialize(df.groupBy(group).agg(F.count("*").alias("group_rows")))
+    share = F.call_function("div", F.col("group_rows").cast("decimal(19)") * size, overall(sizes, F.sum("group_rows")))
+    quota = F.col("quota")
+    quotas, _ = measured(sizes.withColumn("quota", F.least("group_rows", share)).where(quota > 0))
+    wanted = quotas.agg(F.sum(quota)).first()[0] or 0
+
+    copies = numbered_copies(df.groupBy(group, F.col(key).alias("key")).count(), F.col("count"), "copy")
+    tickets = lookup(_tickets(copies, "group", "key", seeded_digest(seed, "key", "copy")), quotas, "group")
+    draw = F.conv(F.substring("draw", 1, 13), 16, 10).cast("long") / 16**13
+    deviations, n_drawn = _SAFETY_DEVIATIONS, -1
+    while n_drawn < wanted:
+        likely = materialize(tickets.where(draw * F.col("group_rows") < quota + deviations * (F.sqrt(quota) + 1)))
+        placed = lookup(likely, _slice_offsets(likely).drop("count"), ["group", "slice"])
+        drawn, n_drawn = counted(_winners(placed).toDF(key, "stratum_rows", "quota"))
+        deviations = 2 * deviations + 1
     rows = lookup(df, drawn, key, "left_semi").distinct()
     return lookup(rows, drawn, key).select(*df.columns, "stratum_rows", "quota")
 

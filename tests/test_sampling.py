@@ -23,6 +23,13 @@ def test_sample_meets_each_quota_whatever_the_input_order(spark, tight_limits):
     assert set(times_drawn.values()) == {1}
 
 
+def test_a_threshold_that_is_too_narrow_is_widened_to_the_same_sample(spark, monkeypatch):
+    lines = order_lines(spark, [{"market": str(no % 10)} for no in range(2000)])
+    drawn = rows(sampling.stratified_sample(lines, ["market_id"], 100))
+    monkeypatch.setattr(sampling, "_SAFETY_DEVIATIONS", 0)
+    assert rows(sampling.stratified_sample(lines, ["market_id"], 100)) == drawn and len(drawn) == 100
+
+
 def test_small_population_comes_back_whole(spark):
     lines = order_lines(spark, [{"id": 1}, {"id": 1}, {"id": 2, "market": None}])
     assert rows(sampling.stratified_sample(lines, ["market_id"], 10), *lines.columns) == rows(lines)
