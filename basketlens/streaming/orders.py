@@ -10,13 +10,13 @@ import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens import limits
 from basketlens.functions.dates import or_epoch
-from basketlens.functions.numbers import rounded_sum, sum_or_zero
+from basketlens.functions.numbers import bucket, rounded_sum, sum_or_zero
 from basketlens.operators.cleaning import purchases, valid_lines
 from basketlens.operators.interactions import interaction_scores
 from basketlens.operators.joins import lookup
@@ -28,6 +28,8 @@ from basketlens.schema import CUSTOMER, ITEM, LINE, ORDER, TIME
 from basketlens.sources.storage import materialize, require_path
 from basketlens.streaming.sinks import NO_AGE_LIMIT, UpsertTable, start
 
+_PROFILE_PARTS = 256
+
 STREAM_COLUMNS = {
     LINE: "bigint",
     ORDER: "bigint",
@@ -53,9 +55,9 @@ class LiveTable(ABC):
     name: str
     keys: Sequence[str]
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, part: Column | int = 0) -> None:
         self._output = output
-        self.table = UpsertTable(spark, posixpath.join(output, self.name), self.keys)
+        self.table = UpsertTable(spark, posixpath.join(output, self.name), self.keys, part=part)
 
     @abstractmethod
     def changes(self, lines: DataFrame) -> DataFrame:
@@ -103,7 +105,8 @@ class TrendingItems(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self._daily = UpsertTable(spark, posixpath.join(output, "daily_units"), ["day", ITEM])
+        month = F.year("day") * 100 + F.month("day")
+        self._daily = UpsertTable(spark, posixpath.join(output, "daily_units"), ["day", ITEM], part=month)
 
     def changes(self, lines: DataFrame) -> DataFrame:
         dated = valid_lines(lines).dropna(subset=[TIME, ITEM])
@@ -113,8 +116,8 @@ class TrendingItems(LiveTable):
         batch = materialize(batch)
         self._daily.upsert(batch, batch_id)
         reach = TRENDING_DAYS - 1
-        first, last = batch.agg(F.date_sub(F.min("day"), reach), F.date_add(F.max("day"), reach)).first()
-        daily = materialize(self._daily.read(batch_id + 1, lambda rows: rows.where(F.col("day").between(first, last))))
+        nearby = F.explode(F.sequence(F.date_sub("day", reach), F.date_add("day", reach))).alias("day")
+        daily = materialize(self._daily.read(batch_id + 1, batch.select("day").distinct().select(nearby).distinct()))
 
         windows = F.explode(F.sequence("day", F.date_add("day", reach))).alias("as_of_date")
         trading_days = daily.select(F.col("day").alias("as_of_date")).distinct()
@@ -139,6 +142,9 @@ class CustomerProfiles(LiveTable):
 
     name, keys = "customer_profiles", [CUSTOMER]
 
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, output, bucket(_PROFILE_PARTS, CUSTOMER))
+
     def changes(self, lines: DataFrame) -> DataFrame:
         bought = purchases(lines)
         new_orders = bought.select(CUSTOMER, ORDER).dropna().dropDuplicates()
@@ -156,8 +162,7 @@ class CustomerProfiles(LiveTable):
                 F.when(F.col(ITEM).isNotNull(), F.array(line)).alias("recent"),
             )
         )
-        changed = parts.select(CUSTOMER).distinct()
-        stored = self.table.read(batch_id, lambda rows: lookup(rows, changed, CUSTOMER, "left_semi"))
+        stored = self.table.read(batch_id, parts.select(CUSTOMER).distinct())
         if stored is not None:
             parts = parts.unionByName(stored)
 

@@ -9,13 +9,15 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketlens.operators.joins import lookup
 from basketlens.operators.ranking import first_per_group
-from basketlens.sources.storage import matching_paths
+from basketlens.sources.storage import is_complete, matching_paths
 from basketlens.sources.tables import write_parquet
 
 # By default Spark ignores a file that is a week older than the newest one, even if it is new to the folder.
@@ -24,11 +26,10 @@ NO_AGE_LIMIT = "36500d"
 _CHANGES, _SNAPSHOT = "batch", "snapshot"
 
 
-def _complete_batches(spark: SparkSession, path: str, kind: str, before: int | None = None) -> dict[int, str]:
-    """The folders of one kind by batch number."""
-    folders = map(posixpath.dirname, matching_paths(spark, posixpath.join(path, f"{kind}-*", "_SUCCESS")))
-    numbered = {int(folder.rsplit("-", 1)[1]): folder for folder in folders}
-    return {number: folder for number, folder in numbered.items() if before is None or number < before}
+def _complete_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folders of all batches, by number."""
+    folders = map(posixpath.dirname, matching_paths(spark, posixpath.join(path, f"{_CHANGES}-*", "_SUCCESS")))
+    return {int(folder.rsplit("-", 1)[1]): folder for folder in folders}
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self.spark.read.schema(self.schema).parquet(*_complete_batches(self.spark, self.path, _CHANGES).values())
+        return self.spark.read.schema(self.schema).parquet(*_complete_batches(self.spark, self.path).values())
 
 
 @dataclass(frozen=True)
@@ -53,46 +54,56 @@ class UpsertTable:
     """A keyed table. A batch stores only the rows it changes, and readers take each key's latest row.
 
     Every ``snapshot_interval`` batches the whole table is written once, so that readers never merge
-    more batches than that. Folders older than the latest snapshot may then be archived.
+    more batches than that. Folders older than the latest snapshot may then be archived. A snapshot is
+    partitioned by ``part``, an integer expression of the keys, so a batch opens only the parts it touches.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     snapshot_interval: int = 20
+    part: Column | int = 0
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert new keys and replace the rows of known ones."""
-        write_parquet(changes.withColumn("_batch", F.lit(batch_id)), self.path, f"{_CHANGES}-{batch_id}")
+        marked = changes.withColumns({"_batch": F.lit(batch_id), "part": F.lit(self.part)})
+        write_parquet(marked, self.path, f"{_CHANGES}-{batch_id}")
         if (batch_id + 1) % self.snapshot_interval == 0:
-            whole = self._merge(snapshots_before=batch_id, changes_before=batch_id + 1)
-            write_parquet(whole, self.path, f"{_SNAPSHOT}-{batch_id}")
+            whole = self._latest(self._versions(batch_id, newest_snapshot=batch_id - 1)).hint("rebalance", "part")
+            whole.write.parquet(self._folder(_SNAPSHOT, batch_id), mode="overwrite", partitionBy="part")
 
-    def read(
-        self, before: int | None = None, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame | None:
+    def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame | None:
         """The table, or its state before a batch; None if nothing was stored by then.
 
-        ``restrict`` picks keys before their versions are merged, which spares shuffling the others.
+        ``like`` holds distinct values of some key columns, from which ``part`` follows. Only rows with
+        these values are merged, and only their parts are read.
         """
-        merged = self._merge(before, before, restrict)
-        return None if merged is None else merged.drop("_batch")
-
-    def _merge(
-        self,
-        snapshots_before: int | None,
-        changes_before: int | None,
-        restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame | None:
-        snapshots = _complete_batches(self.spark, self.path, _SNAPSHOT, snapshots_before)
-        base = max(snapshots, default=-1)
-        changes = _complete_batches(self.spark, self.path, _CHANGES, changes_before)
-        folders = [folder for number, folder in changes.items() if number > base]
-        if snapshots:
-            folders.append(snapshots[base])
-        if not folders:
+        newest = max(_complete_batches(self.spark, self.path), default=-1) if before is None else before - 1
+        if (versions := self._versions(newest, newest_snapshot=newest)) is None:
             return None
-        return first_per_group(restrict(self.spark.read.parquet(*folders)), self.keys, [F.desc("_batch")])
+        if like is not None:
+            parts = [part for (part,) in like.select(F.lit(self.part)).distinct().collect()]
+            versions = lookup(versions.where(F.col("part").isin(parts)), like, like.columns, "left_semi")
+        return self._latest(versions).drop("_batch", "part")
+
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return posixpath.join(self.path, f"{kind}-{batch_id}")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, self.keys, [F.desc("_batch")])
+
+    def _versions(self, newest: int, newest_snapshot: int) -> DataFrame | None:
+        """The rows of the batches from ``newest`` back to a snapshot, and of that. Nothing older is listed."""
+        changes, snapshots = [], []
+        for number in range(newest, -1, -1):
+            batch, snapshot = self._folder(_CHANGES, number), self._folder(_SNAPSHOT, number)
+            if number <= newest_snapshot and is_complete(self.spark, snapshot):
+                snapshots.append(self.spark.read.schema(self.spark.read.parquet(batch).schema).parquet(snapshot))
+                break
+            if is_complete(self.spark, batch):
+                changes.append(batch)
+        tables = snapshots + ([self.spark.read.parquet(*changes)] if changes else [])
+        return reduce(DataFrame.unionByName, tables) if tables else None
 
 
 def start(

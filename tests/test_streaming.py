@@ -6,6 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from basketlens.operators.cleaning import purchases
 from basketlens.operators.interactions import interaction_scores
@@ -113,3 +114,12 @@ def test_upserts_across_snapshots_replays_and_unfinished_writes(spark, tmp_path)
     assert (tmp_path / "snapshot-1" / "_SUCCESS").exists()
     assert rows(stored.read()) == [("a", 1), ("b", 2), ("c", 2)]
     assert rows(stored.read(before=1)) == [("a", 0), ("b", 0)]
+
+
+def test_a_batch_opens_only_the_parts_that_it_touches(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), ["key"], snapshot_interval=2, part=F.col("key") % 3)
+    for no in range(3):
+        stored.upsert(table(spark, "key int, value int", [(key, no) for key in range(3 * no, 9)]), no)
+    for unrelated in [*tmp_path.glob("snapshot-1/part=0/*.parquet"), *tmp_path.glob("batch-0/*.parquet")]:
+        unrelated.write_text("made-up damage")
+    assert rows(stored.read(3, table(spark, "key int", [[1], [5], [7]]))) == [(1, 0), (5, 1), (7, 2)]
