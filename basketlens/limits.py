@@ -40,11 +40,16 @@ def partition_count(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def task_count(df: DataFrame, work: float, capacity: float) -> int:
-    """Into how many tasks to cut ``work`` so that none gets more than ``capacity``.
+def stable_task_count(work: float, capacity: float, cores: int = 8) -> int:
+    """Into how many tasks to cut ``work`` so that none gets more than ``capacity``, in waves of ``cores``.
 
-    Work that would leave cores idle is cut finer, but not into crumbs.
+    Work that would leave a wave unfilled is cut finer, but not into crumbs. The cluster's real size
+    plays no part, which suits models that depend on the layout of their input.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(work / (capacity * cores))
     return max(1, min(waves * cores, math.ceil(32 * work / capacity)))
+
+
+def task_count(df: DataFrame, work: float, capacity: float) -> int:
+    """``stable_task_count`` for the cores that the cluster of ``df`` has just now."""
+    return stable_task_count(work, capacity, df.sparkSession.sparkContext.defaultParallelism)
