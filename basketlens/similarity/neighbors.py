@@ -39,7 +39,7 @@ from basketlens.similarity.tiles import (
     scored_pairs_schema,
     without_surplus_twins,
 )
-from basketlens.sources.storage import counted, materialize
+from basketlens.sources.storage import counted, materialize, measured
 
 _MIN_LEADERS = 32
 # The approximate search takes features for common at this fraction of the usual degree.
@@ -53,21 +53,18 @@ _COPY_ALLOWANCE = 50
 
 @dataclass(frozen=True)
 class _Search:
-    """What is searched for, and where rare features end and common ones begin."""
+    """What is searched for."""
 
     k: int
-    max_rare_degree: int
-    jaccard: bool = False
-    recall: float = 1.0
-    only: DataFrame | None = None
-
-    @property
-    def n_leaders(self) -> int:
-        return min(max(2 * self.k, _MIN_LEADERS), self.max_rare_degree)
+    """The longest list that any vector wants."""
+    n_leaders: int
+    jaccard: bool
+    wanted: DataFrame | None
+    """``(id, k)`` of the vectors to answer for, if not all."""
 
     def asked(self, rows: DataFrame) -> DataFrame:
-        """The rows of the vectors to answer for."""
-        return rows if self.only is None else lookup(rows, self.only.select("id").distinct(), "id", "left_semi")
+        """The rows of the vectors to answer for, with the ``k`` of each."""
+        return rows.withColumn("k", F.lit(self.k)) if self.wanted is None else lookup(rows, self.wanted, "id")
 
     def rivals(self, rows: DataFrame, features: str, weights: str) -> DataFrame:
         """The rows that could be anybody's neighbour on the strength of the given part of their vectors."""
@@ -77,20 +74,20 @@ class _Search:
 class _Shape(NamedTuple):
     """What the plan of a search depends on."""
 
-    products: float
-    has_common_features: bool
+    rare_products: float
+    common_entries: float
     longest_vector: int
 
 
-def _measure(entries: DataFrame, degrees: DataFrame, search: _Search) -> _Shape:
-    degree = F.col("degree")
-    partners = F.when(degree <= search.max_rare_degree, degree).otherwise(search.n_leaders)
-    (products, top_degree), (longest,) = run_together(
+def _measure(entries: DataFrame, degrees: DataFrame, max_rare_degree: int) -> _Shape:
+    degree = F.col("degree").cast("double")
+    is_rare = degree <= max_rare_degree
+    (rare_products, common_entries), (longest,) = run_together(
         entries.sparkSession,
-        degrees.agg(sum_or_zero(degree.cast("double") * partners), F.max(degree)).first,
+        degrees.agg(sum_or_zero(F.when(is_rare, degree * degree)), sum_or_zero(F.when(~is_rare, degree))).first,
         entries.groupBy("id").count().agg(F.max("count")).first,
     )
-    return _Shape(products, (top_degree or 0) > search.max_rare_degree, longest or 0)
+    return _Shape(rare_products, common_entries, longest or 0)
 
 
 def _long_ids(marked: DataFrame, shape: _Shape) -> DataFrame | None:
@@ -161,8 +158,8 @@ def _search_postings(vectors: DataFrame, leaders: DataFrame | None, shape: _Shap
     return probe_postings(
         search.asked(vectors.select("id", "size", "features", "weights")),
         pack(members, keys, **arrays),
-        shape.products,
-        partial(neighbors_tile, k=search.k, jaccard=search.jaccard),
+        shape.rare_products + shape.common_entries * search.n_leaders,
+        partial(neighbors_tile, jaccard=search.jaccard),
         scored_pairs_schema(vectors, vectors),
     )
 
@@ -204,10 +201,10 @@ def _search_grid(vectors: DataFrame, leaders: DataFrame, floors: DataFrame, sear
     bound = F.least(
         F.col("weight") * F.col("max_weight") + F.col("rest") * F.col("max_rest"), length * F.col("max_length")
     )
-    probes = tails.join(floors, "id").where(length >= needed)
+    probes = tails.join(search.asked(floors), "id").where(length >= needed)
     columns = ["cell", "id", "size", "features", "weights"]
-    visits = materialize(lookup(probes, cells, "feature").where(bound >= needed).select(*columns, "floor"))
-    kernel = partial(neighbors_cell, k=search.k, jaccard=search.jaccard)
+    visits = materialize(lookup(probes, cells, "feature").where(bound >= needed).select(*columns, "floor", "k"))
+    kernel = partial(neighbors_cell, jaccard=search.jaccard)
     return compare_in_cells(visits, targets.select(*columns), kernel, scored_pairs_schema(vectors, vectors))
 
 
@@ -225,58 +222,80 @@ def _search_long_vectors(entries: DataFrame, long_ids: DataFrame, search: _Searc
         shared = F.rint(F.col("score") * F.sqrt(size * other_size))
         pairs = _with_sizes(pairs, entries).withColumn("score", shared / (size + other_size - shared))
     both_ways = F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other")
-    return search.asked(pairs.select(both_ways, "score"))
-
-
-def _run(entries: DataFrame, search: _Search) -> DataFrame:
-    """Take those steps that the stored matrix ``entries`` calls for, and merge what they find."""
-    degrees = entries.groupBy("feature").agg(F.count("*").alias("degree"))
-    shape = _measure(entries, degrees, search)
-    # Only common features are marked with their degree.
-    if shape.has_common_features:
-        marked = lookup(entries, degrees.where(F.col("degree") > search.max_rare_degree), "feature", "left")
-    else:
-        marked = entries.withColumn("degree", F.lit(None).cast("long"))
-
-    further = []
-    if (long_ids := _long_ids(marked, shape)) is not None:
-        further.append(_search_long_vectors(entries, long_ids, search))
-        marked = lookup(marked, long_ids, "id", "left_anti")
-
-    vectors = _unit_vectors(marked)
-    leaders = _leaders(vectors, search) if shape.has_common_features else None
-    found = _search_postings(vectors, leaders, shape, search)
-    if leaders is not None:
-        found = materialize(found)
-        n_found, n_undecided = found.agg(F.count("other"), F.count_if(F.col("other").isNull())).first()
-        if n_undecided * search.k > (1 - search.recall) * n_found:
-            floors = found.where(F.col("other").isNull()).select("id", F.col("score").alias("floor"))
-            further.append(_search_grid(vectors, leaders, floors, search))
-
-    pairs = found.where(F.col("other").isNotNull())
-    if further:
-        # A pair may also turn up with only a part of its similarity; the greatest score is the whole.
-        pairs = reduce(DataFrame.unionByName, further, pairs).groupBy("id", "other").agg(F.max("score").alias("score"))
-    return best_pairs(pairs, search.k)
-
-
-def _positive(entries: DataFrame) -> DataFrame:
-    return materialize(entries.select("id", "feature", F.col("weight").cast("double")).where(F.col("weight") > 0))
+    return search.asked(pairs.select(both_ways, "score")).drop("k")
+
+
+class NeighborIndex:
+    """A stored matrix with positive weights, prepared once for any number of searches."""
+
+    def __init__(self, entries: DataFrame, jaccard: bool = False, max_rare_degree: int | None = None) -> None:
+        self._entries, self._jaccard = entries, jaccard
+        self._max_rare_degree = max_rare_degree or limits.POSTING_LENGTH.of(entries)
+        degrees = entries.groupBy("feature").agg(F.count("*").alias("degree"))
+        self._shape = _measure(entries, degrees, self._max_rare_degree)
+        # Only common features are marked with their degree.
+        if self._shape.common_entries:
+            marked = lookup(entries, degrees.where(F.col("degree") > self._max_rare_degree), "feature", "left")
+        else:
+            marked = entries.withColumn("degree", F.lit(None).cast("long"))
+        self._long_ids = _long_ids(marked, self._shape)
+        if self._long_ids is not None:
+            marked = lookup(marked, self._long_ids, "id", "left_anti")
+        self._vectors = _unit_vectors(marked)
+
+    def nearest(self, k: int, only: DataFrame | None = None, recall: float = 1.0) -> DataFrame:
+        """``(id, other, score, rank)``: the ``k`` best others of all vectors, or of the ids in ``only``."""
+        wanted = None if only is None else measured(only.select("id", F.lit(k).alias("k")).distinct())[0]
+        return self._run(_Search(k, self._n_leaders(k), self._jaccard, wanted), recall)
+
+    def nearest_each(self, wanted: DataFrame) -> DataFrame:
+        """``nearest`` for rows of a distinct ``id`` and its own ``k``, so that one long list deepens no other."""
+        wanted, _ = measured(wanted.select("id", "k"))
+        longest, typical = wanted.agg(F.max("k"), F.percentile_approx("k", 0.5)).first()
+        search = _Search(longest or 1, self._n_leaders(typical or 1), self._jaccard, wanted)
+        return search.asked(self._run(search)).where(F.col("rank") <= F.col("k")).drop("k")
+
+    def _n_leaders(self, k: int) -> int:
+        return min(max(2 * k, _MIN_LEADERS), self._max_rare_degree)
+
+    def _run(self, search: _Search, recall: float = 1.0) -> DataFrame:
+        """Take those steps that the matrix calls for, and merge what they find."""
+        further = [] if self._long_ids is None else [_search_long_vectors(self._entries, self._long_ids, search)]
+        leaders = _leaders(self._vectors, search) if self._shape.common_entries else None
+        found = _search_postings(self._vectors, leaders, self._shape, search)
+        if leaders is not None:
+            found = materialize(found)
+            n_found, n_undecided = found.agg(F.count("other"), F.count_if(F.col("other").isNull())).first()
+            if n_undecided * search.k > (1 - recall) * n_found:
+                floors = found.where(F.col("other").isNull()).select("id", F.col("score").alias("floor"))
+                further.append(_search_grid(self._vectors, leaders, floors, search))
+
+        pairs = found.where(F.col("other").isNotNull())
+        if further:
+            # A pair may also turn up with only a part of its similarity; the greatest score is the whole.
+            pairs = reduce(DataFrame.unionByName, further, pairs)
+            pairs = pairs.groupBy("id", "other").agg(F.max("score").alias("score"))
+        return best_pairs(pairs, search.k)
+
+
+def cosine_index(entries: DataFrame, max_rare_degree: int | None = None) -> NeighborIndex:
+    """The index of one row per ``(id, feature)``; rows without a positive ``weight`` are ignored."""
+    positive = entries.select("id", "feature", F.col("weight").cast("double")).where(F.col("weight") > 0)
+    return NeighborIndex(materialize(positive), max_rare_degree=max_rare_degree)
 
 
 def cosine_neighbors(entries: DataFrame, k: int, only: DataFrame | None = None) -> DataFrame:
     """``(id, other, score, rank)``: each vector's ``k`` best others with positive cosine.
 
-    ``entries`` holds one row per ``(id, feature)``; those without a positive ``weight`` are ignored.
     ``only`` lists the ids to answer for, by default all.
     """
-    return _run(_positive(entries), _Search(k, limits.POSTING_LENGTH.of(entries), only=only))
+    return cosine_index(entries).nearest(k, only)
 
 
 def jaccard_neighbors(entries: DataFrame, k: int, only: DataFrame | None = None) -> DataFrame:
     """Like ``cosine_neighbors``, by the Jaccard index of the vectors' feature sets, and with ``n_shared``."""
     sets = materialize(entries.select("id", "feature").distinct().withColumn("weight", F.lit(1.0)))
-    found = _run(sets, _Search(k, limits.POSTING_LENGTH.of(sets), jaccard=True, only=only))
+    found = NeighborIndex(sets, jaccard=True).nearest(k, only)
     shared = F.rint(F.col("score") * (F.col("size") + F.col("other_size")) / (1 + F.col("score")))
     return _with_sizes(found, sets).select(*found.columns, shared.cast("long").alias("n_shared"))
 
@@ -288,7 +307,7 @@ def approximate_cosine_neighbors(entries: DataFrame, k: int, recall: float = 0.9
     is met even should every undecided list be wrong.
     """
     max_rare_degree = math.ceil(_APPROXIMATE_DEGREE_SHARE * limits.POSTING_LENGTH.of(entries))
-    return _run(_positive(entries), _Search(k, max_rare_degree, recall=recall))
+    return cosine_index(entries, max_rare_degree).nearest(k, recall=recall)
 
 
 def neighbor_table(pairs: DataFrame, key: str) -> DataFrame:

@@ -147,8 +147,8 @@ def _best(pairs: _Pairs, k: int) -> _Pairs:
     return ranked.pick(_places(ranked) < k)
 
 
-def _kth_scores(ranked: _Pairs, k: int, n_queries: int) -> np.ndarray:
-    """Each query's k-th best score; 0 if it has fewer."""
+def _kth_scores(ranked: _Pairs, k: int | np.ndarray, n_queries: int) -> np.ndarray:
+    """Each query's k-th best score; 0 if it has fewer. ``k`` may differ from pair to pair."""
     last, scores = ranked.pick(_places(ranked) == k - 1), np.zeros(n_queries)
     scores[last.query] = last.score
     return scores
@@ -194,6 +194,25 @@ def contenders_tile(queries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     return pa.concat_tables([decided, queries.select(["id"]).filter(undecided)], promote_options="default")
 
 
+def estimates_tile(queries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best partial scores from postings that omit the weights up to ``cut``.
+
+    One more row without ``other`` gives the share of its true ``k`` best scores that these surely reach.
+    """
+    left, right, targets = _read_tile(queries, postings)
+    unseen = left.weights * np.append(postings["cut"].to_numpy(), 0.0)[left.columns]
+    found, hoped = [], []
+    for pairs in _multiply(left, right, len(targets), unseen):
+        pairs = pairs.pick(pairs.score > 0)
+        found.append(_best(pairs, k))
+        hoped.append(_best(pairs._replace(score=pairs.score + pairs.slack), k))
+    best, hoped, outsider = _concat(found), _concat(hoped), left.totals(unseen)[:-1]
+    most = k * outsider + np.bincount(hoped.query, np.maximum(hoped.score - outsider[hoped.query], 0), len(queries))
+    shares = np.divide(np.bincount(best.query, best.score, len(queries)), most, np.ones(len(most)), where=outsider > 0)
+    vouched = pa.table({"id": queries["id"], "score": shares}).filter(most > 0)
+    return pa.concat_tables([_table(queries, targets, best), vouched], promote_options="default")
+
+
 class _CommonParts:
     """The weights on common features, which every member of a posting brings along."""
 
@@ -227,8 +246,8 @@ class _CommonParts:
         return np.bincount(pair, products, len(row))
 
 
-def neighbors_tile(queries: pa.Table, postings: pa.Table, k: int, jaccard: bool) -> pa.Table:
-    """Each query's ``k`` best other members of its postings, by their whole similarity.
+def neighbors_tile(queries: pa.Table, postings: pa.Table, jaccard: bool) -> pa.Table:
+    """Each query's own ``k`` best other members of its postings, by their whole similarity.
 
     If an outsider could be among a query's best, one more row without ``other`` gives the score to beat.
     """
@@ -237,7 +256,7 @@ def neighbors_tile(queries: pa.Table, postings: pa.Table, k: int, jaccard: bool)
     member_of_target[right.columns] = np.arange(len(right.columns))
     common = _CommonParts(postings, left, member_of_target) if "is_common" in postings.column_names else None
     rare = left._replace(weights=left.weights - common.queries.weights) if common else left
-    itself, size = _positions(queries["id"], targets), queries["size"].to_numpy()
+    itself, size, k = _positions(queries["id"], targets), queries["size"].to_numpy(), queries["k"].to_numpy()
     target_size = _flat(postings["sizes"]).to_numpy()[member_of_target] if jaccard else None
 
     def similarity(pairs: _Pairs, cosine: np.ndarray) -> np.ndarray:
@@ -250,18 +269,19 @@ def neighbors_tile(queries: pa.Table, postings: pa.Table, k: int, jaccard: bool)
             low, high = similarity(pairs, pairs.score), similarity(pairs, pairs.score + common.bound(pairs))
             pairs = _shortlist(pairs, k, low, high)
             pairs = pairs._replace(score=pairs.score + common.dot(pairs))
-        found.append(_best(pairs._replace(score=similarity(pairs, pairs.score)), k))
+        ranked = _best(pairs._replace(score=similarity(pairs, pairs.score)), int(k[pairs.query].max(initial=1)))
+        found.append(ranked.pick(_places(ranked) < k[ranked.query]))
     best = _concat(found)
     if not common:
         return _table(queries, targets, best)
 
-    floor, outsider = _kth_scores(best, k, len(queries)), common.outsider_bound(right)[:-1]
+    floor, outsider = _kth_scores(best, k[best.query], len(queries)), common.outsider_bound(right)[:-1]
     undecided = (outsider > 0) & ((outsider / (2 - outsider) if jaccard else outsider) >= floor - MARGIN)
     floors = pa.table({"id": queries["id"], "score": floor}).filter(undecided)
     return pa.concat_tables([_table(queries, targets, best), floors], promote_options="default")
 
 
-def neighbors_cell(queries: pa.Table, targets: pa.Table, k: int, jaccard: bool) -> pa.Table:
+def neighbors_cell(queries: pa.Table, targets: pa.Table, jaccard: bool) -> pa.Table:
     """Each query's ``k`` best other targets that reach its ``floor``. Both sides come as vectors.
 
     All vectors of a cell share a feature, so every pair counts. Queries with the same features are
@@ -271,7 +291,7 @@ def neighbors_cell(queries: pa.Table, targets: pa.Table, k: int, jaccard: bool)
     ids, features = targets["id"].combine_chunks(), pc.unique(_flat(targets["features"]))
     left, right = (_rows(side["features"], side["weights"], features) for side in (queries, targets))
     itself, floor = _positions(queries["id"], ids), queries["floor"].to_numpy() - MARGIN
-    size, target_size = queries["size"].to_numpy(), targets["size"].to_numpy()
+    size, target_size, k = queries["size"].to_numpy(), targets["size"].to_numpy(), queries["k"].to_numpy()
     by_features = np.lexsort((floor, left.totals(np.sqrt(left.columns))[:-1]))
 
     found = []
@@ -288,6 +308,6 @@ def neighbors_cell(queries: pa.Table, targets: pa.Table, k: int, jaccard: bool)
         if jaccard:
             scores = _jaccard(scores, size[batch], target_size[rivals, None])
         scores[rivals[:, None] == itself[batch]] = -np.inf
-        query, rival = best_targets(scores, floor[batch], k)
+        query, rival = best_targets(scores, floor[batch], k[batch].max())
         found.append(_Pairs(batch[query], rivals[rival], scores[rival, query], np.zeros(len(query))))
     return _table(queries, ids, _concat(found))

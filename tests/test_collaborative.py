@@ -1,7 +1,11 @@
 """Item-based, user-based, popularity and latent-factor recommenders."""
 
 import numpy as np
+import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
+from basketlens import limits
 from basketlens.operators.interactions import count_matrix
 from basketlens.recommenders import als, item_cf, popularity, user_cf
 from tests.builders import entries, order_lines, shoppers, skewed_matrix, table
@@ -17,6 +21,35 @@ def test_item_cf_with_a_heavy_buyer_and_best_sellers(spark, any_limits):
     assert_same_ranking(rows(found), best_by_brute_force(scores, 4, (scores > 0) & (matrix == 0)))
 
 
+def dealers(n_dealers, n_each, n_items=600):
+    """Heavy buyers, and a hundred customers with three items."""
+    random, matrix = np.random.default_rng(0), np.zeros((100 + n_dealers, n_items))
+    for no, row in enumerate(matrix):
+        row[random.choice(n_items, 3 if no < 100 else n_each, replace=False)] = random.integers(1, 4)
+    return matrix
+
+
+def test_item_lists_grow_linearly_with_the_purchases_of_200_heavy_buyers(spark, configure):
+    configure(limits.POSTING_LENGTH.key, 30)
+
+    def list_entries(matrix):
+        model = item_cf.ItemModel(entries(spark, matrix, CELLS), 4)
+        return model.offers(model.baskets, 1000).agg(F.sum(F.size("ids"))).first()[0]
+
+    assert list_entries(dealers(200, 160)) - list_entries(matrix := dealers(200, 40)) == 200 * 120
+    scores = (matrix > 0) @ cosine_matrix(matrix.T)
+    found = item_cf.recommend(entries(spark, matrix, CELLS), 4)
+    assert_same_ranking(rows(found), best_by_brute_force(scores, 4, (scores > 0) & (matrix == 0)))
+
+
+def test_approximate_item_cf_keeps_its_goal_where_all_similarities_are_alike(spark):
+    matrix = np.random.default_rng(0).random((1500, 1500)) < 0.04
+    truth = np.where(matrix, 0, matrix @ cosine_matrix(matrix.T.astype(float)))
+    customer, _, item, score = map(np.array, zip(*rows(item_cf.recommend_approximately(entries(spark, matrix, CELLS)))))
+    assert ((score > 0) & (score <= truth[customer, item] + 1e-9)).all()
+    assert np.mean(np.bincount(customer, truth[customer, item]) / np.sort(truth)[:, -10:].sum(axis=1)) >= 0.95
+
+
 def test_item_cf_evaluation_skips_only_those_who_have_everything(spark):
     train = [("all", "A"), ("all", "B"), ("all", "C"), ("hit", "A")]
     test = [("all", "A"), ("hit", "B"), ("hit", "B"), ("hit", "A"), ("new", "A")]
@@ -35,6 +68,19 @@ def test_user_cf_looks_past_neighbors_with_nothing_to_offer(spark):
     assert_same_ranking(rows(found), best_by_brute_force(scores, 3, (scores > 0) & (matrix == 0)))
 
 
+def test_user_cf_gives_each_user_their_own_length_from_one_index(spark, monkeypatch):
+    matrix, built, index = skewed_matrix(5), [], user_cf.NeighborIndex
+    matrix[70:] = 0
+    matrix[70:, :2] = np.random.default_rng(5).uniform(1, 5, (20, 2))
+    monkeypatch.setattr(user_cf, "NeighborIndex", lambda ratings: built.append(ratings) or index(ratings))
+    scores, lengths = (cosine_matrix(matrix)[:, :, None] * (matrix > 0)).max(axis=1), {3: 2, 75: 1, 80: 5000}
+    asked = table(spark, "uniq_id bigint, wanted int", [*lengths.items(), (3, 1), (999, 4)])
+    found = user_cf.recommend(entries(spark, matrix, "uniq_id product_id rating"), "wanted", asked)
+    everything = best_by_brute_force(scores, 70, (scores > 0) & (matrix == 0))
+    assert_same_ranking(rows(found), [row for row in everything if row[1] <= lengths.get(row[0], 0)])
+    assert len(built) == 1
+
+
 def test_popularity_leaves_out_what_a_customer_has(spark, tight_limits):
     matrix = skewed_matrix(3)
     matrix[0, 40:45] = 0
@@ -58,6 +104,18 @@ def test_factors_repeat_and_recommend_by_their_dot_products(spark):
     assert_same_ranking(rows(als.recommend(factors, cells, 3)), expected)
 
 
+def test_factors_do_not_depend_on_the_size_of_the_cluster(spark, configure, monkeypatch):
+    cells = entries(spark, np.random.default_rng(0).random((1000, 300)) < 0.1, CELLS)
+    assert limits.stable_task_count(cells.count(), als.CELLS_PER_BLOCK) > 3
+
+    def item_factors(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", cores)
+        return np.array([vector for _, vector in rows(als.fit(cells, rank=4, iterations=2).items, "id", "vector")])
+
+    assert item_factors(2) == pytest.approx(item_factors(8), abs=1e-6)
+
+
 def test_factors_of_nothing(spark):
     cells = table(spark, "customer_id string, catalog_entry_id string, weight double", [("ann", "A", 0.0)])
     assert rows(als.evaluate(cells, cells.limit(0))) == [(0, 0.0, 0.0, 0.0, 0.0)]

@@ -5,8 +5,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from basketlens import limits
+from basketlens.operators.ranking import top_per_group
 from basketlens.similarity import neighbors, products, sparse_kernels
 from tests.builders import entries, skewed_matrix, table
 from tests.support import assert_same_ranking, best_by_brute_force, cosine_matrix, rows
@@ -82,7 +84,13 @@ def test_top_dot_products_respect_barred_targets(spark, tight_limits):
     barred = np.random.default_rng(1).random(targets.shape) < 0.02
     scores = queries @ np.where(barred, 0, targets).T
     targets[barred] = products.BARRED
-    found = products.top_dot_products(entries(spark, queries), entries(spark, targets), 3)
+    left, right = entries(spark, queries), entries(spark, targets)
+    ranked = top_per_group(right, ["feature"], [F.col("weight") > 0, F.desc("weight"), "id"], 12)
+    found, undecided = products.top_dot_products(
+        left, products.posting_heads(ranked, 12), lambda wanted: right.join(wanted, ["id", "feature"], "left_semi"), 3
+    )
+    assert undecided.count() < 45
+    found = found.union(products.dot_products(left.join(undecided, "id"), right, 3))
     assert_same_ranking(rows(found, *RANKING), best_by_brute_force(scores, 3, (scores > 0) & (queries @ barred.T == 0)))
 
 
@@ -90,9 +98,8 @@ def test_cosines_of_given_pairs_include_heavy_features(spark, tight_limits):
     matrix = skewed_matrix(8)
     expected = cosine_matrix(matrix)
     wanted = [(a, b) for a in range(0, 90, 3) for b in range(0, 90, 2)]
-    factored = products.Cosines.of(entries(spark, matrix))
-    assert factored.heavy is not None
-    found = rows(factored.look_up(table(spark, "id bigint, other bigint", wanted)), "id", "other", "score")
+    unit = products.unit_length(entries(spark, matrix))
+    found = rows(products.pair_products(unit, table(spark, "id bigint, other bigint", wanted * 2)))
     assert_same_ranking(found, [(a, b, expected[a, b]) for a, b in wanted if expected[a, b] > 0])
 
 
