@@ -13,6 +13,7 @@ _ANGLE_MARGIN = 1e-6
 
 BATCH_QUERIES = 200
 _GROUP_WIDTH = 32
+_CLUSTERING_STEPS = 8
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -88,36 +89,71 @@ def best_products(requests: pa.Table, targets: pa.Table, k: int) -> pa.Table:
     return pa.table({"id": queries["id"].take(query), "other": targets["id"].take(target), "score": score})
 
 
+def best_products_in_leaves(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best other targets among those whose ``leaf`` is one of its ``leaves``."""
+    lists = queries["leaves"].combine_chunks()
+    askers, asked = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    queries, homes = queries.drop_columns("leaves").combine_chunks(), targets["leaf"].to_numpy()
+    parts = (
+        best_products(queries.take(askers[asked == leaf]), targets.filter(homes == leaf), k) for leaf in set(homes)
+    )
+    found = pa.concat_tables([best_products(queries[:0], targets, k), *parts]).sort_by("other")
+    query = pc.index_in(found["id"], queries["id"]).to_numpy()
+    order = np.lexsort((-np.rint(found["score"].to_numpy() * TIE_SCALE), query))
+    return found.take(order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k])
+
+
 def unit_vectors(vectors: pa.Array, min_length: float) -> pa.ListArray:
     """The vectors scaled to length 1, or to 0 if they are shorter than ``min_length``."""
     matrix = to_matrix(vectors)
     return to_lists(directions(matrix) * (np.linalg.norm(matrix, axis=1, keepdims=True) >= min_length))
 
 
-def nearest_cells(vectors: pa.Array, centres: np.ndarray, n: int) -> pa.ListArray:
-    """For each vector, the ``n`` cells whose centres point most nearly its way."""
-    closeness = to_matrix(vectors) @ centres.T
-    return to_lists(np.argpartition(-closeness, n - 1, axis=1)[:, :n].astype(np.int32))
+def split_node(drawn: pa.Table, fan_out: int) -> pa.Table:
+    """The distinct centres of a node's ``children``, by spherical k-means on its vectors in the order of ``draw``."""
+    points = directions(to_matrix(drawn.sort_by([("draw", "ascending"), ("id", "ascending")])["vector"]))
+    points[~points.any(axis=1), 0] = 1.0
+    centres, cell = points[: drawn["children"][0].as_py()], drawn["cell"][0].as_py()
+    for _ in range(_CLUSTERING_STEPS):
+        sums = centres * 1e-3
+        np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
+        centres = directions(sums)
+    centres = np.unique(centres, axis=0)
+    ids = cell * fan_out + np.arange(len(centres))
+    return pa.table({"cell": np.full(len(ids), cell), "id": ids, "vector": to_lists(centres)})
+
+
+def _closeness(visits: pa.Table, centres: np.ndarray) -> np.ndarray:
+    return (to_matrix(visits["vector"]).reshape(-1, centres.shape[1]) @ centres.T).clip(-1, 1)
+
+
+def _moved(
+    visits: pa.Table, nodes: pa.Table, rows: np.ndarray, children: np.ndarray, closeness: np.ndarray
+) -> pa.Table:
+    moved = visits.take(rows).append_column("parent", nodes["cell"].take(children))
+    moved = moved.append_column("cell", nodes["id"].take(children))
+    return moved.append_column("closeness", [closeness[rows, children]])
 
 
-def home_cell(vectors: pa.Array, centres: np.ndarray) -> pa.StructArray:
-    """For each unit vector: its nearest ``cell``, and its ``angle`` to that cell's centre."""
-    closeness = (to_matrix(vectors) @ centres.T).clip(-1, 1)
-    cell, angle = closeness.argmax(axis=1).astype(np.int32), np.arccos(closeness.max(axis=1))
-    return pa.StructArray.from_arrays([cell, angle], ["cell", "angle"])
+def closest_children(visits: pa.Table, nodes: pa.Table, columns: list[str], n: int = 1) -> pa.Table:
+    """The ``columns`` of each unit vector, with each of the ``n`` nodes whose centres point most nearly its way."""
+    nodes = nodes.sort_by("id")
+    closeness = _closeness(visits, to_matrix(nodes["vector"]))
+    best = closeness.argmax(axis=1)[:, None] if n == 1 else np.argsort(-closeness, axis=1, kind="stable")[:, :n]
+    return _moved(visits.select(columns), nodes, np.arange(len(best)).repeat(best.shape[1]), best.ravel(), closeness)
 
 
-def promising_cells(vectors: pa.Array, floors: pa.Array, centres: np.ndarray, radii: np.ndarray) -> pa.ListArray:
-    """For each unit query, the cells that may hold a target whose cosine with it reaches its floor.
+def promising_children(visits: pa.Table, nodes: pa.Table, columns: list[str]) -> pa.Table:
+    """The ``columns`` of each unit query, with each node that may hold a target whose cosine reaches its ``floor``.
 
-    A cell's targets lie within its radius of its centre, and on its side of the plane that parts it
-    from the query's own cell. Either fact gives a least angle between the query and those targets.
+    A node's targets lie within its radius of its centre, and on its side of the plane that parts it
+    from the sibling closest to the query. Either fact gives a least angle between the query and them.
     """
-    closeness = (to_matrix(vectors) @ centres.T).clip(-1, 1)
-    apart = np.sqrt(np.maximum(2 - 2 * centres[closeness.argmax(axis=1)] @ centres.T, 0)) + _ANGLE_MARGIN
+    centres = to_matrix(nodes["vector"])
+    closeness = _closeness(visits, centres)
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[closeness.argmax(axis=1)] + _ANGLE_MARGIN
     to_plane = np.arcsin(((closeness.max(axis=1, keepdims=True) - closeness) / apart).clip(0, 1))
-    least_angle = np.maximum(np.maximum(np.arccos(closeness) - radii, to_plane) - _ANGLE_MARGIN, 0)
-    # A zero vector has cosine 0 with everything, whichever cell it lies in.
-    row, cell = np.nonzero(np.maximum(np.cos(least_angle), 0) >= floors.to_numpy()[:, None] - MARGIN)
-    offsets = np.searchsorted(row, np.arange(len(vectors) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), cell.astype(np.int32))
+    least_angle = np.maximum(np.maximum(np.arccos(closeness) - nodes["radius"].to_numpy(), to_plane) - _ANGLE_MARGIN, 0)
+    # A zero vector has cosine 0 with everything, whichever node it lies in.
+    reachable = np.maximum(np.cos(least_angle), 0) >= visits["floor"].to_numpy()[:, None] - MARGIN
+    return _moved(visits.select(columns), nodes, *np.nonzero(reachable), closeness)

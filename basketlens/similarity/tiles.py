@@ -162,6 +162,6 @@ def compare_in_cells(queries: DataFrame, targets: DataFrame, kernel: Kernel, sch
 def compare_in_one_cell(
     queries: DataFrame, targets: DataFrame, kernel: Kernel, schema: str, n_queries: int, n_targets: int
 ) -> DataFrame:
-    """``compare_in_cells`` for when one side is so small that there is nothing to gain from cells."""
+    """``compare_in_cells`` in plain tiles, for when there is nothing to gain from cells."""
     grid = {"cell": F.lit(0), **_cuts(queries, F.lit(n_queries), F.lit(n_targets), F.lit(n_queries))}
     return _compare_in_grid(queries.withColumns(grid), targets.withColumns(grid), kernel, schema)
