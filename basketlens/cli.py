@@ -9,10 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from basketlens.jobs import dumps, extracts, recommendations, reviews
+from basketlens.jobs import dumps, extracts, items, recommendations, reviews
+from basketlens.operators.cleaning import standardize_columns
+from basketlens.recommenders import comparison
 from basketlens.session import get_session
 from basketlens.sources.database import read_database_table
-from basketlens.sources.tables import stop_word_list
+from basketlens.sources.tables import read_csv, stop_word_list
 from basketlens.sources.text_files import read_lines
 from basketlens.streaming.dumps import DumpIngest
 from basketlens.streaming.orders import CustomerProfiles, Interactions, MonthlySales, TrendingItems, order_stream
@@ -26,6 +28,9 @@ _OPTIONS = {
     "orders": {"help": "Parquet order lines"},
     "stop_words": {"help": "Parquet table with the column 'word'"},
     "customers": {"help": "CSV list of the customers to serve"},
+    "item_list": {"help": "CSV list of item ids"},
+    "requests": {"help": "Parquet table of (request_id, uniq_id, item_name, top_n)"},
+    "explain": {"help": "also store all candidates with their features and scores", "action": "store_true"},
     "model": {"help": "folder of the saved ranker"},
     "output": {"help": "folder for the job's tables"},
     "url": {"help": "JDBC URL of the shop database"},
@@ -91,10 +96,12 @@ def train_ranker(spark: SparkSession, orders: str, stop_words: str, model: str)
     recommendations.train_ranker(spark.read.parquet(orders), stop_word_list(spark.read.parquet(stop_words)), model)
 
 
-def publish_daily(spark: SparkSession, orders: str, stop_words: str, model: str, customers: str, output: str) -> None:
+def publish_daily(
+    spark: SparkSession, orders: str, stop_words: str, model: str, customers: str, output: str, explain: bool = False
+) -> None:
     """Publish each listed customer's best items with the saved ranker."""
     words = stop_word_list(spark.read.parquet(stop_words))
-    recommendations.publish_daily(spark.read.parquet(orders), words, model, customers, output)
+    recommendations.publish_daily(spark.read.parquet(orders), words, model, customers, output, explain=explain)
 
 
 def recommend_from_dump(spark: SparkSession, dump: str, stop_words: str, customers: str, output: str) -> None:
@@ -102,6 +109,23 @@ def recommend_from_dump(spark: SparkSession, dump: str, stop_words: str, custome
     recommendations.recommend_from_dump(spark, dump, stop_word_list(spark.read.parquet(stop_words)), customers, output)
 
 
+def recommend_from_crawl(spark: SparkSession, crawl: str, requests: str, stop_words: str, output: str) -> None:
+    """Profile review crawls and answer every request from them."""
+    words = stop_word_list(spark.read.parquet(stop_words))
+    reviews.recommend_from_crawl(spark, crawl, spark.read.parquet(requests), words, output)
+
+
+def find_item_neighbors(spark: SparkSession, orders: str, stop_words: str, item_list: str, output: str) -> None:
+    """Store the nearest items of each listed item, and show listed ids that the catalogue lacks."""
+    listed, words = standardize_columns(read_csv(spark, item_list)), stop_word_list(spark.read.parquet(stop_words))
+    items.find_item_neighbors(spark.read.parquet(orders), listed, words, output)["unknown_items"].show(truncate=False)
+
+
+def compare_recommenders(spark: SparkSession, orders: str, stop_words: str) -> None:
+    """Show how well each recommender predicts the customers' last purchases."""
+    comparison.compare_recommenders(spark.read.parquet(orders), stop_word_list(spark.read.parquet(stop_words))).show()
+
+
 def follow_dumps(spark: SparkSession, dump: str, output: str, every: str | None = None) -> None:
     """Ingest the dump files that arrive in a folder."""
     DumpIngest(spark, output).start(dump, every=every).awaitTermination()
@@ -126,6 +150,9 @@ _COMMANDS = (
     train_ranker,
     publish_daily,
     recommend_from_dump,
+    recommend_from_crawl,
+    find_item_neighbors,
+    compare_recommenders,
     follow_dumps,
     follow_orders,
 )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.jobs.dumps import parse_dump
 from basketlens.jobs.extracts import cleaned_orders
 from basketlens.operators import cleaning
 from basketlens.operators.reviews import prepare_reviews
-from basketlens.sources.tables import read_table, stop_word_list
+from basketlens.sources.tables import read_table, read_text_table, stop_word_list
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,11 @@ def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_orders(order_lines(spark, data_dir))
 
 
+def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed order lines of the archived dump files."""
+    return parse_dump(read_text_table(spark, data_dir, "order_dump"))
+
+
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product reviews, prepared."""
     return prepare_reviews(read_table(spark, data_dir, "product_reviews"))

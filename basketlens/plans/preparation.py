@@ -16,18 +16,14 @@ from basketlens.sources.storage import materialize, scratch_folder
 from basketlens.sources.tables import read_text_table
 
 
-def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dumps.parse_dump(read_text_table(spark, data_dir, "order_dump"))
-
-
 def dump_prepare_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump lines with missing values filled, dense customer and item indexes and calendar fields."""
-    return dumps.prepare_lines(_dump_lines(spark, data_dir), scratch_folder(spark, "prepared"))["prepared_lines"]
+    return dumps.prepare_lines(inputs.dump_lines(spark, data_dir), scratch_folder(spark, "prepared"))["prepared_lines"]
 
 
 def dump_interaction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's indexed customer-item interactions, as loaded back from their store."""
-    return dumps.store_interactions(_dump_lines(spark, data_dir), scratch_folder(spark, "store"))["interactions"]
+    return dumps.store_interactions(inputs.dump_lines(spark, data_dir), scratch_folder(spark, "store"))["interactions"]
 
 
 def order_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:

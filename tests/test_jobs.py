@@ -6,11 +6,11 @@ from datetime import datetime
 import pytest
 
 from basketlens import cli
-from basketlens.jobs import dumps, extracts, reviews
+from basketlens.jobs import dumps, extracts, items, reviews
 from basketlens.operators.reviews import reviewed_products
 from basketlens.schema import CRAWL_FIELDS, EXTRACT_FIELDS, MissingColumnsError
 from basketlens.sources.tables import load_tables
-from tests.builders import as_dump_lines, dump_text, order_lines
+from tests.builders import as_dump_lines, dump_text, order_lines, table
 from tests.support import rows
 
 
@@ -52,6 +52,12 @@ def test_sales_report_is_sorted_and_replaced_by_a_rerun(spark, tmp_path, capsys)
     assert spend == list(range(9, -1, -1))
     months = csv_records(output / "monthly_sales")
     assert months == [{"order_month": "2024-03", "transactions": "10", "revenue": "45.0"}]
+    (summary,) = csv_records(output / "dataset_summary")
+    assert (summary["n_rows"], summary["n_customers"], summary["max_amount"]) == ("11", "11", "100.0")
+    nulls = {record["column_name"]: record["null_count"] for record in csv_records(output / "missing_values")}
+    assert (nulls["list_price"], nulls["quantity"], len(nulls)) == ("11", "0", 23)
+    profile = {record["column_name"]: record for record in csv_records(output / "numeric_profile")}
+    assert len(profile) == 13 and float(profile["extended_price"]["mean"]) == pytest.approx(145 / 11)
 
 
 def test_interaction_store_numbers_items_as_first_seen(spark, tmp_path):
@@ -106,3 +112,36 @@ def test_review_ingest_fills_but_does_not_trim(spark, tmp_path):
     assert rows(reviewed_products(stored["reviews"]), "uniq_id") == [("ab12c3",)]
     assert rows(stored["rejected_lines"], "line_no") == [(4,)]
     assert ("product_category", 2) in rows(stored["missing_values"], "column_name", "null_count")
+
+
+def test_crawl_chain_answers_requests_across_files_and_stores_its_profiles(spark, tmp_path):
+    files = {
+        "b.tsv": [["u1", "p2", "3", "1", "", "", "Later name", "img", "oil"], ["u2", "p1", "4"], ["u2", "p3", "5"]],
+        "a.tsv": [
+            ["u1", "p1", "5", "9", "", "", "Soap", "img", "rose soap"],
+            ["u3", "p2", "", "", "", "", "Oil", "", "rose"],
+        ],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(map("\t".join, [CRAWL_FIELDS, *lines])))
+    asked = table(spark, "request_id long, uniq_id string, item_name string, top_n int", [(7, "u1", "Soap", 5)])
+    stored = reviews.recommend_from_crawl(spark, str(tmp_path / "*.tsv"), asked, [], str(tmp_path / "out"))
+    answers = rows(stored["recommendations"], "rank", "source", "product_id", "name")
+    assert answers == [(1, "content", "p2", "Oil"), (2, "collaborative", "p3", None)]
+    assert rows(stored["review_summary"]) == [(5, 3, 3, 4, 0)]
+    assert rows(stored["rating_profile"], "rating", "n_reviews") == [(0, 1), (3, 1), (4, 1), (5, 2)]
+    assert rows(stored["review_degree_histograms"].groupBy("series").sum("n")) == [("product", 3), ("user", 3)]
+    assert rows(stored["most_reviewed_products"]) == [(1, "p1", 2), (2, "p2", 2), (3, "p3", 1)]
+    assert rows(stored["top_rated_products"], "rank", "name") == [(1, "Soap"), (2, "Later name")]
+    assert ("product_rating", 1) in rows(stored["missing_values"], "column_name", "null_count")
+
+
+def test_listed_items_get_neighbors_from_each_method_that_knows_them(spark, tmp_path):
+    lines = order_lines(spark, [{"item": "A"}, {"item": "B"}, {"item": "G", "customer": None}])
+    listed = table(spark, "catalog_entry_id string", [["A"], ["A"], ["G"], ["a"], [None]])
+    stored = items.find_item_neighbors(lines, listed, [], str(tmp_path))
+    assert rows(stored["unknown_items"]) == [("a",)]
+    assert [row[:4] for row in rows(stored["item_neighbors"])] == [
+        *[("A", "content", 1, "B"), ("A", "content", 2, "G"), ("A", "latent", 1, "B")],
+        *[("G", "content", 1, "A"), ("G", "content", 2, "B")],
+    ]
