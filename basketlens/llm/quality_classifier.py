@@ -1,7 +1,7 @@
 """A text classifier by support vectors over naive Bayes features (Wang and Manning, 2012).
 
-A text is the set of its hashed tokens and token pairs. Each is scaled by the log ratio of its counts
-in the two classes, which Spark takes over all labelled texts. A linear hinge-loss model is then fitted
+A text is the set of its hashed tokens, token pairs and stutters. Each is scaled by the log ratio of its
+counts in the two classes, which Spark takes over all labelled texts. A linear hinge-loss model is then fitted
 by dual coordinate descent (Hsieh et al., 2008) on a bounded sample, and a sigmoid (Platt, 1999) of its
 cross-validated margins turns these into probabilities. The model has a fixed size.
 """
@@ -29,6 +29,7 @@ SAMPLE_BYTES = 32 * 2**20
 
 FEATURE_BITS = 20
 _FEATURES = 2**FEATURE_BITS
+_LONGEST_STUTTER = 32
 _FOLDS = 3
 _COUNT_SLICES = 96
 _TOLERANCE, _MAX_EPOCHS = 0.1, 1000
@@ -55,13 +56,20 @@ def _token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return owners, scramble(scramble(heads + lengths.astype(np.uint64)) + tails)
 
 
+def _stutters(owners: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that only repeat one or two tokens, known by their length, so that unseen words stutter alike."""
+    echoes = np.flatnonzero((tokens[2:] == tokens[:-2]) & (owners[2:] == owners[:-2]))
+    starts = np.maximum.accumulate(echoes * run_starts(echoes - np.arange(len(echoes))))
+    return owners[echoes], scramble(np.minimum(echoes - starts + 3, _LONGEST_STUTTER).astype(np.uint64))
+
+
 def indicators(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of the strings: sorted pairs of a string's number and a feature."""
     owners, tokens = _token_hashes(*flat_bytes(strings))
-    adjacent = owners[:-1] == owners[1:]
-    hashes = np.append(tokens, scramble(tokens[:-1] * np.uint64(3) + tokens[1:])[adjacent])
+    adjacent, (stutterers, stutters) = owners[:-1] == owners[1:], _stutters(owners, tokens)
+    hashes = np.concatenate([tokens, scramble(tokens[:-1] * np.uint64(3) + tokens[1:])[adjacent], stutters])
     features = (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
-    cells = np.append(owners, owners[1:][adjacent]) << FEATURE_BITS | features
+    cells = np.concatenate([owners, owners[1:][adjacent], stutterers]) << FEATURE_BITS | features
     cells.sort()
     cells = cells[run_starts(cells)]
     return cells >> FEATURE_BITS, cells & _FEATURES - 1

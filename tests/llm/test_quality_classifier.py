@@ -14,9 +14,9 @@ def _labels(spark, given):
     return spark.createDataFrame(given, "doc_id long, quality int").withColumns({"text": F.lit("x"), "fold": F.lit(9)})
 
 
-def test_indicators_are_the_distinct_tokens_and_pairs_of_each_text():
+def test_indicators_are_the_distinct_tokens_pairs_and_stutters_of_each_text():
     owners, features = quality_classifier.indicators(pa.array(["a b a b", "", "b", "a,b", "internationalisation"]))
-    assert np.bincount(owners).tolist() == [4, 0, 1, 5, 1]
+    assert np.bincount(owners).tolist() == [2 + 2 + 2, 0, 1, 3 + 2, 1]
     assert set(features[owners == 2]) < set(features[owners == 0]) & set(features[owners == 3])
 
 
@@ -75,4 +75,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     assert len(scored) == len(sample_rows(scale="sf0.1")) and all(row.predicted == (row.score >= 0.3) for row in scored)
     for label in (0, 1):
         predicted = [row.predicted for row in scored if row.held_out and quality.get(row.doc_id) == label]
-        assert predicted.count(label) > 0.7 * len(predicted)
+        assert predicted.count(label) > 0.95 * len(predicted)
