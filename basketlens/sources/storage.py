@@ -8,12 +8,13 @@ import tempfile
 import uuid
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 _FIELD_BYTES = 16
 _NUMBER_BYTES = 8
+_OBSERVATION = "stored_rows"
 
 # Checkpointed frames, with whatever has been measured of them.
 _stored: WeakKeyDictionary[DataFrame, dict[str, int]] = WeakKeyDictionary()
@@ -67,9 +68,12 @@ def _store(df: DataFrame, *measures: str) -> DataFrame:
     """Checkpoint ``df`` unless that is done. The measures are taken while the rows are written."""
     if df not in _stored:
         shared_folder(df.sparkSession)
-        observation = Observation()
-        df = df.observe(observation, *(_total(df, name) for name in {"rows", *measures})).checkpoint()
-        _stored[df] = dict(observation.get)
+        names = sorted({"rows", *measures})
+        observed = df.observe(_OBSERVATION, *(_total(df, name) for name in names))
+        df = observed.checkpoint()
+        # Asking the plan is immediate, whereas an Observation waits for an event that a busy session may drop.
+        metrics = observed._jdf.queryExecution().observedMetrics().get(_OBSERVATION)
+        _stored[df] = {name: metrics.get().get(no) for no, name in enumerate(names)} if metrics.isDefined() else {}
     if missing := [name for name in measures if name not in _stored[df]]:
         _stored[df] |= df.agg(*(_total(df, name) for name in missing)).first().asDict()
     return df
