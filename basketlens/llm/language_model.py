@@ -192,7 +192,7 @@ def _mixture_weights(blocks: DataFrame, order: int, totals: _Totals) -> np.ndarr
         .groupBy("bucket")
         .applyInArrow(lambda cells: _fit_bucket(cells, order, totals), "bucket long, weights array<double>")
     )
-    for bucket, learned in fitted.collect():
+    for bucket, learned in stored(fitted).collect():
         weights[bucket] = learned
     return weights
 
@@ -244,7 +244,6 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
     counts = [corpus_counts(blocks, partial(_training_tally, order=no), n_tokens) for no in range(1, order + 1)]
     for no, (replies, _) in enumerate(counts, 1):
         blocks = blocks.join(replies.withColumnRenamed("totals", f"totals_{no}").hint("merge"), "block")
-    blocks = stored(blocks)
 
     totals = _Totals(train_tokens, train_docs, counts[0].n_distinct.first()[0])
     weights = _mixture_weights(blocks, order, totals)
