@@ -139,9 +139,9 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
 
     Both labels are smoothed in proportion to their size, so that a feature never seen has ratio 0.
     """
-    sizes = counts.sum(axis=1, keepdims=True) + 1
-    shares = counts / sizes + 2 / sizes.sum()
-    return np.log(shares[1] / shares[0]).astype(np.float32)
+    sizes = (counts.sum(axis=1) + 1).tolist()
+    negative, positive = (own.astype(np.float32) / size + 2 / sum(sizes) for own, size in zip(counts, sizes))
+    return np.log(positive / negative)
 
 
 def dual_coordinate_descent(
@@ -174,10 +174,20 @@ def dual_coordinate_descent(
     return weights, bias
 
 
-def _fit_margins(rows: Sequence[np.ndarray], labels: np.ndarray, counts: np.ndarray, cost: float) -> Classifier:
-    ratios = log_count_ratios(counts)
-    scaled = [(row, (values := ratios.take(row)) / max(np.linalg.norm(values), 1e-12)) for row in rows]
-    weights, bias = dual_coordinate_descent(scaled, 2 * labels - 1, cost)
+def _ratios(examples: DataFrame) -> list[np.ndarray]:
+    """The log count ratios without each fold in turn, and then those of all examples."""
+    by_fold = _class_counts(examples)
+    counts = by_fold.sum(axis=0)
+    return [log_count_ratios(counts - left_out) for left_out in (*by_fold, 0)]
+
+
+def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    values = ratios.take(features)
+    return values / max(np.linalg.norm(values), 1e-12)
+
+
+def _fit_margins(rows: Sequence[np.ndarray], labels: np.ndarray, ratios: np.ndarray, cost: float) -> Classifier:
+    weights, bias = dual_coordinate_descent([(row, _scaled(row, ratios)) for row in rows], 2 * labels - 1, cost)
     return Classifier(ratios, weights.astype(np.float32), bias)
 
 
@@ -193,8 +203,8 @@ def _fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]
     return float(fitted[0]), float(fitted[1])
 
 
-def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """``(ticket, label, fold, features)`` of the first distinct examples in hash order that fit both bounds."""
+def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> list[np.ndarray]:
+    """The features, labels and folds of the first distinct examples in hash order that fit both bounds."""
     examples = examples.withColumn("ticket", F.xxhash64("label", TEXT)).where(F.octet_length(TEXT) <= max_bytes)
     sizes = examples.select("ticket", F.octet_length(TEXT).alias("size")).distinct().orderBy("ticket").limit(max_rows)
     tickets, sizes = (column.to_numpy() for column in sizes.toArrow().columns)
@@ -208,8 +218,11 @@ def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
             yield batch.select(["ticket", "label", "fold"]).append_column("features", lists)
 
     drawn = examples.where(F.col("ticket") <= int(last)).distinct()
-    sample = drawn.mapInArrow(featured, "ticket long, label int, fold int, features array<int>")
-    return sample.toArrow().sort_by("ticket")
+    sample = drawn.mapInArrow(featured, "ticket long, label int, fold int, features array<int>").toArrow()
+    # The rows stay views of what was collected.
+    rows = np.fromiter((row.values.to_numpy() for row in sample["features"]), object, len(sample))
+    order = np.argsort(sample["ticket"].to_numpy())
+    return [column[order] for column in (rows, sample["label"].to_numpy(), sample["fold"].to_numpy())]
 
 
 def train(
@@ -232,18 +245,16 @@ def train(
     marked = labels.where(F.col(label).isin(0, 1)).groupBy(ID).agg(F.min(label).cast("int").alias("label"))
     # Folds go by text, so that copies do not vouch for each other.
     examples = attach(texts(docs), marked).select(TEXT, "label", bucket(_FOLDS, TEXT).alias("fold"))
-    by_fold, sample = _class_counts(examples), _sample(examples, sample_rows, sample_bytes)
-    rows, truth, folds = (sample[name].to_numpy() for name in ("features", "label", "fold"))
+    *fold_ratios, ratios = _ratios(examples)
+    rows, truth, folds = _sample(examples, sample_rows, sample_bytes)
 
-    counts, margins = by_fold.sum(axis=0), np.zeros(len(rows))
-    for fold, own_counts in enumerate(by_fold):
+    margins = np.zeros(len(rows))
+    for fold, others in enumerate(fold_ratios):
         inside = folds == fold
-        if inside.any():
-            model = _fit_margins(rows[~inside], truth[~inside], counts - own_counts, cost)
-            owners = np.repeat(np.arange(inside.sum()), list(map(len, rows[inside])))
-            margins[inside] = model.margins(owners, np.concatenate(rows[inside]), inside.sum())
+        model = _fit_margins(rows[~inside], truth[~inside], others, cost)
+        margins[inside] = [model.weights.take(row) @ _scaled(row, others) + model.bias for row in rows[inside]]
     slope, intercept = _fit_sigmoid(margins, truth)
-    model = _fit_margins(rows, truth, counts, cost)
+    model = _fit_margins(rows, truth, ratios, cost)
     # With very few examples the folds can contradict each other, which must not turn the ranking round.
     return replace(model, slope=slope, intercept=intercept) if slope > 0 else model
 
