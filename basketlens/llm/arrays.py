@@ -137,16 +137,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``length`` symbols, whose high bits are well mixed. The width doubles per pass."""
-    factor, hashes, width = _GOLDEN_RATIO, symbols.astype(np.uint64), 1
+def gram_hashes(symbols: np.ndarray, length: int, word: type[np.unsignedinteger] = np.uint64) -> np.ndarray:
+    """A hash of each run of ``length`` symbols, whose high bits are well mixed. The width doubles in each pass."""
+    factor, hashes, width, mask = _GOLDEN_RATIO, symbols.astype(word), 1, np.iinfo(word).max
     spare = np.empty_like(hashes)
     while width < length:
         step = min(width, length - width)
-        wider = np.multiply(hashes[:-step], np.uint64(factor), spare[: len(hashes[step:])])
+        wider = np.multiply(hashes[:-step], word(factor & mask), spare[: len(hashes[step:])])
         wider += hashes[step:]
-        factor, hashes, spare, width = (factor * _GOLDEN_RATIO + 2) % 2**64, wider, hashes, width + step
-    hashes *= np.uint64(_GOLDEN_RATIO)
+        factor, hashes, spare, width = (factor * _GOLDEN_RATIO + 2) & mask, wider, hashes, width + step
+    hashes *= word(_GOLDEN_RATIO & mask)
     return hashes
 
 

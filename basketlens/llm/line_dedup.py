@@ -66,11 +66,12 @@ class LineSimilarity:
         """The line as it is compared, filled up to one shingle with a character that no line holds."""
         return line.strip(WHITE_SPACE).lower().ljust(self.shingle_chars, "\n")
 
-    def _shingles(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The 64-bit hashes of all shingles of the lines, and how many each line has."""
+    def _shingles(self, lines: Sequence[str], word: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all shingles of the lines, and how many each line has."""
         points, offsets = code_points([self.normalize(line) for line in lines])
         straddling = (offsets[1:-1, None] - np.arange(1, self.shingle_chars)).ravel()
-        return np.delete(gram_hashes(points, self.shingle_chars), straddling), np.diff(offsets) - self.shingle_chars + 1
+        hashes = gram_hashes(points, self.shingle_chars, word)
+        return np.delete(hashes, straddling), np.diff(offsets) - self.shingle_chars + 1
 
     def holds_in_pairs(self, first: Sequence[str], second: Sequence[str]) -> np.ndarray:
         """For each two lines at the same place in the lists, whether their sets of shingles reach the threshold."""
@@ -109,23 +110,28 @@ class LineSimilarity:
 
     def band_keys(self, lines: Sequence[str]) -> np.ndarray:
         """For each line and band, a hash of that band of the line's signature."""
-        hashes, counts = self._shingles(lines)
-        hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+        hashes, counts = self._shingles(lines, np.uint32)
         hashes ^= hashes >> np.uint32(15)
-        starts, permuted = offsets_of(counts)[:-1], np.empty_like(hashes)
-        factors = np.random.default_rng(self.seed).integers(2**32, size=self.band_rows * self.bands, dtype=np.uint32)
-        signatures = [np.minimum.reduceat(np.multiply(hashes, factor, permuted), starts) for factor in factors | 1]
+        starts, permuted, size = offsets_of(counts)[:-1], np.empty_like(hashes), self.band_rows * self.bands
+        factors = np.random.default_rng(self.seed).integers(2**32, size=(size + 1) // 2, dtype=np.uint32) | 1
+        # A permutation read backwards is another one, so each product gives two values.
+        signatures = np.empty((2, len(factors), len(lines)), np.uint32)
+        for factor, least, greatest in zip(factors, *signatures):
+            np.multiply(hashes, factor, permuted)
+            np.minimum.reduceat(permuted, starts, out=least)
+            np.maximum.reduceat(permuted, starts, out=greatest)
         keys = np.arange(self.bands, dtype=np.uint64)[:, None] << np.uint64(32)
-        for row in np.reshape(signatures, (self.band_rows, self.bands, -1)):
+        for row in signatures.reshape(-1, len(lines))[:size].reshape(self.bands, self.band_rows, -1).swapaxes(0, 1):
             keys = scramble(keys + row)
         return keys.T
 
 
 def _exact_copies(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no, first)`` for lines that equal an earlier one. Only 128 bits of each line are shuffled."""
-    lines = docs.select(ID, F.posexplode(F.split(TEXT, "\n")).alias("line_no", "line")).where(F.col("line").rlike(WORD))
+    lines = docs.select(ID, F.posexplode(F.split(TEXT, "\n")).alias("line_no", "line"))
+    has_word = (F.ascii("line") > ord(" ")) | F.col("line").rlike(WORD)
     halves = (F.xxhash64(F.lit(half), "line").alias(half) for half in ("high", "low"))
-    digests = stored(lines.select(*_PLACE, *halves))
+    digests = stored(lines.where(has_word).select(*_PLACE, *halves))
     groups = digests.groupBy("high", "low").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
     copies = lookup(digests, groups.where(F.col("copies") > 1).drop("copies"), ["high", "low"])
     return stored(copies.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE, "first"))
@@ -150,7 +156,7 @@ def _candidates(docs: DataFrame, copies: DataFrame, similarity: LineSimilarity)
                 owners = {name: np.repeat(values, similarity.bands) for name, values in zip(_PLACE, places)}
                 yield pa.record_batch({"key": keys, "weight": np.ones(len(keys), np.int8), **owners})
 
-    members = rows_with_shared_keys(attach(docs, _line_numbers(copies), "left"), bands, _PLACE)
+    members = rows_with_shared_keys(attach(texts(docs), _line_numbers(copies), "left"), bands, _PLACE)
     by_line = members.groupBy(ID, F.col("line_no").cast("int").alias("line_no"))
     bucketed = stored(by_line.agg(F.collect_list("key").alias("buckets")))
     wanted = let(
@@ -236,13 +242,14 @@ def _near_copies(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _exact_and_near_copies(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
+    docs = docs.select(F.col(ID).cast("long"), TEXT)
     copies = _exact_copies(docs)
     return copies, _near_copies(_candidates(docs, copies, similarity), similarity)
 
 
 def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """``(doc_id, line_no, kept_doc_id, kept_line_no)``: each removed line, and the one that stays for it."""
-    copies, near = _exact_and_near_copies(one_row_per_id(texts(docs)), similarity)
+    copies, near = _exact_and_near_copies(one_row_per_id(docs.select(ID, TEXT)), similarity)
     followed = lookup(copies, near.select(F.struct(*_PLACE).alias("first"), "kept"), "first", "left")
     removed = near.unionByName(followed.select(*_PLACE, F.coalesce("kept", "first").alias("kept")))
     return removed.select(*_PLACE, *(F.col("kept")[name].alias(f"kept_{name}") for name in _PLACE))
@@ -251,7 +258,7 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
 def _with_removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``(doc_id, row, line_nos)``: each document's columns, and the lines to remove if it has any."""
     docs = one_row_per_id(docs)
-    copies, near = _exact_and_near_copies(texts(docs), similarity)
+    copies, near = _exact_and_near_copies(docs, similarity)
     removed = _line_numbers(copies.select(*_PLACE).union(near.select(*_PLACE)))
     return attach(docs.select(ID, F.struct("*").alias("row")), removed, "left")
 
@@ -274,7 +281,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     counts once. An empty table gives no rows. Other columns are ignored.
     """
     removed = F.coalesce("line_nos", F.array().cast("array<int>"))
-    return _with_removed_lines(texts(docs), similarity).select(
+    return _with_removed_lines(docs.select(ID, TEXT).fillna("", [TEXT]), similarity).select(
         ID, _remaining_text().alias(TEXT), F.size(removed).cast("long").alias("n_removed"), removed.alias(
             "removed_lines"
         )
