@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketlens import limits
 from basketlens.functions.numbers import bucket
-from basketlens.llm.arrays import Batches, Folded, as_string, code_points, fold, matches, regroup, run_starts
+from basketlens.llm.arrays import Batches, Folded, as_string, code_points, fold, matches, ranges, regroup, run_starts
 from basketlens.llm.corpus import ID, TEXT, attach, stored, texts, valid_text
 from basketlens.sources.storage import measured
 
@@ -186,26 +186,31 @@ class _Index:
         has_two_seeds = np.isin(chains, chains[run_starts(shifts) & ~is_first])
         return np.stack([parts, owners, starts])[:, has_two_seeds & run_starts(chains, starts)]
 
+    def _embed(self, contents: np.ndarray, lengths: np.ndarray, walks: np.ndarray) -> np.ndarray:
+        """Per step, walk and row, the symbol written. Rows come longest first, and take two steps per character."""
+        cursors = np.tile(np.arange(len(contents)) * contents.shape[1], (len(walks), 1))
+        embedded, bits = np.zeros((contents.shape[1], *cursors.shape), np.uint8), walks[:, None]
+        for step, n_rows in enumerate(np.searchsorted(-2 * lengths, -np.arange(contents.shape[1]))):
+            embedded[step, :, :n_rows] = written = contents.take(cursors[:, :n_rows])
+            cursors[:, :n_rows] += self.coins[step].take(written) >> bits & 1
+        return embedded
+
     def _keys(self, symbols: np.ndarray, offsets: np.ndarray, windows: np.ndarray, repetition: int) -> np.ndarray:
         """Embed the windows under the walks of one repetition, and sample a row of keys for each."""
         walks = np.arange(_WALKS_AT_ONCE) + repetition * _WALKS_AT_ONCE
-        keys = np.zeros((windows.shape[1], _WALKS_AT_ONCE, _KEYS_PER_WALK), np.int64)
+        keys = np.zeros((windows.shape[1], _WALKS_AT_ONCE, _KEYS_PER_WALK, 8), np.uint8)
+        by_length = np.argsort(-self.lengths[windows[0]])
         for first in range(0, len(keys), _WINDOWS_AT_ONCE):
-            parts, owners, starts = windows[:, first : first + _WINDOWS_AT_ONCE, None]
-            lengths, rows = self.lengths[parts], np.arange(len(parts))[:, None]
-            # A walk takes two steps per character on average. Outside its text a window reads 0.
-            places = starts + np.arange(2 * lengths.max())
-            inside = (places >= offsets[owners]) & (places < np.minimum(starts + lengths, offsets[owners + 1]))
-            contents = symbols.take(places, mode="clip") * inside
-            cursors = np.repeat(rows * contents.shape[1], _WALKS_AT_ONCE, axis=1)
-            embedded = np.empty((contents.shape[1], *cursors.shape), np.uint8)
-            for written, coins in zip(embedded, self.coins):
-                cursors += coins.take(contents.take(cursors, out=written, mode="clip")) >> walks & 1
-            sampled = keys[first : first + _WINDOWS_AT_ONCE]
-            for shares in self.samples[walks].transpose(2, 0, 1):
-                steps = (2 * lengths[:, :, None] * shares).astype(np.int64)
-                sampled[:] = sampled << 8 | embedded[steps, rows[:, :, None], np.arange(_WALKS_AT_ONCE)[:, None]]
-        return keys
+            parts, owners, starts = windows[:, batch := by_length[first : first + _WINDOWS_AT_ONCE]]
+            lengths, rows = self.lengths[parts], np.arange(len(batch))
+            # Outside its text, and past its end, a window reads 0.
+            contents, inside = np.zeros((len(batch), 2 * lengths[0]), np.uint8), np.maximum(starts, offsets[owners])
+            sizes = np.minimum(starts + lengths, offsets[owners + 1]) - inside
+            contents.put(ranges(rows * contents.shape[1] + inside - starts, sizes), symbols[ranges(inside, sizes)])
+            steps = np.multiply.outer(2 * lengths, self.samples[walks]).astype(np.int64)
+            lanes = np.add.outer(rows, np.arange(_WALKS_AT_ONCE) * len(batch))[:, :, None, None]
+            keys[batch, ..., :_KEY_SYMBOLS] = self._embed(contents, lengths, walks).take(steps * lanes.size + lanes)
+        return keys.view(np.int64)[..., 0]
 
     def _collide(self, symbols: np.ndarray, offsets: np.ndarray, windows: np.ndarray, repetition: int) -> np.ndarray:
         return (self._keys(symbols, offsets, windows, repetition) == self.keys[repetition][windows[0]]).any(axis=(1, 2))
