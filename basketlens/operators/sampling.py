@@ -72,7 +72,7 @@ def stratified_sample(
     threshold is widened in the unlikely case that a stratum has too few.
     """
     group = F.struct(*strata).alias("group")
-    sizes = materialize(df.groupBy(group).agg(F.count("*").alias("group_rows")))
+    sizes = df.groupBy(group).agg(F.count("*").alias("group_rows"))
     share = F.call_function("div", F.col("group_rows").cast("decimal(19)") * size, overall(sizes, F.sum("group_rows")))
     quota = F.col("quota")
     quotas, _ = measured(sizes.withColumn("quota", F.least("group_rows", share)).where(quota > 0))
@@ -85,7 +85,7 @@ def stratified_sample(
     while n_drawn < wanted:
         likely = materialize(tickets.where(draw * F.col("group_rows") < quota + deviations * (F.sqrt(quota) + 1)))
         placed = lookup(likely, _slice_offsets(likely).drop("count"), ["group", "slice"])
-        drawn, n_drawn = counted(_winners(placed).toDF(key, "stratum_rows", "quota"))
+        drawn, n_drawn = counted(measured(_winners(placed).toDF(key, "stratum_rows", "quota"))[0])
         deviations = 2 * deviations + 1
     rows = lookup(df, drawn, key, "left_semi").distinct()
     return lookup(rows, drawn, key).select(*df.columns, "stratum_rows", "quota")

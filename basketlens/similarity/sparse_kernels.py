@@ -126,6 +126,8 @@ def _shortlist(pairs: _Pairs, k: int, low: np.ndarray, high: np.ndarray) -> _Pai
     if len(low) <= 4 * k:
         return pairs
     row = np.cumsum(np.diff(pairs.query, prepend=pairs.query[0]) > 0)
+    if len(low) <= k * (row[-1] + 1):
+        return pairs
     groups = 1 << (4 * k).bit_length()
     maxima = np.full((row[-1] + 1) * groups, -np.inf)
     np.maximum.at(maxima, row * groups + (np.arange(len(row)) & (groups - 1)), low)
@@ -171,6 +173,16 @@ def multiply_tile(queries: pa.Table, postings: pa.Table, k: int | None) -> pa.Ta
     return _table(queries, targets, _concat([_best(pairs, k) if k else pairs for pairs in batches]))
 
 
+def heads_tile(queries: pa.Table, postings: pa.Table, depth: int) -> pa.Table:
+    """Each query's ``depth`` best products as ``(feature, cut, ids, weights)``; the rest is below ``cut``."""
+    left, right, targets = _read_tile(queries, postings)
+    best = _concat([_best(pairs, depth) for pairs in _multiply(left, right, len(targets))])
+    offsets = np.searchsorted(best.query, np.arange(len(queries) + 1)).astype(np.int32)
+    ids, weights = (pa.ListArray.from_arrays(offsets, values) for values in (targets.take(best.target), best.score))
+    last = _kth_scores(best, depth, len(queries))
+    return pa.table({"feature": queries["id"], "cut": last + (last > 0) / TIE_SCALE, "ids": ids, "weights": weights})
+
+
 def contenders_tile(queries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     """The pairs that may be among a query's ``k`` best, from postings that omit the weights up to ``cut``.
 
