@@ -277,11 +277,12 @@ def neighbors_tile(queries: pa.Table, postings: pa.Table, jaccard: bool) -> pa.T
     found = []
     for pairs in _multiply(rare, right, max(len(targets), common.width if common else 0)):
         pairs = pairs.pick(pairs.target != itself[pairs.query])
+        longest = int(k[pairs.query].max(initial=1))
         if common:
             low, high = similarity(pairs, pairs.score), similarity(pairs, pairs.score + common.bound(pairs))
-            pairs = _shortlist(pairs, k, low, high)
+            pairs = _shortlist(pairs, longest, low, high)
             pairs = pairs._replace(score=pairs.score + common.dot(pairs))
-        ranked = _best(pairs._replace(score=similarity(pairs, pairs.score)), int(k[pairs.query].max(initial=1)))
+        ranked = _best(pairs._replace(score=similarity(pairs, pairs.score)), longest)
         found.append(ranked.pick(_places(ranked) < k[ranked.query]))
     best = _concat(found)
     if not common:
