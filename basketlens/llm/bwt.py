@@ -12,8 +12,6 @@ import numpy as np
 from basketlens.llm.arrays import offsets_of, run_starts
 
 _WORD_BYTES = 8
-# An interval's label gains a byte in each pass, so this many passes fit into it before it is renumbered.
-_PASSES_PER_LABEL = 4
 
 
 def _in_company(starts: np.ndarray) -> np.ndarray:
@@ -72,24 +70,35 @@ class Merge:
             rows, owners, left = self.longer[rows[going]], owners[going], left[going] - 1
         return strings, offsets
 
-    def refine(self, rows: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray]:
-        """Interleave the suffixes that start ``passes`` symbols before the given ascending rows.
+    def _stride(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each row the ``length`` symbols before its suffix, as one number, and the row that starts with them."""
+        symbols, longer = self.symbols.astype(np.uint64), self.longer
+        for back in range(1, length):
+            symbols.view(np.uint8)[back::_WORD_BYTES], longer = self.symbols[longer], self.longer[longer]
+        return symbols, longer
 
-        A pass deals the interleave out by each suffix's preceding symbol, keeping its order. That
-        sorts suffixes by one more symbol without comparing any, and splits the intervals of a common
-        prefix. A suffix that is alone in its interval shares no longer prefix either, so it is skipped
-        from then on (Egidi and Manzini, 2017).
+    def refine(self, rows: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Interleave the suffixes that start ``depth`` symbols before the given ascending rows.
 
-        Returns the rows that share a prefix of ``passes`` symbols with another, in merged order, and
+        A pass deals the interleave out by the few symbols that precede each suffix, keeping its order.
+        That orders suffixes by so many more symbols without comparing any two, and splits the intervals
+        of a common prefix. A suffix that is alone in its interval shares no longer prefix either, so it
+        is skipped from then on (Egidi and Manzini, 2017).
+
+        Returns the rows that share a prefix of ``depth`` symbols with another, in merged order, and
         the number of each one's interval.
         """
-        intervals = np.zeros(len(rows), np.int64)
-        for done in range(1, passes + 1):
-            symbols = self.symbols.take(rows)
-            dealt = np.argsort(symbols, kind="stable")
-            rows, intervals = self.longer.take(rows).take(dealt), (intervals << 8 | symbols).take(dealt)
-            if done % _PASSES_PER_LABEL == 0 or done == passes:
-                starts = run_starts(intervals)
-                unsettled = _in_company(starts)
-                rows, intervals = rows[unsettled], np.cumsum(starts[unsettled])
+        # A pass takes as many symbols as fit into one word next to a place in the interleave.
+        place_bits, places = len(rows).bit_length() + 1, np.arange(len(rows), dtype=np.uint64)
+        stride, intervals = (64 - place_bits) // 8, np.zeros(len(rows), np.int32)
+        for length, passes in ((stride, depth // stride), (1, depth % stride)):
+            preceding, longer = self._stride(length)
+            preceding <<= np.uint64(place_bits)
+            for _ in range(passes):
+                tagged = preceding[rows] | places[: len(rows)]
+                tagged.sort()
+                dealt = tagged.view(np.int64) & 2**place_bits - 1
+                starts = run_starts(tagged >> np.uint64(place_bits), intervals[dealt])
+                unsettled = np.flatnonzero(_in_company(starts))
+                rows, intervals = longer[rows[dealt[unsettled]]], np.cumsum(starts[unsettled], dtype=np.int32)
         return rows, intervals

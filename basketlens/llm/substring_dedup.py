@@ -41,8 +41,8 @@ from basketlens.operators.joins import salted_join
 
 WINDOW_BYTES = 200
 
-# Bytes of segments whose transforms one task merges at a time.
-BUCKET_BYTES = limits.Limit("spark.basketlens.llm.mergeBytes", 2**19)
+# Bytes of segments whose transforms one task merges at a time. Their arrays stay in the cache.
+BUCKET_BYTES = limits.Limit("spark.basketlens.llm.mergeBytes", 2**18)
 # Distinct segments with one anchor that are merged as they are.
 ANCHOR_SEGMENTS = limits.Limit("spark.basketlens.llm.anchorSegments", 4096)
 
@@ -150,7 +150,7 @@ def _repeated_spans(strings: DataFrame, window: int, anchors: Sequence[int]) ->
     # Where every segment of an anchor has a copy, nothing is left to find.
     crowded = (F.count("*") > ANCHOR_SEGMENTS.of(strings)) & F.lit(len(anchors) > 1)
     groups = distinct.groupBy("key").agg(crowded.alias("crowded"), F.min("copies").alias("fewest"))
-    undecided = stored(salted_join(distinct, groups.where(F.col("fewest") == 1).drop("fewest"), ["key"]))
+    undecided = stored(salted_join(distinct, stored(groups.where(F.col("fewest") == 1).drop("fewest")), ["key"]))
     n_bytes = dict(undecided.groupBy("crowded").agg(F.sum("length")).collect())
     if False in n_bytes:
         segments = _with_content(undecided.where(~F.col("crowded")).drop("crowded"), strings)
