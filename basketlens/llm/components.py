@@ -40,6 +40,11 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node in two integer columns; a component is named by its smallest node."""
+    links, n_links = counted(stored(links))
+    return _contract(links.coalesce(limits.task_count(links, n_links, TASK_LINKS.of(links))))
+
+
+def _contract(links: DataFrame) -> DataFrame:
     capacity = TASK_LINKS.of(links)
 
     def unite(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -55,5 +60,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         return labels
     tasks = math.ceil(n_bridges / capacity)
     contracted = bridges.repartitionByRange(tasks, "low", "high") if tasks > 1 else bridges.coalesce(1)
-    merged = lookup(labels, connected_components(contracted).toDF("component", "merged"), "component", "left")
+    merged = lookup(labels, _contract(contracted).toDF("component", "merged"), "component", "left")
     return merged.select("node", F.coalesce("merged", "component").alias("component"))

@@ -233,9 +233,9 @@ def _remaining_tiles(lines: DataFrame, groups: DataFrame) -> DataFrame | None:
 
 def _near_copies(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``(doc_id, line_no, kept)`` for candidates that are not the first line of their group."""
-    groups = stored(connected_components(stored(_pivot_links(lines, similarity))))
+    groups = stored(connected_components(_pivot_links(lines, similarity)))
     if (tiles := _remaining_tiles(lines, groups)) is not None:
-        groups = connected_components(groups.union(stored(_tile_links(tiles, similarity))))
+        groups = connected_components(groups.union(_tile_links(tiles, similarity)))
     placed = stored(lines.select("node", *_PLACE).join(groups.hint("merge"), "node"))
     firsts = placed.groupBy("component").agg(F.min(F.struct(*_PLACE)).alias("kept"))
     return lookup(placed, firsts, "component").where(F.struct(*_PLACE) != F.col("kept")).select(*_PLACE, "kept")
