@@ -61,9 +61,10 @@ def _surplus(values: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice. Windows are only sorted if their hashes repeat."""
 
-    def per_window(value: Callable[[Column, Column], Column]) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-        return F.transform(starts, lambda start: value(F.slice(words, start, WINDOW_WORDS), start))
+    def per_window(value: Callable[[list[Column], Column], Column]) -> Column:
+        # Picking the words one by one is far cheaper than slicing the array.
+        starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+        return F.transform(starts, lambda start: value([words[start + no] for no in range(WINDOW_WORDS)], start))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(window: Column, no: Column) -> Column:
@@ -75,10 +76,10 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(starts, lambda start, no: F.least(F.get(starts, no + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, n_words: total + n_words)
 
-    spelled = per_window(lambda window, start: F.struct(F.concat_ws(" ", window).alias("words"), start.alias("start")))
+    spelled = per_window(lambda window, start: F.struct(F.concat_ws(" ", *window).alias("words"), start.alias("start")))
     return (
         F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(_surplus(per_window(lambda window, _: F.xxhash64(window))) == 0, 0)
+        .when(_surplus(per_window(lambda window, _: F.xxhash64(*window))) == 0, 0)
         .otherwise(let(let(F.sort_array(spelled), repeated_starts), covered))
         .cast("long")
     )
