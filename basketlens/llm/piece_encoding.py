@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from basketlens import limits
 from basketlens.llm.arrays import Batches, code_points, flat_bytes, offsets_of, regroup
-from basketlens.llm.corpus import ID, TEXT, identified_texts, stored
+from basketlens.llm.corpus import ID, TEXT, identified_texts, let, stored
 from basketlens.llm.piece_lattice import GAP, Lattice
 from basketlens.operators.joins import lookup
 from basketlens.sources.storage import counted
@@ -151,7 +151,13 @@ def _encode_chunks(chunks: DataFrame, lattice: Lattice) -> DataFrame:
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "token_ids")))["token_ids"]
-    return encoded.groupBy(ID, "text_hash").agg(F.flatten(in_order).alias("token_ids"))
+
+    def fused(ids: Column) -> Column:
+        # A run of unknown characters is one id, also where it crosses a cut.
+        return F.filter(ids, lambda own, no: (own != lattice.neutral) | ~F.get(ids, no - 1).eqNullSafe(own))
+
+    token_ids = F.flatten(in_order) if lattice.has_bytes else let(F.flatten(in_order), fused)
+    return encoded.groupBy(ID, "text_hash").agg(token_ids.alias("token_ids"))
 
 
 class _Decoder:
@@ -215,9 +221,9 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
     """``(doc_id, n_tokens, token_ids, round_trip)``: the ids that SentencePiece gives each whole text.
 
     ``round_trip`` tells whether they decode to the text. They do not where the model's normaliser
-    changes it, or it holds the model's mark for a space. Texts of more than ``chunk_chars`` characters
-    are spread over tasks, which changes no id; the others are not shuffled. Of equally good unigram
-    paths, any one is taken.
+    changes it, it holds the model's mark for a space, or a model without byte fallback lacks one of its
+    characters. Texts of more than ``chunk_chars`` characters are spread over tasks, which changes no id;
+    the others are not shuffled. Of equally good unigram paths, any one is taken.
 
     A null or empty text has no ids. Rows without an id are left out and a repeated id counts once. An
     empty table gives no rows. Other columns are ignored.

@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from basketlens.llm.arrays import as_string, code_points, flat_bytes, offsets_of
+from basketlens.llm.arrays import as_string, code_points, flat_bytes, offsets_of, run_starts
 
 # Stands between lanes, and for text that is left out. No character has this number.
 GAP = 0x110000
@@ -65,7 +65,7 @@ class _Merges:
             parts = list(piece)
             while len(parts) > 1:
                 options = [rank_of.get(head + tail, _NEVER) for head, tail in zip(parts, parts[1:])]
-                if (rank := min(options)) == _NEVER:
+                if (rank := min(options)) == _NEVER or parts[0] not in ids or parts[-1] not in ids:
                     break
                 history.append((no, len(piece) - len(parts), rank, ids[parts[0]], ids[parts[-1]]))
                 place = options.index(rank)
@@ -106,20 +106,24 @@ class _Merges:
 
 
 class Lattice:
-    """The pieces of a unigram or byte-pair model with byte fallback and without user-defined symbols."""
+    """The pieces of a unigram or byte-pair model. Unknown characters become bytes if it has these, else its unknown id.
+
+    Raises ``ValueError`` for a byte-pair model with user-defined symbols that no merges build.
+    """
 
     def __init__(self, model: SentencePieceProcessor) -> None:
         self.neutral = model.unk_id()
         """Stands for an unknown character or a lane's start. It weighs nothing and suits any neighbour."""
         self.byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
-        if self.neutral in self.byte_ids:
-            raise ValueError("the model must fall back to bytes for unknown characters")
+        self.has_bytes = self.neutral not in self.byte_ids
         everything = list(range(model.vocab_size()))
         special = np.any([test(everything) for test in (model.is_byte, model.is_control, model.is_unknown)], axis=0)
         ids = {piece: no for no, piece in enumerate(model.id_to_piece(everything)) if not special[no]}
         self.scores = np.where(special, 0, model.get_score(everything))
         self.merges = None if _is_unigram(model) else _Merges(ids, self.scores)
         self.ids = self.merges.reachable if self.merges else ids
+        if any(ids[piece] in model.encode(piece) for piece in ids.keys() - self.ids.keys()):
+            raise ValueError("byte-pair models with user-defined symbols are not supported")
         self.max_length = max(map(len, self.ids))
 
         points, offsets = code_points(list(ids))
@@ -212,4 +216,12 @@ class Lattice:
             self.best_paths(data.view(np.uint32), run_offsets // points.itemsize, self.neutral)
         )
         encoded = pa.ListArray.from_arrays(starts.astype(np.int32), ids).take(runs.indices)
-        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, offsets)), encoded.values)
+        lists = pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, offsets)), encoded.values)
+        return lists if self.has_bytes else self._fuse_unknown(lists)
+
+    def _fuse_unknown(self, lists: pa.ListArray) -> pa.ListArray:
+        """Keep one id for each run of unknown characters."""
+        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        kept = np.append((ids != self.neutral) | run_starts(ids), True)
+        kept[offsets] = True
+        return pa.ListArray.from_arrays(offsets_of(kept)[offsets].astype(np.int32), ids[kept[:-1]])

@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding, against the SentencePiece library."""
 
 import random
+import struct
 from itertools import product
 
 import numpy as np
@@ -20,6 +21,21 @@ PROCESSOR = SentencePieceProcessor(model_proto=MODEL)
 AS_UNIGRAM = MODEL + b"\x12\x02\x18\x01"
 
 
+def small_model(model_type, user_defined=()):
+    """A made-up model file without byte pieces, of type 1 (unigram) or 2 (byte-pair)."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    ordinary = ["ab", "▁a", "bc", "abc", "ca", "▁ab", "a", "b", "c", "▁"]
+    pieces = [piece("<unk>", 0, 2), *(piece(text, 0, 4) for text in user_defined)]
+    pieces += [piece(text, -(1.3**no), 1) for no, text in enumerate(ordinary)]
+    return b"".join([*pieces, field(2, bytes([0x18, model_type])), field(3, field(1, b"identity"))])
+
+
 @pytest.fixture(scope="module")
 def lattice():
     return Lattice(PROCESSOR)
@@ -68,6 +84,23 @@ def test_unigram_paths_have_the_best_possible_score(spark, lattice):
         assert sum(processor.get_score(ids)) == best[-1] >= sum(processor.get_score(processor.encode(texts[no])))
 
 
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "byte-pair"])
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_id(spark, model_type):
+    model, draw = small_model(model_type), random.Random(0)
+    texts = ["", "x", "梦", "abc ab", "ab" + "x" * 40 + "c"]
+    texts += ["".join(draw.choices("aabbcc x梦", k=length)) for length in range(60)]
+    processor = SentencePieceProcessor(model_proto=model)
+    expected = [(no, ids, processor.decode(ids) == texts[no]) for no, ids in enumerate(processor.encode(texts))]
+    encoded = piece_encoding.encode(documents(spark, enumerate(texts)), model, 8)
+    assert rows(encoded, "doc_id", "token_ids", "round_trip") == expected
+
+
+@pytest.mark.parametrize("symbol", ["<ab>", "ccc"])
+def test_user_defined_byte_pair_symbols_are_refused(symbol):
+    with pytest.raises(ValueError, match="user-defined"):
+        Lattice(SentencePieceProcessor(model_proto=small_model(2, [symbol])))
+
+
 def test_decoding_of_odd_ids(spark):
     words, half_a_character = PROCESSOR.encode(" two words"), [PROCESSOR.piece_to_id("<0xE6>")]
     lists = [None, [], [1, *words, 2], half_a_character, [None, -1, 10**6]]
