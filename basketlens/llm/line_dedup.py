@@ -84,9 +84,8 @@ class LineSimilarity:
             return distinct, np.diff(np.searchsorted(distinct, labels), append=len(distinct))
 
         (left, n_left), (right, n_right) = (
-            as_sets(hashes >> pair_bits | np.repeat(labels, counts)) for hashes, counts in map(
-                self._shingles, (first, second)
-            )
+            as_sets(hashes >> pair_bits | np.repeat(labels, counts))
+            for hashes, counts in map(self._shingles, (first, second))
         )
         _, n_either = as_sets(np.append(left, right))
         return (n_left + n_right - n_either) / n_either >= self.threshold
@@ -282,9 +281,10 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     """
     removed = F.coalesce("line_nos", F.array().cast("array<int>"))
     return _with_removed_lines(docs.select(ID, TEXT).fillna("", [TEXT]), similarity).select(
-        ID, _remaining_text().alias(TEXT), F.size(removed).cast("long").alias("n_removed"), removed.alias(
-            "removed_lines"
-        )
+        ID,
+        _remaining_text().alias(TEXT),
+        F.size(removed).cast("long").alias("n_removed"),
+        removed.alias("removed_lines"),
     )
 
 

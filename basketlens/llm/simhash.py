@@ -123,9 +123,9 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         .select("bits", F.coalesce("component", "node").alias("component"))
     )
     return lookup(prints, shared, "bits", "left").select(
-        ID, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.coalesce("component", ID).alias(
-            "component_id"
-        )
+        ID,
+        F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+        F.coalesce("component", ID).alias("component_id"),
     )
 
 
