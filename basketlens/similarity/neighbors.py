@@ -10,7 +10,7 @@ items of a reseller. This search is exact without doing so.
    similarity is at most the product of the weights on its first shared feature plus the product of
    the lengths of what follows (as in Anastasiu and Karypis, 2014). Vectors are sorted into grid
    cells by these two numbers, and a query visits only the cells whose bound reaches its floor.
-3. The few vectors too long for one task are multiplied out by ``dot_products``.
+3. The few vectors too long for one task are joined to the others on their features.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 from basketlens import limits
 from basketlens.concurrency import run_together
 from basketlens.functions.numbers import sum_or_zero
-from basketlens.operators.joins import lookup
+from basketlens.operators.joins import lookup, with_group_stats
 from basketlens.operators.ranking import top_per_group
 from basketlens.similarity.dense_kernels import MARGIN
-from basketlens.similarity.products import dot_products, unit_length
 from basketlens.similarity.sparse_kernels import neighbors_cell, neighbors_tile
 from basketlens.similarity.tiles import (
     best_pairs,
@@ -214,15 +213,29 @@ def _with_sizes(pairs: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _search_long_vectors(entries: DataFrame, long_ids: DataFrame, search: _Search) -> DataFrame:
-    """Step 3: the pairs with a long vector on either side."""
-    unit = materialize(unit_length(entries))
-    pairs = dot_products(lookup(unit, long_ids, "id", "left_semi"), unit).where(F.col("id") != F.col("other"))
+    """Step 3: each vector's best pairs with a long vector on either side.
+
+    A short vector's entries lie in one partition. So while the long vectors can be broadcast, its sums are
+    finished there, and only the best leave the task.
+    """
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+    sized = with_group_stats(entries, "id", size=F.count("*"), length=length)
+    unit = materialize(sized.select("id", "size", "feature", (F.col("weight") / F.col("length")).alias("weight")))
+    long = materialize(lookup(unit, long_ids, "id", "left_semi"))
+    partners, _ = measured(long.toDF("other", "other_size", "feature", "other_weight"))
     if search.jaccard:
-        size, other_size = F.col("size"), F.col("other_size")
-        shared = F.rint(F.col("score") * F.sqrt(size * other_size))
-        pairs = _with_sizes(pairs, entries).withColumn("score", shared / (size + other_size - shared))
+        score = F.count("*") / (F.col("size") + F.col("other_size") - F.count("*"))
+    else:
+        score = F.sum(F.col("weight") * F.col("other_weight"))
+
+    def with_long(side: DataFrame) -> DataFrame:
+        terms = lookup(side, partners, "feature").where(F.col("id") != F.col("other"))
+        return terms.groupBy("id", "size", "other", "other_size").agg(score.alias("score")).drop("size", "other_size")
+
+    short = lookup(unit, long_ids, "id", "left_anti").repartition("id")
     both_ways = F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other")
-    return search.asked(pairs.select(both_ways, "score")).drop("k")
+    pairs = with_long(short).select(both_ways, "score").unionByName(with_long(long))
+    return search.asked(best_pairs(pairs, search.k)).select("id", "other", "score")
 
 
 class NeighborIndex:

@@ -1,5 +1,7 @@
 """Sparse products and neighbour searches against brute force."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -11,7 +13,7 @@ from basketlens import limits
 from basketlens.operators.ranking import top_per_group
 from basketlens.similarity import neighbors, products, sparse_kernels
 from tests.builders import entries, skewed_matrix, table
-from tests.support import assert_same_ranking, best_by_brute_force, cosine_matrix, rows
+from tests.support import assert_same_ranking, best_by_brute_force, cosine_matrix, plan_of, rows
 
 RANKING = ("id", "rank", "other", "score")
 
@@ -71,6 +73,16 @@ def test_a_feature_that_all_vectors_share_is_not_multiplied_out(spark):
     assert rows(found.groupBy("other").count()) == [(n - 2, 1), (n - 1, n - 1)]
 
 
+def test_pairs_with_long_vectors_are_cut_before_they_are_shuffled(spark, configure):
+    configure(limits.VECTOR_LENGTH.key, 30)
+    random = np.random.default_rng(0)
+    matrix = random.random((120, 60)) * (random.random((120, 60)) < np.repeat([0.9, 0.2], [20, 100])[:, None])
+    found = neighbors.cosine_neighbors(entries(spark, matrix), 3)
+    # Only the sums of two long vectors are shuffled by pair.
+    assert len(re.findall(r"hashpartitioning\([^)]*other_size", plan_of(found))) == 1
+    assert_same_ranking(rows(found, *RANKING), nearest(cosine_matrix(matrix), 3))
+
+
 def test_all_dot_products_in_many_tiles(spark, tight_limits, configure):
     configure(limits.TILE_PRODUCTS.key, 100)
     queries, targets = skewed_matrix(4), skewed_matrix(5)
