@@ -9,11 +9,15 @@ confirmed by the exact edit distance.
 Embedding a window at every offset would cost thousands of steps per character of the corpus. But ``k``
 edits leave two of ``k + 2`` disjoint seeds of an item intact, so windows are only opened where two
 seeds lie. That loses no match. The texts are never shuffled.
+
+A long excerpt gives an item away too, and removing repeated lines leaves just such excerpts. To clean a
+corpus, the excerpts of an item are therefore searched for as items of their own.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -35,6 +39,8 @@ BENCHMARK_BYTES = limits.Limit("spark.basketlens.llm.benchmarkBytes", 8 * 2**20)
 
 # Walks drift apart over long strings, so a longer item is indexed in parts. If it matches, so does one of them.
 _PART_CHARS = 400
+# A long run of letters counts as several words, so that scripts without spaces have excerpts too.
+_WORD = re.compile(r"[^ ]{1,16}")
 _SEED_CHARS = 8
 _FILTER_BITS = 20
 _KEY_SYMBOLS, _KEYS_PER_WALK = 5, 16
@@ -66,15 +72,28 @@ class Tolerance:
     min_chars: int = 20
     """Shorter items are ignored, since clean texts hold them by chance."""
     seed: int = 42
+    excerpt_words: int = 13
+    """Every run of so many words of an item is an excerpt of it."""
+    line_words: int = 8
+    """So is every line of an item with at least so many words."""
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate <= 0.25 and 0 < self.recall < 1 and self.min_chars >= 2):
             raise ValueError("need an edit rate from 0 to 0.25, a recall between 0 and 1, and items of two characters")
+        if min(self.excerpt_words, self.line_words) < 1:
+            raise ValueError("an excerpt needs at least one word")
 
     def edits(self, length: int) -> int:
         """The edits allowed in so many characters."""
         return math.floor(self.edit_rate * length + 1e-9)
 
+    def excerpts(self, item: str) -> list[str]:
+        """The folded runs of words and the lines that give an item away."""
+        words = list(_WORD.finditer(whole := fold(item)))
+        runs = [whole[first.start() : last.end()] for first, last in zip(words, words[self.excerpt_words - 1 :])]
+        lines = [line for line in map(fold, item.split("\n")) if len(_WORD.findall(line)) >= self.line_words]
+        return [excerpt for excerpt in runs + lines if len(excerpt) >= self.min_chars]
+
 
 def closest_end(pattern: str, text: str) -> tuple[int, int]:
     """The least edit distance of ``pattern`` to a substring of ``text``, and its first end (Myers, 1999)."""
@@ -255,6 +274,25 @@ def _search(batches: Batches, index: _Index) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(map(list, zip(*found))), _MATCHES)
 
 
+def _find(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, with_excerpts: bool) -> DataFrame:
+    """The matches of the items, and on request those of each of their excerpts, under the item's id."""
+    items, size = measured(benchmark.select(F.col("item_id").cast("long"), valid_text().alias(TEXT)).distinct())
+    # A word is indexed with its item, with its line and with each run that covers it.
+    copies = tolerance.excerpt_words + 2 if with_excerpts else 1
+    blocks, found = math.ceil(size * copies / BENCHMARK_BYTES.of(items)), []
+    for block in range(blocks):
+        rows = items.where(bucket(blocks, "item_id", TEXT) == block).collect()
+        folded = (
+            (item_id, pattern)
+            for item_id, text in sorted(rows, key=lambda row: row[TEXT])
+            for pattern in dict.fromkeys([fold(text), *(tolerance.excerpts(text) if with_excerpts else ())])
+        )
+        if usable := [(item_id, text) for item_id, text in folded if len(text) >= tolerance.min_chars]:
+            search = partial(_search, index=_Index(usable, tolerance))
+            found.append(stored(texts(docs).mapInArrow(search, from_arrow_schema(_MATCHES))))
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame(_MATCHES.empty_table())
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per document and item of ``benchmark`` ``(item_id, text)`` that the document holds.
 
@@ -265,18 +303,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Toleran
     empty table. Every row of ``docs`` is searched on its own, whatever its id; repeated rows of the
     benchmark count once. Null ids are reported as null. Other columns are ignored.
     """
-    items, size = measured(benchmark.select(F.col("item_id").cast("long"), valid_text().alias(TEXT)).distinct())
-    blocks, found = math.ceil(size / BENCHMARK_BYTES.of(items)), []
-    for block in range(blocks):
-        rows = items.where(bucket(blocks, "item_id", TEXT) == block).collect()
-        folded = ((item_id, fold(text)) for item_id, text in sorted(rows, key=lambda row: row[TEXT]))
-        if usable := [(item_id, text) for item_id, text in folded if len(text) >= tolerance.min_chars]:
-            search = partial(_search, index=_Index(usable, tolerance))
-            found.append(stored(texts(docs).mapInArrow(search, from_arrow_schema(_MATCHES))))
-    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame(_MATCHES.empty_table())
+    return _find(docs, benchmark, tolerance, with_excerpts=False)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows, with all their columns, under whose id nothing is found. Rows without an id are left out."""
+    """The rows, with all their columns, under whose id neither an item nor an excerpt of one is found.
+
+    An excerpt is allowed the same share of edits as an item. Rows without an id are left out.
+    """
     docs = docs.where(F.col(ID).isNotNull())
-    return attach(docs, find_contamination(docs, benchmark, tolerance).select(ID).distinct(), "left_anti")
+    return attach(docs, _find(docs, benchmark, tolerance, with_excerpts=True).select(ID).distinct(), "left_anti")

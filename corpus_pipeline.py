@@ -46,7 +46,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, 13 words of one in a row, or one of its longer lines."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -65,6 +65,18 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, configure):
     assert rows(kept) == rows(docs.where("doc_id NOT IN (0, 1, 2)"))
 
 
+def test_any_long_excerpt_drops_a_document(spark):
+    # The items, their excerpts and the typos are made up for this test.
+    words, unspaced = prose(0, 48).split(), "".join(map(chr, range(0x4E00, 0x4E00 + 600)))
+    runs = [" ".join(words[first : first + 13]) for first in range(36)]
+    leaks = [*runs, edited(" ".join(words[10:30]), 6, 0), unspaced[101:351]]
+    harmless = [" ".join(words[5:12]), " ".join(words[:3]), ""]
+    texts = [f"{prose(100 + no, 20)} {passage} {prose(200 + no, 20)}" for no, passage in enumerate(harmless + leaks)]
+    benchmark = _benchmark(spark, [(0, " ".join(words[:3]) + "\n" + " ".join(words[3:])), (1, unspaced)])
+    kept = decontamination.drop_contaminated(documents(spark, enumerate(texts)), benchmark)
+    assert rows(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_empty_tables(spark):
     some = [(1, prose(0, 20))]
     for texts, items in (([], some), (some, []), ([(1, None)], some)):

@@ -41,6 +41,18 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert rows(tokens, "doc_id", "token_ids", "round_trip") == expected
 
 
+def test_an_item_is_still_found_after_line_dedup_took_its_inner_lines(spark, tmp_path):
+    first, last = prose(900, 9), prose(901, 4)
+    item = "\n".join([first, prose(902, 30), prose(903, 30), last])
+    texts = [(no, f"{prose(no, 60)} {item} {prose(10 + no, 60)}") for no in range(2)]
+    _write_tables(spark, tmp_path, [*texts, (2, prose(2, 120))], [], [(0, item)])
+
+    tokens = corpus_pipeline.run_into(spark, str(tmp_path), str(tmp_path / "out"))
+    deduplicated = dict(rows(spark.read.parquet(str(tmp_path / "out" / "simhash_near_dedup")), "doc_id", "text"))
+    assert item in deduplicated[0] and f"{first}\n{last}" in deduplicated[1]
+    assert rows(tokens, "doc_id") == [(2,)]
+
+
 def test_empty_tables(spark, tmp_path):
     _write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
