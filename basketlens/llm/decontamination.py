@@ -70,7 +70,7 @@ class Tolerance:
     recall: float = 0.99
     """The share to find of passages that use up this allowance. Exact passages are always found."""
     min_chars: int = 20
-    """Shorter items are ignored, since clean texts hold them by chance."""
+    """Shorter items must equal whole lines, since clean sentences hold them by chance."""
     seed: int = 42
     excerpt_words: int = 13
     """Every run of so many words of an item is an excerpt of it."""
@@ -263,11 +263,39 @@ class _Index:
         return best
 
 
-def _search(batches: Batches, index: _Index) -> Iterator[pa.RecordBatch]:
+class _ShortItems:
+    """The short items of one block. Each is found where it equals a line, or several lines in a row."""
+
+    def __init__(self, items: Sequence[tuple[int, str]]) -> None:
+        self.items, self.item_nos = items, {}
+        for no, (_, text) in enumerate(items):
+            self.item_nos.setdefault(text, []).append(no)
+        self.lengths = sorted(set(map(len, self.item_nos)))
+
+    def search(self, strings: Sequence[str]) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """For each text and item that it holds, ``(0, start, stop)`` of the first passage."""
+        folded, best = Folded.of(strings), {}
+        breaks = np.searchsorted(folded.sources, np.flatnonzero(code_points(strings)[0] == ord("\n")), "right")
+        edges = np.union1d(breaks, folded.offsets)
+        starts, stops = edges[:-1], edges[1:] - (folded.points[edges[1:] - 1] == ord(" "))
+        owners = folded.text_at(starts)
+        # Each further line adds a space and at least one character.
+        for further in range((self.lengths[-1] + 1) // 2):
+            firsts = np.arange(len(starts) - further)
+            fits = np.isin(stops[further:] - starts[firsts], self.lengths) & (owners[further:] == owners[firsts])
+            for owner, start, stop in np.stack([owners[firsts], starts[firsts], stops[further:]])[:, fits].T.tolist():
+                for item_no in self.item_nos.get(as_string(folded.points[start:stop]), ()):
+                    passage = (0, *folded.source_span(start, stop))
+                    best[owner, item_no] = min(passage, best.get((owner, item_no), passage))
+        return best
+
+
+def _search(batches: Batches, indexes: Sequence[_Index | _ShortItems]) -> Iterator[pa.RecordBatch]:
     for batch in regroup(batches, _BATCH_BYTES, TEXT):
         ids = batch[ID].to_pylist()
         found = [
             (ids[owner], index.items[item_no][0], edits, len(index.items[item_no][1]), start, stop)
+            for index in indexes
             for (owner, item_no), (edits, start, stop) in index.search(batch[TEXT].to_pylist()).items()
         ]
         if found:
@@ -282,13 +310,18 @@ def _find(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, with_exce
     blocks, found = math.ceil(size * copies / BENCHMARK_BYTES.of(items)), []
     for block in range(blocks):
         rows = items.where(bucket(blocks, "item_id", TEXT) == block).collect()
-        folded = (
+        folded = [
             (item_id, pattern)
             for item_id, text in sorted(rows, key=lambda row: row[TEXT])
             for pattern in dict.fromkeys([fold(text), *(tolerance.excerpts(text) if with_excerpts else ())])
-        )
-        if usable := [(item_id, text) for item_id, text in folded if len(text) >= tolerance.min_chars]:
-            search = partial(_search, index=_Index(usable, tolerance))
+        ]
+        indexes: list[_Index | _ShortItems] = []
+        if long := [(item_id, text) for item_id, text in folded if len(text) >= tolerance.min_chars]:
+            indexes.append(_Index(long, tolerance))
+        if short := [(item_id, text) for item_id, text in folded if 0 < len(text) < tolerance.min_chars]:
+            indexes.append(_ShortItems(short))
+        if indexes:
+            search = partial(_search, indexes=indexes)
             found.append(stored(texts(docs).mapInArrow(search, from_arrow_schema(_MATCHES))))
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame(_MATCHES.empty_table())
 
@@ -297,7 +330,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Toleran
     """One row per document and item of ``benchmark`` ``(item_id, text)`` that the document holds.
 
     It gives the ``edits`` of the closest passage, the ``item_chars`` that were compared, and the
-    passage's character offsets ``start`` and ``stop``; of equally close passages the first.
+    passage's character offsets ``start`` and ``stop``; of equally close passages the first. An item
+    shorter than ``tolerance.min_chars`` is found where it equals whole lines or the whole text.
 
     Texts and items of any length are searched whole. Null and empty ones match nothing, and so does an
     empty table. Every row of ``docs`` is searched on its own, whatever its id; repeated rows of the

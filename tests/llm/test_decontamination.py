@@ -59,10 +59,11 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, configure):
         (0, 1, 0, 38, 0, 38),
         (1, 1, 0, 38, 3, 55),
         (2, None, 0, len(second), len(filler) + 1, len(texts[2])),
+        (5, 5, 0, 9, 0, 9),
     ]
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert rows(kept) == rows(docs.where("doc_id NOT IN (0, 1, 2)"))
+    assert rows(kept) == rows(docs.where("doc_id NOT IN (0, 1, 2, 5)"))
 
 
 def test_any_long_excerpt_drops_a_document(spark):
@@ -77,6 +78,29 @@ def test_any_long_excerpt_drops_a_document(spark):
     assert rows(kept, "doc_id") == [(0,), (1,), (2,)]
 
 
+def test_short_items_are_found_as_whole_lines(spark):
+    # The questions and texts are made up for this test.
+    benchmark = _benchmark(spark, [(0, "What is 2+2?"), (1, "what is 2 - 2"), (2, "梦"), (3, "?!")])
+    texts = [
+        "What is 2+2?",
+        "Quiz\r\n\n  WHAT is 2+2 ?\r\nwhat is 2+2\nend",
+        "What is\n\n2+2?\n",
+        "a\n梦",
+        "So what is 2+2?",
+        "What is 2+22?",
+        "What is",
+        "2+2?",
+        "?!",
+        None,
+    ]
+    docs = documents(spark, enumerate(texts), 1)
+    passages = [(0, 0, 11), (1, 9, 20), (2, 0, 12)]
+    expected = [(no, item, 0, 11, start, stop) for no, start, stop in passages for item in (0, 1)]
+    assert rows(decontamination.find_contamination(docs, benchmark)) == [*expected, (3, 2, 0, 1, 2, 3)]
+    assert rows(decontamination.drop_contaminated(docs, benchmark), "doc_id") == [(no,) for no in range(4, 10)]
+    assert decontamination.find_contamination(documents(spark, [(0, None), (1, "\n")]), benchmark).isEmpty()
+
+
 def test_empty_tables(spark):
     some = [(1, prose(0, 20))]
     for texts, items in (([], some), (some, []), ([(1, None)], some)):
