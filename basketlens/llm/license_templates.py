@@ -14,8 +14,8 @@ class Template(NamedTuple):
 
 # The names by which a one-line statement refers to a license.
 _NAMES = {
-    "MIT": ["the MIT License"],
-    "ISC": ["the ISC License"],
+    "MIT": ["the MIT License", "MIT License"],
+    "ISC": ["the ISC License", "ISC License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],

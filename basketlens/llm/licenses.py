@@ -4,11 +4,16 @@ Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash of ever
 so any shared passage of a guaranteed length shares a fingerprint. An inverted index of the templates'
 fingerprints tells which template may lie where. Its words are then aligned with the text, in a band
 around the diagonals on which fingerprints matched. The texts are never shuffled.
+
+A one-line statement is known by the license's name and version, which may stand apart from the words
+that lead up to them. A name too short to be sure of a fingerprint is also searched for literally.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -43,8 +48,10 @@ GUARANTEED_CHARS = _GRAM_CHARS + _WINDOW_GRAMS - 1
 _FILTER_SHIFT = np.uint64(44)
 # Diagonals to either side of the matched ones, in words; and how far apart matches of one passage lie, in characters.
 _BAND_WORDS, _DRIFT_CHARS = 8, 256
-# Every word of a shorter template tells it from another license, so none may be missing.
+# A shorter template is a statement. Each word after its lead tells it from another license, so none may be missing.
 _STATEMENT_WORDS = 15
+# The words that lead up to a name, and how many others may stand among them, as in "under the terms of the".
+_LEAD_WORDS, _ASIDE_WORDS = frozenset({"under", "the", "a"}), 8
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 _SPAN = pa.struct({"start": pa.int32(), "stop": pa.int32()})
@@ -126,6 +133,28 @@ def _chains(places: list[int], shifts: list[int], length: int) -> Iterator[list[
     yield from growing
 
 
+def _lead_size(statement: Sequence[str]) -> int:
+    """How many words of a statement come before the name."""
+    return next((no for no, word in enumerate(statement) if word not in _LEAD_WORDS), 0)
+
+
+def _align_statement(statement: Sequence[str], words: Sequence[str], lowest: int, highest: int) -> list[int]:
+    """The places in ``words`` of what there is of the lead, and then of the name. Empty without the whole name."""
+    size = _lead_size(statement)
+    name = [place for no, place in align(statement, words, lowest, highest) if no >= size]
+    if size + len(name) < len(statement):
+        # A lead that stands apart can outscore a short name.
+        name = [place for _, place in align(statement[size:], words, lowest + size, highest + size)]
+    if size + len(name) < len(statement):
+        return []
+    lead, first = [], name[0] - size - _ASIDE_WORDS
+    for no, word in enumerate(statement[:size]):
+        lead += [place for place in range(max(first, 0), name[0]) if words[place] == word][-1:]
+        first = lead[-1] + 1 if lead else name[0] - size + no + 1
+    # Scattered words of a name are no statement unless the whole lead announces them.
+    return lead + name if len(lead) == size or name[-1] - name[0] < len(name) else []
+
+
 class _Index:
     """The templates' words, and for each fingerprint the templates and places that have it."""
 
@@ -136,11 +165,13 @@ class _Index:
         if min(map(len, self.texts), default=0) < GUARANTEED_CHARS:
             raise ValueError(f"need templates of at least {GUARANTEED_CHARS} characters")
         self.words = [text.split(" ") for text in self.texts]
-        self.needed = [math.ceil(len(w) * (min_coverage if len(w) >= _STATEMENT_WORDS else 1)) for w in self.words]
+        self.needed = [math.ceil(len(words) * min_coverage) for words in self.words]
+        self.names = {no: w[_lead_size(w) :] for no, w in enumerate(self.words) if len(w) < _STATEMENT_WORDS}
         prints, shifts = zip(*(winnow(code_points([text])[0]) for text in self.texts))
         sizes = np.array(list(map(len, prints)))
         # A gram survives only if all its words do. Half of what evenly spread changes leave is enough.
         self.least_hits = np.maximum((sizes * max(1 - 4 * (1 - min_coverage), 0) / 2).astype(int), 1)
+        self.least_hits[list(self.names)] = 1
         order = np.argsort(prints := np.concatenate(prints), kind="stable")
         self.prints, self.shifts = prints[order], np.concatenate(shifts)[order]
         self.owners = np.repeat(np.arange(len(templates)), sizes)[order]
@@ -163,33 +194,47 @@ class _Index:
                 chains = _chains(places[first:last].tolist(), shifts[first:last].tolist(), len(self.texts[no]))
                 yield from ((owners[first], no, chain) for chain in chains if len(chain) >= self.least_hits[no])
 
-    def _verify(self, folded: Folded, owner: int, no: int, chain: list[tuple[int, int]]) -> _Finding | None:
+    def _short_names(self, folded: Folded) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
+        """``(text, template, chain)`` for each occurrence of a name that winnowing could pass over."""
+        text = as_string(folded.points)
+        for no, words in self.names.items():
+            if len(name := " ".join(words)) < GUARANTEED_CHARS:
+                for hit in re.finditer(re.escape(name), text):
+                    yield folded.text_at(hit.start()), no, [(hit.start(), len(self.texts[no]) - len(name))]
+
+    def _verify(self, folded: Folded, owner: int, no: int, chain: list[tuple[int, int]]) -> tuple[_Finding, int] | None:
+        """The finding, and the offset from which it claims the text. Statements may share a lead, but not a name."""
         template, (places, shifts) = self.words[no], np.array(chain).T
         start = max(places[0] - shifts[0] - _DRIFT_CHARS, folded.offsets[owner])
         stop = min(places[-1] - shifts[-1] + len(self.texts[no]) + _DRIFT_CHARS, folded.offsets[owner + 1])
         words = as_string(folded.points[start:stop]).split(" ")
-        if sum(map(set(words).__contains__, template)) < self.needed[no]:
+        present, name = set(words), self.names.get(no, [])
+        if sum(map(present.__contains__, template)) < self.needed[no] or not present.issuperset(name):
             return None
         word_starts, template_starts = (offsets_of([len(word) + 1 for word in side]) for side in (words, template))
         diagonals = np.searchsorted(word_starts, places - start, "right")
         diagonals -= np.searchsorted(template_starts, shifts, "right")
         band = min(_BAND_WORDS, len(template) // 2)
-        pairs = align(template, words, int(diagonals.min()) - band, int(diagonals.max()) + band)
-        if len(pairs) < self.needed[no]:
+        within = (template, words, int(diagonals.min()) - band, int(diagonals.max()) + band)
+        matched = _align_statement(*within) if name else [place for _, place in align(*within)]
+        if len(matched) < self.needed[no]:
             return None
-        matched = np.array(pairs)[:, 1]
-        runs = np.split(matched, np.flatnonzero(np.diff(matched) > 1) + 1)
+        runs = np.split(np.array(matched), np.flatnonzero(np.diff(matched) > 1) + 1)
         spans = [folded.source_span(start + word_starts[run[0]], start + word_starts[run[-1] + 1] - 1) for run in runs]
-        return _Finding(self.licenses[no], len(pairs) / len(template), len(pairs), spans[0][0], spans[-1][1], spans)
+        coverage = len(matched) / len(template)
+        found = _Finding(self.licenses[no], coverage, len(matched), spans[0][0], spans[-1][1], spans)
+        claimed = start + word_starts[matched[-len(name)] if name else matched[0]]
+        return found, folded.source_span(claimed, claimed + 1)[0]
 
     def search(self, strings: Sequence[str]) -> Iterator[tuple[int, _Finding]]:
-        """The findings with the number of their text. Of those that overlap, only the best is given."""
+        """The findings with the number of their text. Of those that claim the same words, only the best is given."""
         folded = Folded.of(strings)
-        verified = ((owner, self._verify(folded, owner, no, chain)) for owner, no, chain in self._candidates(folded))
-        ranked = sorted((-found.matched_words * found.coverage, found, owner) for owner, found in verified if found)
+        candidates = itertools.chain(self._candidates(folded), self._short_names(folded))
+        verified = ((*hit, owner) for owner, no, chain in candidates if (hit := self._verify(folded, owner, no, chain)))
+        ranked = sorted((-found.matched_words * found.coverage, found, *where) for found, *where in verified)
         taken = np.zeros(folded.source_offsets[-1], bool)
-        for _, found, owner in ranked:
-            stretch = taken[folded.source_offsets[owner] :][found.start : found.stop]
+        for _, found, claim, owner in ranked:
+            stretch = taken[folded.source_offsets[owner] :][claim : found.stop]
             if not stretch.any():
                 stretch[:] = True
                 yield owner, found
@@ -207,8 +252,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     It gives the ``license``, that ``coverage``, the ``matched_words``, the passage's character offsets
     ``start`` and ``stop``, and the ``spans`` of matched words inside it. Case and punctuation do not
-    matter. A one-line statement must be complete. Where templates claim the same text, the one with
-    the greatest product of matched words and coverage wins, then the first license by name.
+    matter. A one-line statement must have its whole name and version, and up to eight other words may
+    stand between "under" and the name; several names may share one "under". Where templates claim the
+    same text, the one with the greatest product of matched words and coverage wins, then the first
+    license by name.
 
     Texts of any length are scanned whole. Null and empty ones give no rows, and nor does an empty table.
     Every row is scanned on its own, whatever its id; a null id is reported as null. Other columns are

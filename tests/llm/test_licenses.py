@@ -65,6 +65,37 @@ def test_altered_partial_repeated_and_odd_texts(spark):
     assert altered[first.stop : second.start] == " EXAMPLE COMPANY AND ITS STAFF "
 
 
+def test_words_may_stand_between_under_and_the_name(spark):
+    # The statements are made up for this test.
+    asides = ("the terms of", "the terms and conditions of", "one two three four five six seven eight")
+    cases = [
+        (name, text.replace("under", f"Licensed under {aside}"))
+        for name, text in TEMPLATES
+        for aside in asides
+        if text.startswith("under")
+    ]
+    docs = documents(spark, [(no, f"{text}. {prose(no, 5)}") for no, (_, text) in enumerate(cases)])
+    found = rows(licenses.scan_licenses(docs), "doc_id", "license", "coverage", "start", "stop")
+    assert found == [(no, name, 1.0, len("Licensed "), len(text)) for no, (name, text) in enumerate(cases)]
+
+
+def test_a_statement_needs_its_whole_name_and_enough_of_the_rest(spark):
+    # The statements are made up for this test.
+    texts = [
+        "Released under MIT License",
+        "Offered under the MIT License or the Apache License 2.0",
+        "The code is under Apache License, Version 2.0",
+        "under the terms of the Apache License, Version 2.1",
+        "under the terms of the GNU General Public License, section 3",
+        "under the terms of CC BY-NC 2.0",
+        "An essay on the MIT License",
+        "under the permit license",
+    ]
+    docs, complete = documents(spark, enumerate(texts)), [(0, "MIT"), (1, "Apache-2.0"), (1, "MIT")]
+    assert rows(licenses.scan_licenses(docs), "doc_id", "license") == [*complete, (2, "Apache-2.0")]
+    assert rows(licenses.scan_licenses(docs, min_coverage=1), "doc_id", "license") == complete
+
+
 def test_empty_table_and_unusable_templates(spark):
     assert licenses.scan_licenses(documents(spark, [])).isEmpty()
     assert licenses.scan_licenses(documents(spark, [(1, None)])).isEmpty()
