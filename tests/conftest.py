@@ -55,6 +55,12 @@ def tight_limits(configure):
         configure(limit.key, value)
 
 
+@pytest.fixture
+def short_stretches(monkeypatch):
+    """Makes a query meet its targets in several tasks."""
+    monkeypatch.setattr("basketlens.similarity.blocks._BLOCKS_PER_TASK", 2)
+
+
 @pytest.fixture
 def no_broadcasts(configure):
     configure(limits.BROADCAST_BYTES.key, -1)
