@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketlens import limits
 from basketlens.operators.ranking import top_per_group
 from basketlens.similarity import neighbors, products, sparse_kernels
+from basketlens.sources.storage import measured
 from tests.builders import entries, skewed_matrix, table
 from tests.support import assert_same_ranking, best_by_brute_force, cosine_matrix, plan_of, rows
 
@@ -119,3 +120,14 @@ def test_approximate_search_turns_exact_when_it_cannot_vouch_for_its_recall(spar
     matrix = skewed_matrix(9)
     expected = nearest(cosine_matrix(matrix), 5)
     assert_same_ranking(rows(neighbors.approximate_cosine_neighbors(entries(spark, matrix), 5), *RANKING), expected)
+
+
+def test_vectors_of_common_features_are_not_stored_per_feature(spark, configure, short_stretches, monkeypatch):
+    configure(limits.POSTING_LENGTH.key, 8)
+    configure(limits.BLOCK_ENTRIES.key, 1500)
+    random, frame, stored = np.random.default_rng(1), type(spark.range(1)), []
+    matrix = random.random((200, 150)) * (random.random((200, 150)) < np.repeat([0.5, 0.03], [45, 105]))
+    given, size = measured(entries(spark, matrix))
+    monkeypatch.setattr(frame, "checkpoint", lambda df, store=frame.checkpoint: stored.append(store(df)) or stored[-1])
+    assert_same_ranking(rows(neighbors.cosine_neighbors(given, 3), *RANKING), nearest(cosine_matrix(matrix), 3))
+    assert sum(measured(part)[1] for part in stored) < 5 * size
