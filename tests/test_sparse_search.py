@@ -131,3 +131,17 @@ def test_vectors_of_common_features_are_not_stored_per_feature(spark, configure,
     monkeypatch.setattr(frame, "checkpoint", lambda df, store=frame.checkpoint: stored.append(store(df)) or stored[-1])
     assert_same_ranking(rows(neighbors.cosine_neighbors(given, 3), *RANKING), nearest(cosine_matrix(matrix), 3))
     assert sum(measured(part)[1] for part in stored) < 5 * size
+
+
+def test_heads_are_not_copied_to_the_queries_that_read_them(spark, configure, short_stretches, monkeypatch):
+    configure(limits.BLOCK_ENTRIES.key, 40)
+    monkeypatch.setattr(products, "probe_postings", lambda *_: pytest.fail("this copies a posting to every lane"))
+    random = np.random.default_rng(2)
+    queries, targets = random.random((30, 12)) * (random.random((30, 12)) < 0.2), random.random((100, 12)) ** 8
+    right, scores = entries(spark, targets), queries @ targets.T
+    heads = products.posting_heads(top_per_group(right, ["feature"], [F.desc("weight"), "id"], 30), 30)
+    found, undecided = products.top_dot_products(
+        entries(spark, queries), heads, lambda wanted: right.join(wanted, ["id", "feature"], "left_semi"), 3
+    )
+    assert undecided.isEmpty()
+    assert_same_ranking(rows(found, *RANKING), best_by_brute_force(scores, 3, scores > 0))
