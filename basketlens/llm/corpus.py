@@ -5,14 +5,13 @@ An operator reads only ``doc_id`` and ``text``, so other columns never clash wit
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens import limits
-from basketlens.sources.storage import counted, materialize, measured
+from basketlens.sources.storage import counted, materialize, measured, releasing_shuffles
 from basketlens.sources.tables import read_table
 
 ID, TEXT = "doc_id", "text"
@@ -21,7 +20,6 @@ ID, TEXT = "doc_id", "text"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPLIT_BYTES = 16 * 2**20
 
 
@@ -62,25 +60,15 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts(docs))
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def stored(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder, and let Spark free the shuffles behind it, which no retry needs."""
-    with _releasing_shuffles(df.sparkSession):
+    with releasing_shuffles(df.sparkSession):
         return materialize(df)
 
 
 def attach(docs: DataFrame, table: DataFrame, how: str = "inner", key: str = ID) -> DataFrame:
     """Join documents to a table with one row per id. If its measured size allows, the texts stay where they are."""
-    with _releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession):
         table, size = measured(table)
     return docs.join(table.hint("broadcast" if size <= limits.BROADCAST_BYTES.of(table) else "merge"), key, how)
 
