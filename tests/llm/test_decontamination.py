@@ -1,5 +1,8 @@
 """Finding benchmark items in documents."""
 
+from types import SimpleNamespace
+
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -111,3 +114,10 @@ def test_sample_corpus(spark):
     items, texts = ([(no, fold(text)) for no, text in sample_rows(table)] for table in ("benchmark", "documents"))
     found = queries.benchmark_contamination(spark, sample_data("sf0.01")).where("edits = 0")
     assert rows(found, "doc_id", "item_id") == sorted((a, b) for a, text in texts for b, item in items if item in text)
+
+
+def test_all_texts_are_searched_less_than_a_megabyte_at_a_time():
+    texts, sizes = [prose(0, 300)] * 3000, []
+    index = SimpleNamespace(search=lambda strings: sizes.append(sum(map(len, strings))) or {})
+    assert not list(decontamination._search([pa.record_batch({"doc_id": [0] * len(texts), "text": texts})], [index]))
+    assert sum(sizes) == sum(map(len, texts)) > 2**21 and max(sizes) < 2**20
