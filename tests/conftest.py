@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from basketlens import limits
@@ -70,3 +72,22 @@ def no_broadcasts(configure):
 def any_limits(request):
     if request.param == "tight limits":
         request.getfixturevalue("tight_limits")
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Tells how many bytes a step writes to shuffles."""
+    context = spark.sparkContext
+
+    def measure(step):
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        try:
+            step()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+
+    return measure
