@@ -8,6 +8,7 @@ import pytest
 
 from basketlens import limits
 from basketlens.session import get_session
+from basketlens.sources.storage import matching_paths
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -91,3 +92,14 @@ def shuffled_bytes(spark):
         return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
 
     return measure
+
+
+@pytest.fixture
+def is_on_disk():
+    """Tells whether the files of a checkpointed table still exist."""
+
+    def exists(df):
+        folder = df._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        return bool(matching_paths(df.sparkSession, folder))
+
+    return exists
