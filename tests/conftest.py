@@ -103,3 +103,16 @@ def is_on_disk():
         return bool(matching_paths(df.sparkSession, folder))
 
     return exists
+
+
+@pytest.fixture
+def checkpoints(spark, monkeypatch):
+    """All tables that are checkpointed during one test."""
+    frame, made = type(spark.range(1)), []
+
+    def recorded(df, store=frame.checkpoint):
+        made.append(stored := store(df))
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return made
