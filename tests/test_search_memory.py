@@ -1,9 +1,11 @@
 """A task of the sparse neighbour search needs memory for its blocks, not for their products."""
 
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from basketlens.similarity import sparse_kernels
 from basketlens.similarity.dense_kernels import directions
@@ -54,3 +56,20 @@ def test_a_pair_is_multiplied_once_however_many_features_it_shares(monkeypatch):
 def test_crowded_queries_meet_a_whole_block_in_batches():
     sets = (np.random.default_rng(2).random((800, 6000)) < 0.04).astype(float)
     assert peak_bytes_of_exact_search(sparse_kernels.common_neighbors, sets, jaccard=True) < 120e6
+
+
+@pytest.mark.parametrize("kernel", [sparse_kernels.likely_neighbors, sparse_kernels.common_neighbors])
+def test_the_postings_of_a_block_are_freed_before_the_next_is_read(kernel, monkeypatch):
+    queries, alive = common_vectors(1 + np.random.default_rng(3).random((30, 5))), weakref.WeakSet()
+
+    def tracked(*sides, build=sparse_kernels._Overlap):
+        alive.add(overlap := build(*sides))
+        return overlap
+
+    def blocks():
+        for first in (0, 10, 20):
+            assert not alive
+            yield queries.slice(first, 10)
+
+    monkeypatch.setattr(sparse_kernels, "_Overlap", tracked)
+    assert len(kernel(queries, blocks(), False, 32)) == 30
