@@ -45,3 +45,19 @@ def test_parts_of_a_block_find_the_exact_cosine_neighbors(spark, tight_limits, c
     expected = best_by_brute_force(cosines, 3, (cosines > 0) & ~np.eye(len(matrix), dtype=bool))
     found = neighbors.cosine_neighbors(entries(spark, matrix), 3)
     assert_same_ranking(rows(found, "id", "rank", "other", "score"), expected)
+
+
+def test_undecided_sets_read_the_common_postings_in_parts():
+    block = couples(100_000, 8, n_rare=0)
+    assert peak_bytes_to_find_partners(sparse_kernels.common_neighbors, block, block[:1000], jaccard=True) < 45e6
+
+
+def test_parts_of_a_block_break_jaccard_ties_by_id(spark, tight_limits, configure, monkeypatch):
+    configure(limits.BLOCK_ENTRIES.key, 200)
+    monkeypatch.setattr(sparse_kernels, "_PART_LOAD", 20)
+    sets = (np.random.default_rng(6).random((120, 9)) < 0.4).astype(float)
+    shared, size = sets @ sets.T, sets.sum(axis=1)
+    scores = shared / np.maximum(size[:, None] + size - shared, 1)
+    expected = best_by_brute_force(scores, 3, (shared > 0) & ~np.eye(len(sets), dtype=bool))
+    found = neighbors.jaccard_neighbors(entries(spark, sets), 3)
+    assert_same_ranking(rows(found, "id", "rank", "other", "score"), expected)
