@@ -4,9 +4,10 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from basketlens import limits
-from basketlens.similarity import neighbors, sparse_kernels
+from basketlens.similarity import blocks, neighbors, sparse_kernels
 from basketlens.similarity.dense_kernels import directions, to_lists
 from tests.builders import entries, skewed_matrix
 from tests.support import assert_same_ranking, best_by_brute_force, cosine_matrix, rows
@@ -61,3 +62,17 @@ def test_parts_of_a_block_break_jaccard_ties_by_id(spark, tight_limits, configur
     expected = best_by_brute_force(scores, 3, (shared > 0) & ~np.eye(len(sets), dtype=bool))
     found = neighbors.jaccard_neighbors(entries(spark, sets), 3)
     assert_same_ranking(rows(found, "id", "rank", "other", "score"), expected)
+
+
+def test_results_reach_the_unpacking_worker_compressed(spark, monkeypatch):
+    sent = []
+
+    def recorded(session, results, schema, unpack=blocks.block_rows):
+        sent.extend(len(data) for _, data in results.collect())
+        return unpack(session, results, schema)
+
+    monkeypatch.setattr(blocks, "block_rows", recorded)
+    pairs = spark.range(5000).select(F.md5(F.floor(F.col("id") / 5).cast("string")).alias("id"))
+    stored = blocks.stored_blocks(pairs, 1, F.lit(0))
+    assert rows(blocks.sweep(stored, stored, lambda queries, targets: queries, "id string")) == rows(pairs)
+    assert 0 < sum(sent) < 5000 * 32 / 2
