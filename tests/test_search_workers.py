@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens import limits
@@ -76,3 +77,24 @@ def test_results_reach_the_unpacking_worker_compressed(spark, monkeypatch):
     stored = blocks.stored_blocks(pairs, 1, F.lit(0))
     assert rows(blocks.sweep(stored, stored, lambda queries, targets: queries, "id string")) == rows(pairs)
     assert 0 < sum(sent) < 5000 * 32 / 2
+
+
+@pytest.fixture
+def swept(monkeypatch):
+    """The bytes of the blocks of queries and of targets, for each sweep of a neighbour search."""
+    sides = []
+
+    def recorded(queries, targets, kernel, schema):
+        sides.append([[block.data for block in side.collect()] for side in (queries, targets)])
+        return blocks.sweep(queries, targets, kernel, schema)
+
+    monkeypatch.setattr(neighbors, "sweep", recorded)
+    return sides
+
+
+def test_blocks_of_weighted_vectors_travel_compressed(spark, swept):
+    random = np.random.default_rng(7)
+    matrix = random.random((200, 300)) * (random.random((200, 300)) < 0.3)
+    assert neighbors.cosine_neighbors(entries(spark, matrix), 5).count() == 200 * 5
+    for side in swept[0]:
+        assert sum(map(len, side)) < 12 * np.count_nonzero(matrix)
