@@ -98,3 +98,8 @@ def test_blocks_of_weighted_vectors_travel_compressed(spark, swept):
     assert neighbors.cosine_neighbors(entries(spark, matrix), 5).count() == 200 * 5
     for side in swept[0]:
         assert sum(map(len, side)) < 12 * np.count_nonzero(matrix)
+
+
+def test_texts_with_many_common_words_are_laid_out_a_few_at_a_time():
+    block = couples(1000, 30, n_rare=2)
+    assert peak_bytes_to_find_partners(sparse_kernels.likely_neighbors, block, block) < 40e6
