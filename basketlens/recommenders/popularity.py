@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.joins import lookup
-from basketlens.operators.ranking import numbered_copies, top_per_group, with_position
+from basketlens.operators.joins import lookup, overall
+from basketlens.operators.ranking import with_position
 from basketlens.schema import CUSTOMER, ITEM
-from basketlens.sources.storage import materialize
+from basketlens.sources.storage import measured
 
 
 def recommend(cells: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """``(customer, rank, item)``: for each customer, the ``k`` items with the most cells that they have none of.
 
-    A customer with ``n`` cells finds these within the first ``k + n`` places of the chart.
+    A customer with ``n`` cells finds these within the first ``k + n`` places of the chart. They are the
+    gaps between the places that the customer owns, so only those places are shuffled, and only once.
     """
     chart = with_position(cells.groupBy(ITEM).count(), [F.desc("count"), ITEM], "place", start=1).drop("count")
-    owned = customers.select(CUSTOMER).distinct().join(cells.groupBy(CUSTOMER).count(), CUSTOMER, "left")
-    places = numbered_copies(materialize(owned.fillna(0, ["count"])), F.col("count") + k, "place")
-    unseen = lookup(places, chart, "place").join(cells, [CUSTOMER, ITEM], "left_anti")
-    return top_per_group(unseen, [CUSTOMER], ["place"], k).select(CUSTOMER, "rank", ITEM)
+    place, most_cells = F.col("place"), overall(cells.groupBy(CUSTOMER).count(), F.max("count"))
+    head, _ = measured(chart.where(place <= most_cells + k))
+    owned = lookup(cells.select(CUSTOMER, ITEM).dropna(), head, ITEM).select(CUSTOMER, "place")
+    # Place 0 marks a customer who gets a list, and opens their first gap.
+    taken = owned.union(customers.select(CUSTOMER, F.lit(0))).repartition(CUSTOMER).distinct()
+    in_order = Window.partitionBy(CUSTOMER).orderBy("place")
+    gaps = taken.select(
+        CUSTOMER,
+        "place",
+        F.lead("place").over(in_order).alias("next"),
+        (F.row_number().over(in_order) - 1).alias("n_owned"),
+        (F.first("place").over(in_order) == 0).alias("is_listed"),
+    )
+    first, last = place + 1 - F.col("n_owned"), F.least(F.col("next") - 1 - F.col("n_owned"), F.lit(k))
+    ranks = gaps.where(F.col("is_listed") & (first <= last)).withColumn("rank", F.explode(F.sequence(first, last)))
+    unseen = ranks.select(CUSTOMER, F.col("rank").cast("int"), (F.col("rank") + F.col("n_owned")).alias("place"))
+    return lookup(unseen, head, "place").select(CUSTOMER, "rank", ITEM)
