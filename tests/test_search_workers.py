@@ -1,6 +1,7 @@
 """What a Python worker holds during a sparse neighbour search stays small, however full its blocks are."""
 
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -100,6 +101,19 @@ def test_blocks_of_weighted_vectors_travel_compressed(spark, swept):
         assert sum(map(len, side)) < 12 * np.count_nonzero(matrix)
 
 
+@pytest.mark.parametrize("kernel", [sparse_kernels.likely_neighbors, sparse_kernels.common_neighbors])
+def test_a_block_of_targets_is_freed_before_the_next_is_read(kernel):
+    handed = []
+
+    def read(first):
+        assert all(earlier() is None for earlier in handed)
+        handed.append(weakref.ref(block := couples(30, 4, n_rare=0).slice(first, 10)))
+        return block
+
+    found = kernel(couples(30, 4, n_rare=0), map(read, (0, 10, 20)), False, 32)
+    assert found.sort_by("id")["other"].to_pylist() == [no ^ 1 for no in range(30)]
+
+
 def test_texts_with_many_common_words_are_laid_out_a_few_at_a_time():
     block = couples(1000, 30, n_rare=2)
     assert peak_bytes_to_find_partners(sparse_kernels.likely_neighbors, block, block) < 40e6
