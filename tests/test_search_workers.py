@@ -117,3 +117,12 @@ def test_a_block_of_targets_is_freed_before_the_next_is_read(kernel):
 def test_texts_with_many_common_words_are_laid_out_a_few_at_a_time():
     block = couples(1000, 30, n_rare=2)
     assert peak_bytes_to_find_partners(sparse_kernels.likely_neighbors, block, block) < 40e6
+
+
+def test_long_lists_count_in_full_towards_a_block_of_queries(spark, swept, configure, monkeypatch):
+    configure(limits.BLOCK_ENTRIES.key, 4000)
+    monkeypatch.setattr(limits, "task_count", lambda df, work, capacity: limits.stable_task_count(work, capacity, 1))
+    matrix = 1 + np.random.default_rng(8).random((400, 3))
+    assert neighbors.cosine_neighbors(entries(spark, matrix), 40).count() == 400 * 40
+    wanted = [sum(pa.ipc.open_stream(data).read_all()["k"].to_pylist()) for data in swept[0][0]]
+    assert max(wanted) <= 4000
